@@ -13,12 +13,18 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions here run in Python workers; ship them with the job so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct(rows: DataFrame, col: str, rsd: float = 0.01, name: str = "est") -> DataFrame:
     """One row: the estimated number of distinct values of ``col`` (0 when empty)."""
