@@ -69,6 +69,53 @@ WINDOW_KEYS = ("window_start", "word")
 
 Day = _dt.date | str | None
 
+# Final results of the deterministic stream jobs, in DuckDB SQL over the
+# exported tables.  The stream output must equal these whatever the batching.
+SOCKET_TOKENS_SQL = """
+WITH line_words AS (
+  SELECT source, recv_seq, received,
+         CASE WHEN value = '' THEN ['']
+              WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS ws
+  FROM socket_lines),
+toks AS (SELECT received, epoch_us(received) AS us, unnest(ws) AS word FROM line_words)
+"""
+SOCKET_RUNNING_WORD_COUNT_SQL = SOCKET_TOKENS_SQL + "SELECT word, count(*) AS cnt FROM toks GROUP BY word"
+SOCKET_WINDOW_WORD_COUNT_SQL = SOCKET_TOKENS_SQL + """
+SELECT to_timestamp(floor(us / 10000000) * 10) AS window_start,
+       to_timestamp(floor(us / 10000000) * 10 + 10) AS window_end, word, count(*) AS cnt
+FROM toks GROUP BY 1, 2, 3
+"""
+SLIDING_WINDOW_WORD_COUNT_SQL = SOCKET_TOKENS_SQL + """
+, starts AS (SELECT floor(us / 5000000) * 5 AS s, word FROM toks
+             UNION ALL SELECT floor(us / 5000000) * 5 - 5, word FROM toks)
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, word, count(*) AS cnt
+FROM starts GROUP BY 1, 2, 3
+"""
+OFFSET_WINDOW_WORD_COUNT_SQL = SOCKET_TOKENS_SQL + """
+SELECT to_timestamp(floor((us - 5000000) / 10000000) * 10 + 5) AS window_start,
+       to_timestamp(floor((us - 5000000) / 10000000) * 10 + 15) AS window_end, word, count(*) AS cnt
+FROM toks GROUP BY 1, 2, 3
+"""
+HOURLY_WORD_COUNT_SQL = SOCKET_TOKENS_SQL + """
+SELECT to_timestamp(floor(us / 3600000000) * 3600) AS window_start,
+       to_timestamp(floor(us / 3600000000) * 3600 + 3600) AS window_end, word, count(*) AS cnt
+FROM toks GROUP BY 1, 2, 3
+"""
+STREAM_BATCH_WORD_COUNT_SQL = SOCKET_TOKENS_SQL + """
+SELECT to_timestamp(floor(us / 5000000) * 5) AS batch_start, word, count(*) AS cnt FROM toks GROUP BY 1, 2
+"""
+STREAM_CUSTOM_STATE_SQL = """
+SELECT source, count(*) AS lines, min(received) AS first_received, max(received) AS last_received
+FROM socket_lines GROUP BY source
+"""
+STREAM_PAGE_VIEWS_RUNNING_SQL = "SELECT 'pv' AS metric, count(*) AS cnt FROM access_log HAVING count(*) > 0"
+STREAM_HOURLY_PAGE_VIEWS_SQL = """
+SELECT to_timestamp(floor(epoch_us(written_at) / 3600000000) * 3600) AS window_start,
+       to_timestamp(floor(epoch_us(written_at) / 3600000000) * 3600 + 3600) AS window_end, count(*) AS pv
+FROM access_log GROUP BY 1, 2
+"""
+
 
 def _paths(spark: SparkSession, name: str, paths: StreamPaths | None) -> StreamPaths:
     return paths or StreamPaths.fresh(spark, name)

@@ -146,4 +146,5 @@ def latest_per_key(spark: SparkSession, output: str, schema, keys: Sequence[str]
     rows = all_batches(spark, output, schema)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
     last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__last"))
-    return last.select(*keys, *[F.col("__last").getField(v).alias(v) for v in values])
+    ordered = [c for c in rows.columns if c != BATCH_COLUMN]
+    return last.select(*[F.col(c) if c in keys else F.col("__last").getField(c).alias(c) for c in ordered])
