@@ -30,5 +30,5 @@ def body_quarantine(events: DataFrame) -> DataFrame:
     return (
         events.select(*EVENT_KEY, reason.alias("reason"), "body")
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
     )

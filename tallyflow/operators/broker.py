@@ -1,8 +1,9 @@
 """Checks and views of message-broker records (a replay or a live topic).
 
 Rows sharing ``topic, partition, offset`` are the same record delivered more
-than once; operators that speak of records deduplicate on that key, those
-that speak of deliveries count every row.
+than once, byte for byte; operators that speak of records keep one copy (a
+``distinct`` over the columns they output, which hashes rather than sorts),
+those that speak of deliveries count every row.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def decode_payloads(records: DataFrame) -> DataFrame:
         "timestamp",
         utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
-    ).dropDuplicates(list(RECORD_KEY))
+    ).distinct()
 
 
 def partition_offsets(records: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def undecodable_payloads(records: DataFrame) -> DataFrame:
     return (
         records.where(F.col("value").isNotNull() & ~is_utf8("value"))
         .select(*RECORD_KEY, "value")
-        .dropDuplicates(list(RECORD_KEY))
+        .distinct()
     )
 
 

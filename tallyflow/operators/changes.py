@@ -5,7 +5,9 @@
 Operators that speak of records keep one row per ``partition, offset``;
 the insert counts count every delivery, as a consumer of the topic would.
 Deduplication happens after parsing, on the few columns each operator
-needs, so the shuffle carries no raw payloads.
+needs, so the shuffle carries no raw payloads.  Copies of a record are
+identical, so a ``distinct`` over those columns keeps one row per key and
+runs as a hash aggregation (a key-only ``dropDuplicates`` would sort).
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def parsed_records(records: DataFrame) -> DataFrame:
         change_messages(records)
         .where("parsed_ok")
         .select(*MESSAGE_KEY, *FIELD_NAMES)
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
 
 
@@ -75,7 +77,7 @@ def malformed_messages(records: DataFrame) -> DataFrame:
             F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("not_json_object")).alias("reason"),
             F.col("text").alias("value"),
         )
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
 
 
@@ -91,7 +93,7 @@ def field_type_errors(records: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for n in numeric:
         any_null = any_null | F.col(n).isNull()
-    suspects = msgs.where(any_null).select(*MESSAGE_KEY, "text", *numeric).dropDuplicates(MESSAGE_KEY)
+    suspects = msgs.where(any_null).select(*MESSAGE_KEY, "text", *numeric).distinct()
     raw = with_raw_numbers(suspects, "text")
     checks = F.array(
         *[
@@ -130,7 +132,7 @@ def change_filter(
     return (
         matching_changes(records, database, table, op)
         .select(*MESSAGE_KEY, "id", "imageTime")
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
 
 
@@ -144,7 +146,7 @@ def day_check(records: DataFrame, as_of: Day = None) -> DataFrame:
         change_messages(records)
         .where("parsed_ok")
         .select(*MESSAGE_KEY, "id", event_day("imageTime").alias("event_day"))
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
         .withColumn("is_today", is_on_day("event_day", as_of))
     )
 
@@ -234,7 +236,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
         change_messages(records)
         .where(F.col("parsed_ok") & F.col("msgid").isNotNull())
         .select(*MESSAGE_KEY, "timestamp", "msgid")
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
     per_id = distinct.groupBy("msgid").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("__first"),
@@ -270,7 +272,7 @@ def change_state(
             )
         )
         .select(*MESSAGE_KEY, "timestamp", "id", "msgType", "imageTime", "shopId", "equno")
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
     last = F.struct(
         "timestamp",

@@ -26,10 +26,10 @@ DEFAULT_CHUNK = 1 << 16
 def late_lines(lines: DataFrame, d_seconds: float = 10.0, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Late lines with how far behind they are: ``source, recv_seq, received, behind_s``.
 
-    Repeated rows (same ``recv_seq``) count once.
+    Repeated rows (same ``recv_seq``, identical copies) count once.
     """
-    distinct = lines.select("source", "recv_seq", "received").dropDuplicates(["recv_seq"])
-    chunked = distinct.withColumn("__chunk", F.floor(F.col("recv_seq") / F.lit(chunk)))
+    distinct = lines.select("source", "recv_seq", "received").distinct()
+    chunked = distinct.withColumn("__chunk", F.expr(f"recv_seq div {int(chunk)}"))
 
     chunk_max = chunked.groupBy("source", "__chunk").agg(F.max("received").alias("__chunk_max"))
     earlier_chunks = Window.partitionBy("source").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)

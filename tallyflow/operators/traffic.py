@@ -104,5 +104,5 @@ def empty_visitor_lines(log: DataFrame) -> DataFrame:
     return (
         log.where(visitor_of("value") == F.lit(""))
         .select("path", "line_no", "value")
-        .dropDuplicates(["path", "line_no"])
+        .distinct()
     )
