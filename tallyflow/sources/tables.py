@@ -15,9 +15,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of the folder as a batch DataFrame."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One table of the folder as a batch DataFrame.
+
+    A table stored as fewer file splits than the cluster has cores (one small
+    file, one row group) would leave all per-row work before the first
+    shuffle to a handful of tasks; with ``spread`` such a scan is dealt
+    round-robin to ``defaultParallelism`` partitions.  A large table already
+    has more splits than cores and is read as it is, with no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
