@@ -1,8 +1,10 @@
 """Bounded-memory estimates: distinct counts and frequent items.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): a
-  fixed-size register array per group, merged across tasks, for which
-  repeated values never change the estimate.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): one compact
+  binary sketch per group, merged across tasks and storable, so hourly
+  sketches can later be unioned into days without rescanning.  Repeated
+  values never change the estimate.  With ``lg_k = 14`` (16,384 registers)
+  the relative standard error is about 0.8%.
 * Frequent items use Misra-Gries summaries (Misra and Gries, 1982) merged as
   in Agarwal et al., "Mergeable Summaries" (2012).  Each task keeps at most
   ``k`` counters; summaries add up per item, and the sum is cut back to ``k``
@@ -26,9 +28,33 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_distinct(rows: DataFrame, col: str, rsd: float = 0.01, name: str = "est") -> DataFrame:
+DEFAULT_LG_K = 14
+
+# The sketch skips empty strings; a fixed prefix keeps the empty value
+# countable and leaves distinct values distinct.
+_SKETCH_PREFIX = "#"
+
+
+def distinct_sketch(col, lg_k: int = DEFAULT_LG_K):
+    """Aggregate: a HyperLogLog sketch of the values of ``col`` (text form)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_agg(F.concat(F.lit(_SKETCH_PREFIX), c.cast("string")), lg_k)
+
+
+def approx_count(col, lg_k: int = DEFAULT_LG_K):
+    """Aggregate: the estimated number of distinct values of ``col`` as a double."""
+    return F.hll_sketch_estimate(distinct_sketch(col, lg_k)).cast("double")
+
+
+def approx_distinct(rows: DataFrame, col: str, lg_k: int = DEFAULT_LG_K, name: str = "est") -> DataFrame:
     """One row: the estimated number of distinct values of ``col`` (0 when empty)."""
-    return rows.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+    return rows.agg(approx_count(col, lg_k).alias(name))
+
+
+def union_estimate(sketches: DataFrame, sketch_col: str, *keys, name: str = "est") -> DataFrame:
+    """Estimate distinct values per ``keys`` by merging stored sketches."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg(sketch_col, True)).cast("double").alias(name)
+    return sketches.groupBy(*keys).agg(merged) if keys else sketches.agg(merged)
 
 
 _SUMMARY_SCHEMA = T.StructType(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.access import visitor_of
 from tallyflow.functions.timeparts import interval_start
 from tallyflow.operators.ranking import top_k
+from tallyflow.operators.sketches import DEFAULT_LG_K, approx_count, distinct_sketch
 
 HOUR = 3600
 
@@ -88,14 +89,23 @@ def traffic_report(log: DataFrame) -> DataFrame:
     return totals.select(F.inline(pairs))
 
 
-def approx_unique_visitors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``metric='uv', est`` from a HyperLogLog++ sketch of relative error ``rsd``.
+def approx_unique_visitors(log: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """``metric='uv', est`` from a HyperLogLog sketch with ``2**lg_k`` registers.
 
-    Memory per group is fixed by ``rsd``; repeated visitors never raise the
+    Memory per group is fixed by ``lg_k``; repeated visitors never raise the
     estimate.  No row for an empty log.
     """
-    return log.groupBy(F.lit("uv").alias("metric")).agg(
-        F.approx_count_distinct(visitor_of("value"), rsd).cast("double").alias("est")
+    return log.groupBy(F.lit("uv").alias("metric")).agg(approx_count(visitor_of("value"), lg_k).alias("est"))
+
+
+def hourly_visitor_sketches(log: DataFrame, time_col: str = "written_at", lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """``hour_start, pv, sketch``: a stored visitor sketch per UTC hour.
+
+    Unique visitors of any span of hours come from merging these sketches
+    (``sketches.union_estimate``), with no second pass over the log.
+    """
+    return log.groupBy(interval_start(time_col, HOUR).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("pv"), distinct_sketch(visitor_of("value"), lg_k).alias("sketch")
     )
 
 

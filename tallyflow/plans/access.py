@@ -85,9 +85,9 @@ def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_traffic(_log(spark, tables_dir))
 
 
-def approx_unique_visitors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """``metric='uv', est`` within relative error ``rsd``."""
-    return traffic.approx_unique_visitors(_log(spark, tables_dir), rsd)
+def approx_unique_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """``metric='uv', est`` from a HyperLogLog sketch of ``2**lg_k`` registers."""
+    return traffic.approx_unique_visitors(_log(spark, tables_dir), lg_k)
 
 
 def empty_visitor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from tallyflow.functions.changes import DEFAULT_DATABASE, DEFAULT_OP, DEFAULT_TA
 from tallyflow.functions.codec import utf8_text
 from tallyflow.functions.text import split_lines
 from tallyflow.operators import changes as change_ops
+from tallyflow.operators.sketches import approx_count
 from tallyflow.sinks.files import write_batch
 from tallyflow.sources.broker import of_topics
 from tallyflow.sources.feeds import agent_bodies
@@ -644,12 +645,13 @@ def stream_hourly_page_views(spark: SparkSession, tables_dir: str, paths: Stream
     )
 
 
-def hourly_unique_visitors_query(log: DataFrame, rsd: float = 0.01, watermark: str | None = None) -> DataFrame:
+def hourly_unique_visitors_query(log: DataFrame, lg_k: int = 14, watermark: str | None = None) -> DataFrame:
+    """``hour_start, est`` per UTC hour; the state per hour is one visitor sketch."""
     timed = log.select(F.col("written_at").cast("timestamp").alias("written_at"), visitor_of("value").alias("visitor"))
     if watermark:
         timed = timed.withWatermark("written_at", watermark)
     per_hour = timed.groupBy(F.window("written_at", "1 hour").alias("__w")).agg(
-        F.approx_count_distinct("visitor", rsd).cast("double").alias("est")
+        approx_count("visitor", lg_k).alias("est")
     )
     return per_hour.select(F.col("__w.start").alias("hour_start"), "est")
 

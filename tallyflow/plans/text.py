@@ -98,9 +98,9 @@ def file_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.file_totals(_lines(spark, tables_dir))
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct words (HyperLogLog++, relative error ``rsd``): ``est``."""
-    return sketches.approx_distinct(words.words(_lines(spark, tables_dir)), "word", rsd)
+def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct words from a HyperLogLog sketch of ``2**lg_k`` registers: ``est``."""
+    return sketches.approx_distinct(words.words(_lines(spark, tables_dir)), "word", lg_k)
 
 
 def approx_frequent_words(

@@ -7,8 +7,8 @@ from collections import Counter
 
 import pytest
 
-from tallyflow.operators import sketches
-from tallyflow.plans import text
+from tallyflow.operators import sketches, traffic
+from tallyflow.plans import access, text
 
 
 def test_frequent_items_bounds_on_skewed_input(spark):
@@ -56,3 +56,17 @@ def test_distinct_estimate_ignores_repeats_and_empty_input(spark):
     b = sketches.approx_distinct(twice, "word").collect()[0].est
     assert a == b
     assert sketches.approx_distinct(once.limit(0), "word").collect()[0].est == 0.0
+
+
+def test_empty_value_counts_as_distinct(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("",)], "word string")
+    assert sketches.approx_distinct(df, "word").collect()[0].est == 3.0
+
+
+def test_hourly_sketches_merge_into_whole_log_visitors(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    hourly = traffic.hourly_visitor_sketches(log)
+    assert hourly.agg({"pv": "sum"}).collect()[0][0] == log.count()
+    merged = sketches.union_estimate(hourly, "sketch").collect()[0].est
+    exact = access.unique_visitors(spark, sf001).collect()[0].cnt
+    assert abs(merged - exact) <= 0.05 * exact
