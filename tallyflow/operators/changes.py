@@ -306,3 +306,39 @@ def current_rows(state: DataFrame) -> DataFrame:
     return state.where(F.col("last.msg_type") != F.lit("D")).select(
         "id", "last.msg_type", "last.image_time", "last.shop_id", "last.equno", "changes"
     )
+
+
+def delivery_lag(
+    records: DataFrame,
+    database: str = DEFAULT_DATABASE,
+    table: str = DEFAULT_TABLE,
+    op: str = DEFAULT_OP,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Capture-to-delivery delay of change records per hour of broker time.
+
+    ``hour_start, records, p50_lag_s, p95_lag_s, max_lag_s``: for each
+    distinct matching record whose ``imageTime`` is an exact
+    ``yyyy-MM-dd HH:mm:ss`` time, the lag is the broker timestamp minus that
+    time, in seconds.  The percentiles are ``percentile_approx`` (rank error
+    ``1/accuracy``, fixed memory per hour); the maximum is exact.
+    """
+    distinct = (
+        matching_changes(records, database, table, op)
+        .select(*MESSAGE_KEY, "timestamp", "imageTime")
+        .distinct()
+        .withColumn("__captured", image_timestamp("imageTime"))
+        .where(F.col("__captured").isNotNull())
+    )
+    lag = (F.unix_micros("timestamp") - F.unix_micros("__captured")) / F.lit(1_000_000.0)
+    pct = F.percentile_approx(lag, [0.5, 0.95], accuracy)
+    hourly = distinct.groupBy(interval_start("timestamp", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), pct.alias("__pct"), F.max(lag).alias("max_lag_s")
+    )
+    return hourly.select(
+        "hour_start",
+        "records",
+        F.col("__pct").getItem(0).alias("p50_lag_s"),
+        F.col("__pct").getItem(1).alias("p95_lag_s"),
+        "max_lag_s",
+    )

@@ -51,9 +51,14 @@ def approx_distinct(rows: DataFrame, col: str, lg_k: int = DEFAULT_LG_K, name: s
     return rows.agg(approx_count(col, lg_k).alias(name))
 
 
+def merged_count(sketch_col: str):
+    """Aggregate: the distinct count of the union of stored sketches, as a double."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch_col, True)).cast("double")
+
+
 def union_estimate(sketches: DataFrame, sketch_col: str, *keys, name: str = "est") -> DataFrame:
     """Estimate distinct values per ``keys`` by merging stored sketches."""
-    merged = F.hll_sketch_estimate(F.hll_union_agg(sketch_col, True)).cast("double").alias(name)
+    merged = merged_count(sketch_col).alias(name)
     return sketches.groupBy(*keys).agg(merged) if keys else sketches.agg(merged)
 
 

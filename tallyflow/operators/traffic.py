@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.access import visitor_of
 from tallyflow.functions.timeparts import interval_start
 from tallyflow.operators.ranking import top_k
-from tallyflow.operators.sketches import DEFAULT_LG_K, approx_count, distinct_sketch
+from tallyflow.operators.sketches import DEFAULT_LG_K, approx_count, distinct_sketch, merged_count
 
 HOUR = 3600
 
@@ -116,3 +116,17 @@ def empty_visitor_lines(log: DataFrame) -> DataFrame:
         .select("path", "line_no", "value")
         .distinct()
     )
+
+
+DAY = 86400
+
+
+def daily_unique_visitors(hourly_sketches: DataFrame) -> DataFrame:
+    """``day_start, pv, est`` per UTC day, merged from ``hourly_visitor_sketches``.
+
+    Days are built from stored hourly sketches, so a daily (or weekly) report
+    never rescans the log, and a visitor seen in many hours counts once.
+    """
+    return hourly_sketches.groupBy(interval_start("hour_start", DAY).alias("day_start")).agg(
+        F.sum("pv").alias("pv"), merged_count("sketch").alias("est")
+    )

@@ -90,6 +90,11 @@ def approx_unique_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14)
     return traffic.approx_unique_visitors(_log(spark, tables_dir), lg_k)
 
 
+def daily_unique_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """``day_start, pv, est``: daily views and estimated visitors from hourly sketches."""
+    return traffic.daily_unique_visitors(traffic.hourly_visitor_sketches(_log(spark, tables_dir), lg_k=lg_k))
+
+
 def empty_visitor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, line_no, value`` of lines with an empty visitor."""
     return traffic.empty_visitor_lines(_log(spark, tables_dir))

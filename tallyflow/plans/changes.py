@@ -79,3 +79,8 @@ def dedup_change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, msg_type, image_time, shop_id, equno, changes``: live row per visit id."""
     return changes.current_rows(changes.change_state(_records(spark, tables_dir)))
+
+
+def change_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``hour_start, records, p50_lag_s, p95_lag_s, max_lag_s`` of inserts into ``ads.visits``."""
+    return changes.delivery_lag(_records(spark, tables_dir))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import re
 from collections import Counter
 
@@ -296,3 +297,34 @@ def test_merging_increments_equals_one_pass(spark, sf001):
     one_pass = changes.change_state(records)
     got = {tuple(r) for r in changes.current_rows(merged).collect()}
     assert got == {tuple(r) for r in changes.current_rows(one_pass).collect()}
+
+
+def naive_utc(ts) -> pd.Timestamp:
+    t = pd.Timestamp(ts)
+    return t.tz_convert(None) if t.tzinfo else t
+
+
+def test_delivery_lag_brute_force(spark, topic):
+    tables, _, distinct = topic
+    lags = {}
+    for (p, off), (ts, o) in distinct.items():
+        t = image_time(o) if is_insert(o) else None
+        if not t or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", t):
+            continue
+        try:
+            captured = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            continue
+        sent = pd.Timestamp(ts).to_pydatetime()
+        hour = sent.replace(minute=0, second=0, microsecond=0)
+        lags.setdefault(hour, []).append((sent - captured).total_seconds())
+    got = {naive_utc(r.hour_start): r for r in plans.change_delivery_lag(spark, tables).collect()}
+    assert len(got) == len(lags)
+    for hour, values in lags.items():
+        values.sort()
+        row = got[naive_utc(hour)]
+        n = len(values)
+        assert row.records == n
+        assert abs(row.max_lag_s - values[-1]) < 1e-6
+        assert abs(row.p50_lag_s - values[max(0, math.ceil(0.5 * n) - 1)]) < 1e-6
+        assert abs(row.p95_lag_s - values[max(0, math.ceil(0.95 * n) - 1)]) < 1e-6

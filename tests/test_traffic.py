@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.operators import traffic
 from tallyflow.plans import access
@@ -88,3 +89,21 @@ def test_laws(spark, sf001):
     assert uv <= pv and per_file.pv.sum() == pv and hourly.pv.sum() == pv
     assert (per_file.uv <= per_file.pv).all()
     assert access.distinct_visitors(spark, sf001).count() == uv
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_daily_unique_visitors_from_hourly_sketches(spark, data_dir, dataset):
+    tables = f"{data_dir}/{dataset}"
+    log = spark.read.parquet(f"{tables}/access_log.parquet")
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("written_at") / 86400) * 86400)
+    exact = {
+        r.d: (r.pv, r.uv)
+        for r in log.groupBy(day.alias("d"))
+        .agg(F.count(F.lit(1)).alias("pv"), F.countDistinct(F.substring_index("value", ",", 1)).alias("uv"))
+        .collect()
+    }
+    got = {r.day_start: (r.pv, r.est) for r in access.daily_unique_visitors(spark, tables).collect()}
+    assert got.keys() == exact.keys()
+    for d, (pv, est) in got.items():
+        assert pv == exact[d][0]
+        assert abs(est - exact[d][1]) <= max(1, 0.05 * exact[d][1])
