@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import line_words, pair_text
+from tallyflow.operators.keyed import count_by_key
 from tallyflow.operators.ranking import top_k
 
 
@@ -28,11 +29,6 @@ def words(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) ->
     return lines.select(*keep, F.explode(line_words(value)).alias("word"))
 
 
-def count_by_key(rows: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
-    """Rows per distinct key: ``*keys, cnt`` (null is its own key)."""
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
     """Occurrences of every word: ``word, cnt``."""
     return count_by_key(words(lines, value), "word")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import line_words
 from tallyflow.functions.timeparts import interval_start
-from tallyflow.operators.words import count_by_key
+from tallyflow.operators.keyed import count_by_key
 
 
 def stream_words(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:

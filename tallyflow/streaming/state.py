@@ -91,3 +91,63 @@ def source_activity(lines: DataFrame) -> DataFrame:
     return partial.groupBy("source").applyInPandasWithState(
         _update_activity, ACTIVITY_SCHEMA, ACTIVITY_STATE, "update", GroupStateTimeout.NoTimeout
     )
+
+
+def fold_by_key(
+    rows: DataFrame,
+    keys,
+    update,
+    output_schema: T.StructType,
+    state_schema: T.StructType,
+    mode: str = "update",
+) -> DataFrame:
+    """Run a caller's ``update(key, batches, state)`` per key with new rows.
+
+    ``update`` receives the key tuple, an iterator of pandas DataFrames (the
+    key's rows of this micro-batch, in Arrow batches) and its ``GroupState``,
+    and yields output DataFrames matching ``output_schema``.  State never
+    times out.  Reduce rows per partition first (as ``partial_counts`` does)
+    when one key may hold a large share of them.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.groupBy(*keys).applyInPandasWithState(
+        update, output_schema, state_schema, mode, GroupStateTimeout.NoTimeout
+    )
+
+
+def _partial_counter(key: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for pdf in batches:
+            counts = pdf[key].value_counts(dropna=False)
+            total = counts if total is None else total.add(counts, fill_value=0)
+        if total is not None:
+            yield pd.DataFrame({key: list(total.index), "n": total.to_numpy(dtype="int64")})
+
+    return run
+
+
+def partial_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Rows per ``key`` within each input partition (no shuffle): ``key, n``."""
+    return rows.select(key).mapInPandas(_partial_counter(key), f"{key} string, n long")
+
+
+_TOTAL_STATE = T.StructType([T.StructField("cnt", T.LongType())])
+
+
+def _add_to_total(key: tuple, partials: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    total = state.get[0] if state.exists else 0
+    for pdf in partials:
+        total += int(pdf["n"].sum())
+    state.update((total,))
+    yield pd.DataFrame({"word": [key[0]], "cnt": [total]})
+
+
+def running_word_totals_with_state(words: DataFrame) -> DataFrame:
+    """Running ``word, cnt`` kept by a Python state function (``update`` mode).
+
+    The same totals as the built-in streaming count; it shows how a caller
+    plugs in its own update rule.
+    """
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
+    return fold_by_key(partial_counts(words, "word"), "word", _add_to_total, schema, _TOTAL_STATE)
