@@ -66,6 +66,9 @@ TEXT_TOPICS = ("text_feed_a", "text_feed_b")
 TAIL_TOPICS = ("crm_sync", "pos_sync")
 CHANGE_TOPIC = change_ops.CHANGE_TOPIC
 PREVIEW = 10
+# A replay of a table stored as many files takes at most this many files per
+# micro-batch, so batch size stays bounded however large the table grows.
+REPLAY_FILES_PER_BATCH = 256
 WINDOW_KEYS = ("window_start", "word")
 
 Day = _dt.date | str | None
@@ -147,7 +150,7 @@ def _replay(
 ) -> DataFrame:
     """Drain ``query`` over a replay of ``table`` and read back the result."""
     paths = _paths(spark, name, paths)
-    stream = query(stream_table(spark, tables_dir, table, max_files_per_trigger))
+    stream = query(stream_table(spark, tables_dir, table, max_files_per_trigger or REPLAY_FILES_PER_BATCH))
     run_until_drained(stream, paths, mode, per_batch, preview_rows, after_write)
     schema = _schema_of(query(read_table(spark, tables_dir, table)), per_batch)
     if result == "latest":
@@ -522,7 +525,7 @@ def start_stream_change_landing(records: DataFrame, paths: StreamPaths, trigger=
 def stream_change_landing(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Land parsed change records, quarantining the rest: ``partition, offset, id, imageTime, msgType``."""
     paths = _paths(spark, "stream_change_landing", paths)
-    source = stream_table(spark, tables_dir, BROKER_TABLE)
+    source = stream_table(spark, tables_dir, BROKER_TABLE, REPLAY_FILES_PER_BATCH)
     query = start_stream_change_landing(source, paths, DRAIN)
     query.awaitTermination()
     if query.exception() is not None:
