@@ -93,7 +93,7 @@ def _is_one_object(text: Column, parsed: Column) -> Column:
     return F.coalesce(
         parsed.isNotNull()
         & (F.size(parsed) == 1)
-        & parsed.getItem(0).isNotNull()
+        & F.get(parsed, 0).isNotNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}"),
         F.lit(False),
@@ -116,7 +116,7 @@ def with_parsed_changes(df: DataFrame, text: Column | str, prefix: str = "") ->
         .withColumn(arr, _as_array(F.col(msg), CHANGE_SCHEMA))
         .withColumn(okc, _is_one_object(F.col(msg), F.col(arr)))
     )
-    first = F.col(arr).getItem(0)
+    first = F.get(F.col(arr), 0)
     fields = [F.when(F.col(okc), first.getField(n)).alias(prefix + n) for n in FIELD_NAMES]
     packed = F.array(F.struct(F.col(okc).alias("parsed_ok"), *fields))
     return staged.select(*df.columns, F.inline(packed))
@@ -130,7 +130,7 @@ def with_raw_numbers(df: DataFrame, text: Column | str) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.VariantType(), True) for n in INT_FIELDS + BIGINT_FIELDS])
     arr = "__raw_array"
     staged = df.withColumn(arr, _as_array(_col(text), schema))
-    fields = [F.col(arr).getItem(0).getField(n).alias("raw_" + n) for n in INT_FIELDS + BIGINT_FIELDS]
+    fields = [F.get(F.col(arr), 0).getField(n).alias("raw_" + n) for n in INT_FIELDS + BIGINT_FIELDS]
     return staged.select(*df.columns, F.inline_outer(F.array(F.struct(*fields))))
 
 
