@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import broker
+from tallyflow.session import new_work_dir
+from tallyflow.sinks.files import land_table
 from tallyflow.sources.tables import read_table
 
 BROKER_TABLE = "broker_records"
@@ -47,9 +49,14 @@ def offsets_for_time(spark: SparkSession, tables_dir: str, t: _dt.datetime | Non
     return broker.offsets_for_time(_records(spark, tables_dir), t)
 
 
-def undecodable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose payload is not UTF-8: ``topic, partition, offset, value``."""
-    return broker.undecodable_payloads(_records(spark, tables_dir))
+def undecodable_payloads(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Quarantine records whose payload is not UTF-8: ``topic, partition, offset, value``.
+
+    Written to the new table ``quarantine`` (default: under the work root)
+    with the raw bytes, and returned as written.
+    """
+    path = quarantine or new_work_dir(spark, "undecodable_payloads")
+    return land_table(spark, broker.undecodable_payloads(_records(spark, tables_dir)), path)
 
 
 def topic_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

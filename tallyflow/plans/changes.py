@@ -11,6 +11,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import changes
+from tallyflow.session import new_work_dir
+from tallyflow.sinks.files import land_table
+from tallyflow.sinks.versioned import read_latest, write_next
 from tallyflow.sources.tables import read_table
 
 BROKER_TABLE = "broker_records"
@@ -26,9 +29,14 @@ def parse_change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.parsed_records(_records(spark, tables_dir))
 
 
-def malformed_change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``partition, offset, reason, value`` of every message that does not parse."""
-    return changes.malformed_messages(_records(spark, tables_dir))
+def malformed_change_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Quarantine every message that does not parse: ``partition, offset, reason, value``.
+
+    The rows are written to the new table ``quarantine`` (by default a new
+    folder under the work root) and returned as written.
+    """
+    path = quarantine or new_work_dir(spark, "malformed_change_messages")
+    return land_table(spark, changes.malformed_messages(_records(spark, tables_dir)), path)
 
 
 def change_field_type_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +84,28 @@ def dedup_change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.first_deliveries(_records(spark, tables_dir))
 
 
-def change_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``id, msg_type, image_time, shop_id, equno, changes``: live row per visit id."""
-    return changes.current_rows(changes.change_state(_records(spark, tables_dir)))
+def merge_changes_into(spark: SparkSession, records: DataFrame, table_path: str) -> DataFrame:
+    """Merge a batch of change records into the state table at ``table_path``.
+
+    The table holds the latest change per visit id, deletes included, as
+    numbered versions; the merge writes the next version.  Returns the live
+    rows: ``id, msg_type, image_time, shop_id, equno, changes``.  Each batch
+    must hold records not merged before.
+    """
+    increment = changes.change_state(records)
+    previous = read_latest(spark, table_path)
+    merged = increment if previous is None else changes.merge_change_state(previous, increment)
+    return changes.current_rows(write_next(spark, merged, table_path))
+
+
+def change_current_state(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """``id, msg_type, image_time, shop_id, equno, changes``: live row per visit id.
+
+    The changes are merged into a state table (by default a new one under the
+    work root); ids whose last change is a delete have no row.
+    """
+    path = table_path or new_work_dir(spark, "change_current_state")
+    return merge_changes_into(spark, _records(spark, tables_dir), path)
 
 
 def change_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import agents, lateness
+from tallyflow.session import new_work_dir
+from tallyflow.sinks.files import land_table
 from tallyflow.sources.tables import read_table
 
 AGENT_TABLE = "agent_events"
@@ -29,9 +31,14 @@ def agent_events_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agents.events_per_host(read_table(spark, tables_dir, AGENT_TABLE))
 
 
-def agent_body_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``agent, event_seq, reason, body`` of events with an empty or non-UTF-8 body."""
-    return agents.body_quarantine(read_table(spark, tables_dir, AGENT_TABLE))
+def agent_body_quarantine(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Quarantine events with an empty or non-UTF-8 body: ``agent, event_seq, reason, body``.
+
+    Written to the new table ``quarantine`` (default: under the work root)
+    and returned as written.
+    """
+    path = quarantine or new_work_dir(spark, "agent_body_quarantine")
+    return land_table(spark, agents.body_quarantine(read_table(spark, tables_dir, AGENT_TABLE)), path)
 
 
 def late_socket_lines(spark: SparkSession, tables_dir: str, d_seconds: float = 10.0) -> DataFrame:

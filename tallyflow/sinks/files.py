@@ -52,3 +52,14 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
     df = spark.read.option("basePath", path).parquet(path)
     return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new Parquet table; an existing ``path`` is refused."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def land_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table at ``path`` and return the table as written."""
+    write_table(df, path)
+    return spark.read.parquet(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import os
 import re
 from collections import Counter
 
@@ -328,3 +329,22 @@ def test_delivery_lag_brute_force(spark, topic):
         assert abs(row.max_lag_s - values[-1]) < 1e-6
         assert abs(row.p50_lag_s - values[max(0, math.ceil(0.5 * n) - 1)]) < 1e-6
         assert abs(row.p95_lag_s - values[max(0, math.ceil(0.95 * n) - 1)]) < 1e-6
+
+
+def test_state_table_merges_batches_into_versions(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/broker_records.parquet").distinct()
+    table = str(tmp_path / "visits_state")
+    plans.merge_changes_into(spark, records.where(F.col("offset") % 2 == 0), table)
+    merged = plans.merge_changes_into(spark, records.where(F.col("offset") % 2 == 1), table)
+    assert sorted(os.listdir(table))[:2] == ["v=0000000001", "v=0000000002"]
+    one_pass = plans.change_current_state(spark, sf001)
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in one_pass.collect()}
+    assert not any(r.msg_type == "D" for r in merged.collect())
+
+
+def test_quarantine_is_written_to_its_own_table(spark, sf001, tmp_path):
+    target = str(tmp_path / "quarantine")
+    got = plans.malformed_change_messages(spark, sf001, target)
+    assert spark.read.parquet(target).count() == got.count() > 0
+    with pytest.raises(Exception):
+        plans.malformed_change_messages(spark, sf001, target)
