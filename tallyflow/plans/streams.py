@@ -395,8 +395,11 @@ def deliver_once(callback: Callable[[int, list], None], ledger: str):
     """Wrap ``callback(batch_id, rows)`` so each batch id is delivered once.
 
     A marker per delivered batch id is kept in ``ledger``; a retried batch
-    finds it and skips delivery.  The rows are the batch's counts, one per
-    trigger interval, so they are small.
+    finds it and skips delivery.  The marker is written once the callback
+    returns, so only a crash between the two can repeat a delivery; a
+    callback that must never see a batch twice can also key on the batch id
+    it is given.  The rows are the batch's counts, one per trigger interval,
+    so they are small.
     """
 
     def after_write(rows: DataFrame, batch_id: int) -> None:
