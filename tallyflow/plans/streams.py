@@ -35,7 +35,7 @@ from tallyflow.operators.sketches import approx_count
 from tallyflow.sinks.files import write_batch
 from tallyflow.sources.broker import of_topics
 from tallyflow.sources.feeds import agent_bodies
-from tallyflow.sources.tables import read_table, stream_table
+from tallyflow.sources.tables import stream_table
 from tallyflow.streaming.counts import (
     first_rows_per_interval,
     per_batch_count,
@@ -125,8 +125,9 @@ def _paths(spark: SparkSession, name: str, paths: StreamPaths | None) -> StreamP
     return paths or StreamPaths.fresh(spark, name)
 
 
-def _schema_of(static: DataFrame, per_batch=None):
-    return (per_batch(static, 0) if per_batch else static).schema
+def _schema_of(frame: DataFrame, per_batch=None):
+    """Output schema of a query, or of its per-batch step; analysis only, nothing runs."""
+    return (per_batch(frame, 0) if per_batch else frame).schema
 
 
 def _without_batch(df: DataFrame) -> DataFrame:
@@ -151,8 +152,8 @@ def _replay(
     """Drain ``query`` over a replay of ``table`` and read back the result."""
     paths = _paths(spark, name, paths)
     stream = query(stream_table(spark, tables_dir, table, max_files_per_trigger or REPLAY_FILES_PER_BATCH))
+    schema = _schema_of(stream, per_batch)
     run_until_drained(stream, paths, mode, per_batch, preview_rows, after_write)
-    schema = _schema_of(query(read_table(spark, tables_dir, table)), per_batch)
     if result == "latest":
         return latest_batch(spark, paths.output, schema)
     if result == "per_key":
@@ -533,7 +534,7 @@ def stream_change_landing(spark: SparkSession, tables_dir: str, paths: StreamPat
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    schema = change_ops.parsed_records(read_table(spark, tables_dir, BROKER_TABLE)).schema
+    schema = change_ops.parsed_records(source).schema
     landed = _without_batch(all_batches(spark, paths.output, schema))
     return landed.select("partition", "offset", "id", "imageTime", "msgType")
 
@@ -591,19 +592,24 @@ def agent_running_word_count(spark: SparkSession, tables_dir: str, paths: Stream
     )
 
 
-def ingest_step(text_folder: str):
-    """``foreachBatch`` step: write bodies as text lines, keep ``agent, event_seq, value`` rows."""
+def ingest_step(batch: DataFrame, batch_id: int) -> DataFrame:
+    """``foreachBatch`` step: ``agent, event_seq, value`` with each body as text."""
+    return agent_bodies(batch)
 
-    def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        bodies = agent_bodies(batch)
-        bodies.select("value").write.mode("overwrite").text(f"{text_folder.rstrip('/')}/batch_id={int(batch_id)}")
-        return bodies
 
-    return step
+def write_text_lines(folder: str):
+    """``after_write`` step: the batch's bodies as text lines in ``folder/batch_id=<n>``."""
+
+    def after_write(rows: DataFrame, batch_id: int) -> None:
+        rows.select("value").write.mode("overwrite").text(f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
+
+    return after_write
 
 
 def start_agent_event_ingest(events: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
-    return start(events, paths, "append", trigger, per_batch=ingest_step(paths.output + "_text"))
+    return start(
+        events, paths, "append", trigger, per_batch=ingest_step, after_write=write_text_lines(paths.output + "_text")
+    )
 
 
 def agent_event_ingest(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
@@ -611,7 +617,7 @@ def agent_event_ingest(spark: SparkSession, tables_dir: str, paths: StreamPaths
     paths = _paths(spark, "agent_event_ingest", paths)
     return _replay(
         spark, "agent_event_ingest", lambda s: s, tables_dir, AGENT_TABLE, "append", "all", paths,
-        per_batch=ingest_step(paths.output + "_text"),
+        per_batch=ingest_step, after_write=write_text_lines(paths.output + "_text"),
     )
 
 
