@@ -10,11 +10,11 @@ collapsed inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.access import visitor_of
-from tallyflow.functions.timeparts import interval_start
+from tallyflow.functions.timeparts import interval_start, seconds_between
 from tallyflow.operators.ranking import top_k
 from tallyflow.operators.sketches import DEFAULT_LG_K, approx_count, distinct_sketch, merged_count
 
@@ -130,3 +130,34 @@ def daily_unique_visitors(hourly_sketches: DataFrame) -> DataFrame:
     return hourly_sketches.groupBy(interval_start("hour_start", DAY).alias("day_start")).agg(
         F.sum("pv").alias("pv"), merged_count("sketch").alias("est")
     )
+
+
+def visitor_sessions(log: DataFrame, gap_minutes: int = 30, time_col: str = "written_at") -> DataFrame:
+    """Visits per visitor: ``visitor, visit_start, visit_end, lines``.
+
+    A line more than ``gap_minutes`` after the visitor's previous line starts
+    a new visit (a line exactly that long after still continues it, as in
+    Spark's session windows).  Repeated lines count again.
+
+    A busy visitor may write a large share of the log, so visits are first
+    cut within each (visitor, UTC hour) by ``session_window``, which spreads
+    the busy visitor over one task group per hour.  Those partial visits (at
+    most a few per visitor and hour) are then joined across hour boundaries
+    with a window over partial visits only.
+    """
+    gap = int(gap_minutes) * 60
+    rows = log.select(visitor_of("value").alias("visitor"), F.col(time_col).cast("timestamp").alias("__t"))
+    partial = rows.groupBy(
+        "visitor",
+        interval_start("__t", HOUR).alias("__hour"),
+        F.session_window("__t", f"{gap} seconds").alias("__s"),
+    ).agg(F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.count(F.lit(1)).alias("__lines"))
+    ordered = Window.partitionBy("visitor").orderBy("__first", "__last")
+    prev_last = F.max("__last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(prev_last.isNull() | (seconds_between("__first", prev_last) > gap), 1).otherwise(0)
+    numbered = partial.withColumn("__opens", opens).withColumn(
+        "__visit", F.sum("__opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("visitor", "__visit").agg(
+        F.min("__first").alias("visit_start"), F.max("__last").alias("visit_end"), F.sum("__lines").alias("lines")
+    ).drop("__visit")

@@ -95,6 +95,11 @@ def daily_unique_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14)
     return traffic.daily_unique_visitors(traffic.hourly_visitor_sketches(_log(spark, tables_dir), lg_k=lg_k))
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """``visitor, visit_start, visit_end, lines``: visits split by gaps over 30 minutes."""
+    return traffic.visitor_sessions(_log(spark, tables_dir), gap_minutes)
+
+
 def empty_visitor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, line_no, value`` of lines with an empty visitor."""
     return traffic.empty_visitor_lines(_log(spark, tables_dir))

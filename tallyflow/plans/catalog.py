@@ -22,7 +22,7 @@ JOB_NAMES = {
     access: (
         "page_views", "line_visitors", "distinct_visitors", "unique_visitors", "views_per_visitor",
         "top_visitors", "traffic_per_log_file", "hourly_traffic", "approx_unique_visitors",
-        "daily_unique_visitors", "empty_visitor_lines", "traffic_report",
+        "daily_unique_visitors", "visitor_sessions", "empty_visitor_lines", "traffic_report",
     ),
     broker: ("decode_payloads", "topic_partition_offsets", "offsets_for_time", "undecodable_payloads",
              "topic_key_counts"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +109,46 @@ def test_daily_unique_visitors_from_hourly_sketches(spark, data_dir, dataset):
     for d, (pv, est) in got.items():
         assert pv == exact[d][0]
         assert abs(est - exact[d][1]) <= max(1, 0.05 * exact[d][1])
+
+
+def brute_sessions(log: pd.DataFrame, gap_s: float = 1800) -> set:
+    log = log.assign(visitor=log.value.str.split(",", n=1).str[0])
+    out = set()
+    for visitor, group in log.groupby("visitor"):
+        times = sorted(pd.Timestamp(t).tz_convert(None) for t in group.written_at)
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > gap_s:
+                out.add((visitor, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        out.add((visitor, start, prev, n))
+    return out
+
+
+def naive(ts) -> pd.Timestamp:
+    t = pd.Timestamp(ts)
+    return t.tz_convert(None) if t.tzinfo else t
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_visitor_sessions_brute_force(spark, data_dir, dataset):
+    tables = f"{data_dir}/{dataset}"
+    got = {
+        (r.visitor, naive(r.visit_start), naive(r.visit_end), r.lines)
+        for r in access.visitor_sessions(spark, tables).collect()
+    }
+    assert got == brute_sessions(pd.read_parquet(f"{tables}/access_log.parquet"))
+
+
+def test_visit_boundaries(spark):
+    # Lines made up for the test: gaps of 29:59 (across midnight), exactly
+    # 30:00 (same visit) and 31:00 (new visit).
+    t0 = dt.datetime(2025, 5, 5, 23, 40, tzinfo=dt.timezone.utc)
+    offsets = [0, 29 * 60 + 59, 29 * 60 + 59 + 1800, 29 * 60 + 59 + 1800 + 1860]
+    rows = [("p", i, t0 + dt.timedelta(seconds=s), "192.0.2.9,/x") for i, s in enumerate(offsets)]
+    df = spark.createDataFrame(rows, "path string, line_no bigint, written_at timestamp, value string")
+    got = sorted((r.visit_start, r.lines) for r in traffic.visitor_sessions(df).collect())
+    assert [n for _, n in got] == [3, 1]
