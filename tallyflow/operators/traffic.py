@@ -141,9 +141,11 @@ def visitor_sessions(log: DataFrame, gap_minutes: int = 30, time_col: str = "wri
 
     A busy visitor may write a large share of the log, so visits are first
     cut within each (visitor, UTC hour) by ``session_window``, which spreads
-    the busy visitor over one task group per hour.  Those partial visits (at
-    most a few per visitor and hour) are then joined across hour boundaries
-    with a window over partial visits only.
+    the busy visitor over one task group per hour.  Partial visits inside one
+    hour are separated by more than the gap, so an hour holds at most
+    ``ceil(60 / gap_minutes)`` of them per visitor (two for 30 minutes).  They
+    are joined across hour boundaries by a window over partial visits, whose
+    size per visitor is bounded by the span of hours, not by the lines.
     """
     gap = int(gap_minutes) * 60
     rows = log.select(visitor_of("value").alias("visitor"), F.col(time_col).cast("timestamp").alias("__t"))
