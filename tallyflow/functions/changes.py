@@ -23,8 +23,10 @@ Parsing rules:
 Spark's ``from_json`` stops reading after the first value, so the text is
 wrapped in ``[...]`` and parsed as an array of records: trailing characters
 then break the array, and a second record makes its size 2.  The check that
-the trimmed text starts with ``{`` and ends with ``}`` rejects scalars and a
-closing bracket right after the object.  It is one JVM parse per message.
+the trimmed text starts with ``{`` and ends with ``}`` rejects scalars.  A
+``]`` right after the object would end the array early; the rare messages
+holding ``}`` then ``]`` are also checked as a value inside ``{"k": ...}``.
+Other messages take one JVM parse each.
 """
 
 from __future__ import annotations
@@ -90,12 +92,18 @@ def _as_array(text: Column, schema: T.StructType) -> Column:
 
 def _is_one_object(text: Column, parsed: Column) -> Column:
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
+    # A "]" right after the first object would close the wrapping array early
+    # and hide what follows; only then is the text also checked as the value
+    # of an object, where such a "]" is a syntax error.
+    early_close = text.rlike(r"\}[ \t\n\r]*\]")
+    as_value = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
     return F.coalesce(
         parsed.isNotNull()
         & (F.size(parsed) == 1)
         & F.get(parsed, 0).isNotNull()
         & trimmed.startswith("{")
-        & trimmed.endswith("}"),
+        & trimmed.endswith("}")
+        & F.when(early_close, as_value).otherwise(F.lit(True)),
         F.lit(False),
     )
 

@@ -82,6 +82,10 @@ PARSE_CASES = [
     ('{"msgType":"I"} x', False),
     ('{"msgType":"I"},{"a":1}', False),
     ('{"msgType":"I"}]', False),
+    ('{"msgType":"I"}]{"a":1}', False),
+    ('{"msgType":"I"} ]\n{"a":[1]}', False),
+    ('{"msgType":"I","x":[{"b":1}]}', True),
+    ('{"msgType":"I","x":"}]"}', True),
     ('[{"msgType":"I"}]', False),
     ("[]", False),
     ("null", False),
