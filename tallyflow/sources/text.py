@@ -31,9 +31,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     never crosses a split boundary; very large files should land as smaller
     files.
     """
-    whole = spark.read.option("wholetext", "true").text(path).select(
-        F.input_file_name().alias("path"), "value"
-    )
+    whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), "value")
     return _number_lines(whole)
 
 
