@@ -7,10 +7,16 @@ replace what it delivered before.  Nothing passes through the driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 
+# The partition step runs in Python workers; ship it with the job so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def per_partition(writer: Callable[[int, Iterator[Row]], None]) -> Callable[[DataFrame, int], None]:
     """An ``after_write`` step calling ``writer(batch_id, rows)`` once per partition."""
