@@ -399,8 +399,8 @@ def deliver_once(callback: Callable[[int, list], None], ledger: str):
     finds it and skips delivery.  The marker is written once the callback
     returns, so only a crash between the two can repeat a delivery; a
     callback that must never see a batch twice can also key on the batch id
-    it is given.  The rows are the batch's counts, one per trigger interval,
-    so they are small.
+    it is given.  The rows are the batch's counts, one per trigger interval
+    of the ``as_of`` day holding a pass, so at most 86,400 reach the driver.
     """
 
     def after_write(rows: DataFrame, batch_id: int) -> None:
@@ -601,7 +601,7 @@ def write_text_lines(folder: str):
     """``after_write`` step: the batch's bodies as text lines in ``folder/batch_id=<n>``."""
 
     def after_write(rows: DataFrame, batch_id: int) -> None:
-        rows.select("value").write.mode("overwrite").text(f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
+        write_batch(rows.select("value"), folder, batch_id, fmt="text")
 
     return after_write
 

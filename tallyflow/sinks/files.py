@@ -33,14 +33,24 @@ def read_pairs(spark: SparkSession, path: str, key: str = "word", count: str = "
     )
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id=<id>`` of a Parquet table.
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows as partition ``batch_id=<id>`` of a table.
 
-    The partition is overwritten, so a retried batch id replaces its own
-    output instead of adding a second copy.
+    A batch id always stands for the same input (the checkpoint fixes its
+    offsets or files), so a retried batch whose output was committed is not
+    written again; only the leftovers of an attempt that failed before its
+    commit are replaced.  No batch is ever stored twice.
     """
     target = f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
-    batch.write.mode("overwrite").parquet(target)
+    if _committed(batch.sparkSession, target):
+        return
+    batch.write.mode("overwrite").format(fmt).save(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,9 +1,8 @@
 """Running streaming queries into per-batch tables.
 
 Every stream job here writes through ``foreachBatch``.  Each micro-batch is
-written as its own partition ``batch_id=<id>``, overwritten on retry, so a
-batch that is replayed after a failure replaces its output instead of
-duplicating it.  Progress (source offsets or processed files) and aggregation
+written as its own partition ``batch_id=<id>``; a batch replayed after a
+failure finds its committed output and leaves it, so nothing is duplicated.  Progress (source offsets or processed files) and aggregation
 state live in the checkpoint folder, so a restarted query continues where it
 stopped.
 
