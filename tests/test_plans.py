@@ -26,3 +26,12 @@ def test_batch_plan(spark, data_dir, name):
     for schema in re.findall(r"ReadSchema: struct<([^>]*(?:<[^>]*>[^>]*)*)>", plan):
         # No job reads a table's every column unless it needs them.
         assert schema.count(":") <= 6, (name, schema)
+
+
+@pytest.mark.parametrize("name", ["top_words", "top_visitors"])
+def test_top_k_counts_once(spark, sf001, name):
+    df = catalog.jobs()[name](spark, sf001)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
