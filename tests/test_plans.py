@@ -28,8 +28,8 @@ def test_batch_plan(spark, data_dir, name):
         assert schema.count(":") <= 6, (name, schema)
 
 
-@pytest.mark.parametrize("name", ["top_words", "top_visitors"])
-def test_top_k_counts_once(spark, sf001, name):
+@pytest.mark.parametrize("name", ["top_words", "top_visitors", "topic_key_counts", "late_socket_lines"])
+def test_input_is_read_once(spark, sf001, name):
     df = catalog.jobs()[name](spark, sf001)
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
