@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what the SQL states.
+"""Each query with result SQL returns exactly what the SQL states.
 
 Run on a regular dataset and on the small dataset with nulls, repeated rows
 and repeated keys.
@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_dir, dataset, query, sql):
+def test_query_matches_result_sql(spark, data_dir, dataset, query, sql):
     tables = f"{data_dir}/{dataset}"
     with contextlib.redirect_stdout(io.StringIO()):
         got = query(spark, tables).toPandas()
