@@ -6,7 +6,7 @@ import datetime as dt
 
 import pandas as pd
 
-from tallyflow.sources import agent_bodies, read_numbered_lines, stream_agent_events, stream_table
+from tallyflow.sources import agent_bodies, read_kafka, read_numbered_lines, stream_agent_events, stream_table
 from tallyflow.streaming.runner import DRAIN, StreamPaths, all_batches, start
 
 
@@ -47,3 +47,12 @@ def test_single_file_table_replays_as_a_stream(spark, sf001):
     stream = stream_table(spark, sf001, "socket_lines", 1)
     assert stream.isStreaming
     assert stream.columns == spark.read.parquet(f"{sf001}/socket_lines.parquet").columns
+
+
+def test_kafka_reader_needs_the_kafka_package(spark):
+    try:
+        df = read_kafka(spark, "localhost:9092", ["text_feed_a", "text_feed_b"])
+    except Exception as e:
+        assert "kafka" in str(e).lower()
+    else:
+        assert df.isStreaming and df.columns == ["topic", "partition", "offset", "timestamp", "timestampType", "key", "value"]
