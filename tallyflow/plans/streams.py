@@ -486,14 +486,17 @@ def stream_daily_inserts(spark: SparkSession, tables_dir: str, paths: StreamPath
 LANDED_COLUMNS = ("partition", "offset", *FIELD_NAMES)
 
 
-def change_landing_query(records: DataFrame) -> DataFrame:
+def change_landing_query(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Change-topic records, each ``partition, offset`` once across all batches.
 
-    Streaming deduplication keeps the seen keys in the state store (use the
-    RocksDB provider at scale), so a record delivered twice is landed once.
+    With ``dedupe`` the seen keys stay in the state store (use the RocksDB
+    provider at scale), so a record exported or delivered twice is landed
+    once; replays of exports need it.  A live Kafka subscription never hands
+    the same offset to a checkpointed query twice, so there ``dedupe=False``
+    is exact and keeps no state.
     """
     rows = of_topics(records, CHANGE_TOPIC).select("partition", "offset", "value")
-    return rows.dropDuplicates(["partition", "offset"])
+    return rows.dropDuplicates(["partition", "offset"]) if dedupe else rows
 
 
 def land_changes(landed: str, quarantine: str):
@@ -514,10 +517,12 @@ def land_changes(landed: str, quarantine: str):
     return handle
 
 
-def start_stream_change_landing(records: DataFrame, paths: StreamPaths, trigger=LIVE_1S) -> StreamingQuery:
+def start_stream_change_landing(
+    records: DataFrame, paths: StreamPaths, trigger=LIVE_1S, dedupe: bool = True
+) -> StreamingQuery:
     handler = land_changes(paths.output, paths.output + "_quarantine")
     return (
-        change_landing_query(records)
+        change_landing_query(records, dedupe)
         .writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(handler)
