@@ -139,25 +139,26 @@ def visitor_sessions(log: DataFrame, gap_minutes: int = 30, time_col: str = "wri
     a new visit (a line exactly that long after still continues it, as in
     Spark's session windows).  Repeated lines count again.
 
-    A busy visitor may write a large share of the log, so visits are first
-    cut within each (visitor, UTC hour) by ``session_window``, which spreads
-    the busy visitor over one task group per hour.  Partial visits inside one
-    hour are separated by more than the gap, so an hour holds at most
-    ``ceil(60 / gap_minutes)`` of them per visitor (two for 30 minutes).  They
-    are joined across hour boundaries by a window over partial visits, whose
-    size per visitor is bounded by the span of hours, not by the lines.
+    Time is cut into epoch-aligned chunks as long as the gap.  Two lines in
+    one chunk are less than a gap apart, so each (visitor, chunk) lies inside
+    one visit and reduces to its first and last time and line count: a hash
+    aggregation combined map-side, however many lines one visitor writes.
+    The chunks are then joined into visits by a window over one row per
+    visitor and active chunk, a number bounded by the span of time covered,
+    not by the lines.
     """
     gap = int(gap_minutes) * 60
-    rows = log.select(visitor_of("value").alias("visitor"), F.col(time_col).cast("timestamp").alias("__t"))
-    partial = rows.groupBy(
-        "visitor",
-        interval_start("__t", HOUR).alias("__hour"),
-        F.session_window("__t", f"{gap} seconds").alias("__s"),
-    ).agg(F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.count(F.lit(1)).alias("__lines"))
-    ordered = Window.partitionBy("visitor").orderBy("__first", "__last")
-    prev_last = F.max("__last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = log.groupBy(
+        visitor_of("value").alias("visitor"), interval_start(time_col, gap).alias("__chunk")
+    ).agg(
+        F.min(F.col(time_col).cast("timestamp")).alias("__first"),
+        F.max(F.col(time_col).cast("timestamp")).alias("__last"),
+        F.count(F.lit(1)).alias("__lines"),
+    )
+    ordered = Window.partitionBy("visitor").orderBy("__chunk")
+    prev_last = F.lag("__last").over(ordered)
     opens = F.when(prev_last.isNull() | (seconds_between("__first", prev_last) > gap), 1).otherwise(0)
-    numbered = partial.withColumn("__opens", opens).withColumn(
+    numbered = chunks.withColumn("__opens", opens).withColumn(
         "__visit", F.sum("__opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy("visitor", "__visit").agg(
