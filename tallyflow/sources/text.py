@@ -15,13 +15,12 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
     """Lines of the text files under ``path`` as ``path, value``.
 
     A batch of plain text lines, read in parallel; use ``read_numbered_lines``
-    when line numbers are needed.
+    when line numbers are needed.  ``line_sep=None`` splits at LF, CR and
+    CRLF alike, as Hadoop-style text readers do; the default splits at LF
+    only, so a carriage return before it stays in the line.
     """
-    return (
-        spark.read.option("lineSep", line_sep)
-        .text(path)
-        .select(F.input_file_name().alias("path"), "value")
-    )
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    return reader.text(path).select(F.input_file_name().alias("path"), "value")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +54,9 @@ def stream_lines(
     With ``max_files_per_trigger=1`` each micro-batch is one file.  The file
     source takes new files in modification-time order, which is landing order.
     """
-    reader = spark.readStream.format("text").option("lineSep", line_sep)
+    reader = spark.readStream.format("text")
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder).select(F.input_file_name().alias("path"), "value")

@@ -6,7 +6,14 @@ import datetime as dt
 
 import pandas as pd
 
-from tallyflow.sources import agent_bodies, read_kafka, read_numbered_lines, stream_agent_events, stream_table
+from tallyflow.sources import (
+    agent_bodies,
+    read_kafka,
+    read_lines,
+    read_numbered_lines,
+    stream_agent_events,
+    stream_table,
+)
 from tallyflow.streaming.runner import DRAIN, StreamPaths, all_batches, start
 
 
@@ -56,3 +63,11 @@ def test_kafka_reader_needs_the_kafka_package(spark):
         assert "kafka" in str(e).lower()
     else:
         assert df.isStreaming and df.columns == ["topic", "partition", "offset", "timestamp", "timestampType", "key", "value"]
+
+
+def test_text_lines_split_at_lf_or_at_every_break(spark, tmp_path):
+    (tmp_path / "c.txt").write_bytes(b"a\r\nb\rc\n")
+    lf_only = [r.value for r in read_lines(spark, str(tmp_path)).collect()]
+    every = [r.value for r in read_lines(spark, str(tmp_path), line_sep=None).collect()]
+    assert lf_only == ["a\r", "b\rc"]
+    assert every == ["a", "b", "c"]
