@@ -36,6 +36,7 @@ def _session(master: str | None) -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv`` and run one command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tallyflow", description="Counting jobs over text, logs and streams.")
     parser.add_argument("--master", help="Spark master URL (default: the launcher's, else local)")
     sub = parser.add_subparsers(dest="command", required=True)

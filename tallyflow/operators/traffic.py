@@ -22,6 +22,7 @@ HOUR = 3600
 
 
 def with_visitor(log: DataFrame, value: str = "value") -> DataFrame:
+    """The log with its ``visitor`` column added."""
     return log.withColumn("visitor", visitor_of(value))
 
 

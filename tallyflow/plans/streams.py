@@ -170,6 +170,7 @@ def socket_running_word_count_query(lines: DataFrame) -> DataFrame:
 
 
 def start_socket_running_word_count(lines: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start the live running word count: complete mode, 5-second trigger, 10-row preview."""
     return start(socket_running_word_count_query(lines), paths, "complete", trigger, preview_rows=PREVIEW)
 
 
@@ -201,6 +202,7 @@ def start_window_word_count(
     watermark: str | None = None,
     trigger=LIVE_5S,
 ) -> StreamingQuery:
+    """Start live windowed word counts in update mode, with a 10-row preview per batch."""
     query = window_word_count_query(length, slide, offset, watermark)
     return start(query(lines), paths, "update", trigger, preview_rows=PREVIEW)
 
@@ -248,6 +250,7 @@ def batch_word_count_step(time_col: str = "received", seconds: int = 5):
 
 
 def start_stream_batch_word_count(lines: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start live per-batch word counts; nothing is carried between batches."""
     return start(lines, paths, "append", trigger, per_batch=batch_word_count_step())
 
 
@@ -260,10 +263,12 @@ def stream_batch_word_count(spark: SparkSession, tables_dir: str, paths: StreamP
 
 
 def batch_preview_step(n: int = PREVIEW):
+    """``foreachBatch`` step: at most ``n`` lines of each 5-second interval."""
     return first_rows_per_interval("received", 5, n, order_col="recv_seq", columns=("recv_seq", "value"))
 
 
 def start_stream_batch_preview(lines: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start the live preview of at most ten lines per 5-second batch."""
     return start(lines, paths, "append", trigger, per_batch=batch_preview_step(), preview_rows=PREVIEW)
 
 
@@ -281,6 +286,7 @@ def stream_custom_state_query(lines: DataFrame) -> DataFrame:
 
 
 def start_stream_custom_state(lines: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start the live per-source state job; each batch emits only sources with new lines."""
     return start(stream_custom_state_query(lines), paths, "update", trigger)
 
 
@@ -301,6 +307,7 @@ def payload_lines(records: DataFrame) -> DataFrame:
 
 
 def kafka_running_word_count_query(topics: Sequence[str] = TEXT_TOPICS):
+    """Running ``word, cnt`` over the payloads of ``topics``; run in complete mode."""
     def query(records: DataFrame) -> DataFrame:
         return running_count(stream_words(payload_lines(of_topics(records, topics))), "word")
 
@@ -310,6 +317,7 @@ def kafka_running_word_count_query(topics: Sequence[str] = TEXT_TOPICS):
 def start_kafka_running_word_count(
     records: DataFrame, paths: StreamPaths, topics: Sequence[str] = TEXT_TOPICS, trigger=LIVE_5S
 ) -> StreamingQuery:
+    """Start the live running word count over two text topics with a 10-row preview."""
     query = kafka_running_word_count_query(topics)
     return start(query(records), paths, "complete", trigger, preview_rows=PREVIEW)
 
@@ -325,6 +333,7 @@ def kafka_running_word_count(
 
 
 def kafka_batch_word_count_step(topics: Sequence[str] = TEXT_TOPICS):
+    """``foreachBatch`` step: ``batch_start, word, cnt`` of the text topics in this batch."""
     count = batch_word_count_step("timestamp", 5)
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -336,6 +345,7 @@ def kafka_batch_word_count_step(topics: Sequence[str] = TEXT_TOPICS):
 def start_kafka_batch_word_count(
     records: DataFrame, paths: StreamPaths, topics: Sequence[str] = TEXT_TOPICS, trigger=LIVE_5S
 ) -> StreamingQuery:
+    """Start live per-batch word counts over two text topics."""
     return start(of_topics(records, topics), paths, "append", trigger, per_batch=kafka_batch_word_count_step(topics))
 
 
@@ -350,6 +360,7 @@ def kafka_batch_word_count(
 
 
 def kafka_topic_tail_query(topics: Sequence[str] = TAIL_TOPICS):
+    """The payload text of every record of ``topics``: ``value``."""
     def query(records: DataFrame) -> DataFrame:
         return of_topics(records, topics).select(utf8_text("value").alias("value"))
 
@@ -359,6 +370,7 @@ def kafka_topic_tail_query(topics: Sequence[str] = TAIL_TOPICS):
 def start_kafka_topic_tail(
     records: DataFrame, paths: StreamPaths, topics: Sequence[str] = TAIL_TOPICS, trigger=LIVE_1S
 ) -> StreamingQuery:
+    """Start the live tail of two topics: 1-second trigger, 10-row preview."""
     return start(kafka_topic_tail_query(topics)(records), paths, "append", trigger, preview_rows=PREVIEW)
 
 
@@ -428,6 +440,7 @@ def start_today_inserts_to_callback(
     as_of: Day = None,
     trigger=LIVE_1S,
 ) -> StreamingQuery:
+    """Start live per-batch counts of the day's inserts, each delivered once to ``callback``."""
     return start(
         of_topics(records, CHANGE_TOPIC), paths, "append", trigger,
         per_batch=today_inserts_step(as_of), after_write=deliver_once(callback, paths.output + "_delivered"),
@@ -453,6 +466,7 @@ def today_inserts_to_callback(
 def start_today_inserts_to_console(
     records: DataFrame, paths: StreamPaths, as_of: Day = None, trigger=LIVE_1S
 ) -> StreamingQuery:
+    """Start live per-batch counts of the day's inserts, printed per batch."""
     return start_today_inserts_to_callback(records, paths, _print_counts, as_of, trigger)
 
 
@@ -464,6 +478,7 @@ def today_inserts_to_console(
 
 
 def stream_daily_inserts_query(database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE, op: str = DEFAULT_OP):
+    """Running ``event_day, cnt`` of matching inserts; run in update mode."""
     def query(records: DataFrame) -> DataFrame:
         matching = change_ops.matching_changes(records, database, table, op)
         return running_count(change_ops.with_event_day(matching), "event_day")
@@ -472,6 +487,7 @@ def stream_daily_inserts_query(database: str = DEFAULT_DATABASE, table: str = DE
 
 
 def start_stream_daily_inserts(records: DataFrame, paths: StreamPaths, trigger=LIVE_1S) -> StreamingQuery:
+    """Start live daily insert totals, emitting changed days after each batch."""
     return start(stream_daily_inserts_query()(records), paths, "update", trigger)
 
 
@@ -520,6 +536,7 @@ def land_changes(landed: str, quarantine: str):
 def start_stream_change_landing(
     records: DataFrame, paths: StreamPaths, trigger=LIVE_1S, dedupe: bool = True
 ) -> StreamingQuery:
+    """Start landing the change topic: parsed rows and quarantine written per batch."""
     handler = land_changes(paths.output, paths.output + "_quarantine")
     return (
         change_landing_query(records, dedupe)
@@ -548,6 +565,7 @@ def stream_change_landing(spark: SparkSession, tables_dir: str, paths: StreamPat
 
 
 def text_running_word_count_query(lines: DataFrame) -> DataFrame:
+    """Running ``word, cnt`` over landed text lines."""
     return running_count(stream_words(lines), "word")
 
 
@@ -586,6 +604,7 @@ def agent_running_word_count_query(events: DataFrame) -> DataFrame:
 
 
 def start_agent_running_word_count(events: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start live running word totals over agent event bodies."""
     return start(agent_running_word_count_query(events), paths, "complete", trigger)
 
 
@@ -612,6 +631,7 @@ def write_text_lines(folder: str):
 
 
 def start_agent_event_ingest(events: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start live ingestion of agent events, writing bodies as text lines per batch."""
     return start(
         events, paths, "append", trigger, per_batch=ingest_step, after_write=write_text_lines(paths.output + "_text")
     )
@@ -630,10 +650,12 @@ def agent_event_ingest(spark: SparkSession, tables_dir: str, paths: StreamPaths
 
 
 def page_views_running_query(log: DataFrame) -> DataFrame:
+    """Running ``metric='pv', cnt`` over the log; no row until a line arrives."""
     return log.groupBy(F.lit("pv").alias("metric")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def start_stream_page_views_running(log: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start the live running page-view total."""
     return start(page_views_running_query(log), paths, "complete", trigger)
 
 
@@ -646,11 +668,13 @@ def stream_page_views_running(spark: SparkSession, tables_dir: str, paths: Strea
 
 
 def hourly_page_views_query(log: DataFrame, watermark: str | None = None) -> DataFrame:
+    """``window_start, window_end, pv`` per UTC hour of ``written_at``; update mode."""
     counted = windowed_count(log.select("written_at"), "written_at", "1 hour", keys=(), watermark=watermark)
     return counted.withColumnRenamed("cnt", "pv")
 
 
 def start_stream_hourly_page_views(log: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start live hourly page views, emitting changed hours after each batch."""
     return start(hourly_page_views_query(log), paths, "update", trigger)
 
 
@@ -674,6 +698,7 @@ def hourly_unique_visitors_query(log: DataFrame, lg_k: int = 14, watermark: str
 
 
 def start_stream_unique_visitors_approx(log: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
+    """Start live estimated unique visitors per hour, emitting changed hours."""
     return start(hourly_unique_visitors_query(log), paths, "update", trigger)
 
 

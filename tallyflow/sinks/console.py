@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 
 def format_rows(rows, columns) -> str:
+    """Rows as ``a | b | c`` text lines under a header of column names."""
     lines = [" | ".join(columns)]
     lines += [" | ".join("null" if v is None else str(v) for v in row) for row in rows]
     return "\n".join(lines)

@@ -40,6 +40,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def version_path(path: str, version: int) -> str:
+    """Folder of one version of the table."""
     return f"{path.rstrip('/')}/v={int(version):010d}"
 
 
