@@ -36,8 +36,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _number_lines(whole: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), "\n", -1)
-    # A final line break does not start another line.
-    parts = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    # An empty file has no lines, and a final line break starts no new one.
+    parts = (
+        F.when(F.col("value") == F.lit(""), F.array().cast("array<string>"))
+        .when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
+        .otherwise(parts)
+    )
     return whole.select("path", F.posexplode(parts).alias("pos", "value")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
     )

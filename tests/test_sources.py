@@ -20,6 +20,7 @@ from tallyflow.streaming.runner import DRAIN, StreamPaths, all_batches, start
 def test_numbered_lines_keep_blank_lines_and_carriage_returns(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"first\n\nthird\r\nlast")
     (tmp_path / "b.txt").write_bytes(b"only\n")
+    (tmp_path / "empty.txt").write_bytes(b"")
     rows = read_numbered_lines(spark, str(tmp_path)).collect()
     got = sorted((r.path.rsplit("/", 1)[1], r.line_no, r.value) for r in rows)
     assert got == [
