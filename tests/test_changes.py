@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 import os
 import re
 from collections import Counter
@@ -352,3 +353,47 @@ def test_quarantine_is_written_to_its_own_table(spark, sf001, tmp_path):
     assert spark.read.parquet(target).count() == got.count() > 0
     with pytest.raises(Exception):
         plans.malformed_change_messages(spark, sf001, target)
+
+
+def _fuzz_messages(seed: int, n: int) -> list[str]:
+    # Messages made up for the test: mutations of small JSON documents.
+    rng = random.Random(seed)
+    scalars = [0, -3, 12.5, 2**40, "x", "", "a}]b", "女", True, None]
+
+    def value(depth: int):
+        kind = rng.randrange(6 if depth < 3 else 3)
+        if kind < 3:
+            return rng.choice(scalars)
+        if kind == 3:
+            return [value(depth + 1) for _ in range(rng.randrange(3))]
+        return {rng.choice(["msgType", "age", "id", "k", "imageTime"]): value(depth + 1) for _ in range(rng.randrange(4))}
+
+    out = []
+    for _ in range(n):
+        doc = {"msgType": rng.choice(["I", "U"]), "age": value(1), "extra": value(1)}
+        text = json.dumps(doc if rng.random() < 0.8 else value(0), indent=rng.choice([None, 1, 2]))
+        r = rng.random()
+        if r < 0.15:
+            text = text[: rng.randrange(len(text) + 1)]
+        elif r < 0.3:
+            text = text + rng.choice(["}", "]", " x", ",{}", "]{}", "} ]", "\n", "  ", "\t"])
+        elif r < 0.35:
+            text = rng.choice([" ", "\n", "x"]) + text
+        elif r < 0.4:
+            text = text.replace('"', "'")
+        elif r < 0.45 and text.endswith("}"):
+            text = text[:-1] + ', "age": NaN}'
+        elif r < 0.5 and text.endswith("}"):
+            text = text[:-1] + ', "msgType": "D"}'
+        out.append(text)
+    return out
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_object_rule_agrees_with_python_json_on_fuzzed_messages(spark, seed):
+    messages = _fuzz_messages(seed, 400)
+    df = records_df(spark, messages)
+    got = {r.offset: r.parsed_ok for r in changes.change_messages(df).collect()}
+    expected = [py_parse(m.encode("utf-8")) is not None for m in messages]
+    assert [got[i] for i in range(len(messages))] == expected
+    assert 0 < sum(expected) < len(messages)
