@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.texts import map_rows, read_table, text_rows
+from tallyflow.llm.texts import Shared, map_rows, read_table, text_rows
 
 WINDOW_WORDS = 13
 MAX_SHARE = 0.05
@@ -159,7 +159,7 @@ def find_passages(
     parts = []
     for block in range(blocks):
         held = texts.where(F.pmod(F.xxhash64("item", "body"), F.lit(blocks)) == block).collect()
-        automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton([(r.item, bytes(r.body)) for r in held], window))
+        automaton = Shared(docs.sparkSession, ItemAutomaton([(r.item, bytes(r.body)) for r in held], window))
         parts.append(_match(rows, automaton, with_digest=blocks > 1))
     if blocks == 1:
         return parts[0].select(F.col("id").alias(id_col), "n_words", "spans", "items")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.texts import map_rows, read_table, text_rows
+from tallyflow.llm.texts import Shared, map_rows, read_table, text_rows
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -184,7 +184,7 @@ KEPT = 6
 
 def _judge(docs: DataFrame, bands: dict[str, Band], vocabularies: str | None):
     files = read_vocabulary("piece_bpe_32k.model", vocabularies), read_vocabulary("byte_bpe_multi_50k.tiktoken", vocabularies)
-    return docs.sparkSession.sparkContext.broadcast(Judge(Fertility(*files), bands))
+    return Shared(docs.sparkSession, Judge(Fertility(*files), bands))
 
 
 def measure_quality(

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,23 @@ def text_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"))
 
 
+class Shared:
+    """An object sent once to every worker and kept there for all tasks.
+
+    Its classes travel along, so workers need not have the package installed.
+    Changes an object makes to itself, such as caches, stay in the worker.
+    """
+
+    def __init__(self, spark: SparkSession, thing: object):
+        self._packed = spark.sparkContext.broadcast(cloudpickle.dumps(thing))
+
+    @property
+    def value(self):
+        if not hasattr(self._packed, "opened"):
+            self._packed.opened = cloudpickle.loads(self._packed.value)
+        return self._packed.opened
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
     """One output row per row.
 

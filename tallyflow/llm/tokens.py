@@ -22,7 +22,7 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.llm.texts import map_rows, read_table, text_rows
+from tallyflow.llm.texts import Shared, map_rows, read_table, text_rows
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -188,7 +188,7 @@ class Tokenizer:
 def tokenizer(spark: SparkSession, ranks_path: str | None = None):
     """A broadcast tokenizer of a rank file, by default the multilingual one in ``TOKENIZER_DIR``."""
     with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
-        return spark.sparkContext.broadcast(Tokenizer(f.read()))
+        return Shared(spark, Tokenizer(f.read()))
 
 
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
@@ -216,7 +216,12 @@ def decode_ids(tokens: DataFrame, id_col: str = "doc_id", ids_col: str = "ids",
 
 
 def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
-    """Encode every text and decode the ids: the number of tokens and digests of the ids and of the decoded text."""
+    """Encode every text and decode the ids again.
+
+    Per document row: its id, ``ids``, their number, and digests of the ids (as
+    little-endian 32-bit integers) and of the decoded text, which show that
+    nothing was lost.  A null or empty text has no tokens.
+    """
     coder = tokenizer(docs.sparkSession, ranks_path)
     rows = text_rows(docs, id_col, text_col)
 
@@ -228,13 +233,13 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             decoded = hashlib.sha256()
             for part in coding.decode(ids):
                 decoded.update(part.encode())
-            return doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), decoded.hexdigest()
+            return doc_id, ids, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), decoded.hexdigest()
 
         return row
 
-    return map_rows(rows, start, f"{id_col} {rows.schema['id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_rows(rows, start, f"{id_col} {rows.schema['id'].dataType.simpleString()}, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, with digests that show the ids and the exact round trip."""
-    return round_trip(read_table(spark, tables_dir, "documents"))
+    return round_trip(read_table(spark, tables_dir, "documents")).drop("ids")
