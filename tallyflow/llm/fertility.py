@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,9 +28,9 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WORDS = 8
 CACHED_WORDS = 300_000
 
-SPACES = " \t\n\v\f\r"
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_SYMBOLS = b"#*$%&|<>"
+# Words end at these bytes, which is where bytes.split() splits.
+_SPACES = list(b" \t\n\v\f\r")
+_SYMBOLS = list(b"#*$%&|<>")
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class Band:
 #: Longer texts use more of the vocabulary. Ordinary prose lies above this line at every length.
 PROSE_ENTROPY = ((4.0, 3.0), (5.5, 4.4), (6.5, 4.95), (7.5, 5.5), (8.5, 5.9), (9.5, 6.17), (11.0, 6.4), (13.0, 6.65))
 
-#: By script, found by the first letters of its characters' blocks. Scripts without a band of their own use "Other".
+#: By script. Scripts without a band of their own use "Other".
 BANDS = {
     "Latin": Band(1.6, 12.0, 0.1, PROSE_ENTROPY),
     "Cyrillic": Band(1.2, 12.0, 0.2, PROSE_ENTROPY),
@@ -59,18 +58,18 @@ BANDS = {
     "Han": Band(0.4, 4.0, 0.8, PROSE_ENTROPY),
     "Other": Band(0.25, 12.0, 1.0, PROSE_ENTROPY),
 }
+#: First UTF-8 bytes of each script's letters.
 _SCRIPTS = {
-    "Latin": re.compile("[A-Za-zÀ-ɏ]"),
-    "Cyrillic": re.compile("[Ѐ-ԯ]"),
-    "Greek": re.compile("[Ͱ-Ͽ]"),
-    "Han": re.compile("[぀-ヿ一-鿿]"),
+    "Latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
+    "Cyrillic": [*range(0xD0, 0xD4)],
+    "Greek": [0xCD, 0xCE, 0xCF],
+    "Han": [*range(0xE3, 0xEA)],
 }
 
 
-def script_of(text_words: list[str]) -> str:
-    """The script of most letters of the distinct words; ``Other`` if none is known."""
-    letters = "".join(set(text_words))
-    counts = {name: len(found.findall(letters)) for name, found in _SCRIPTS.items()}
+def script_of(byte_counts: np.ndarray) -> str:
+    """The script of most letters; ``Other`` if there are none of a known one."""
+    counts = {name: byte_counts[first].sum() for name, first in _SCRIPTS.items()}
     best = max(counts, key=counts.get)
     return best if counts[best] else "Other"
 
@@ -91,7 +90,8 @@ class Fertility:
 
     def __init__(self, pieces: bytes, ranks: bytes):
         self._files = pieces, ranks
-        self._known: dict[str, tuple[list[int], int]] = {}
+        self._ids: dict[bytes, list[int]] = {}
+        self._counts: dict[bytes, int] = {}
 
     @cached_property
     def _pieces(self):
@@ -110,24 +110,26 @@ class Fertility:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._files[1].splitlines())}
         return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
 
-    def measure(self, text_words: list[str], chars: int) -> tuple[float, float, float, int]:
+    def measure(self, text_words: list[bytes], chars: int) -> tuple[float, float, float, int]:
         """Characters per token (of the better vocabulary), byte share, entropy in bits, tokens."""
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = list(set(text_words).difference(self._known))
+        if len(self._ids) > CACHED_WORDS:
+            self._ids.clear()
+            self._counts.clear()
+        new = list(set(text_words).difference(self._ids))
         if new:
-            spelled = self._pieces.encode(new, num_threads=1)
-            self._known.update((w, (ids, len(self._bytes.encode_ordinary(" " + w)))) for w, ids in zip(new, spelled))
-        found = list(map(self._known.__getitem__, text_words))
-        ids = np.fromiter(chain.from_iterable(f[0] for f in found), np.int64)
+            spelled = [w.decode("utf-8", "replace") for w in new]
+            self._ids.update(zip(new, self._pieces.encode(spelled, num_threads=1)))
+            self._counts.update(zip(new, (len(self._bytes.encode_ordinary(" " + w)) for w in spelled)))
+        ids = np.fromiter(chain.from_iterable(map(self._ids.__getitem__, text_words)), np.int64)
         if not len(ids):
             return 0.0, 0.0, 0.0, 0
-        counts = np.unique(ids, return_counts=True)[1] / len(ids)
-        fewest = min(len(ids), sum(f[1] for f in found))
-        return chars / fewest, float(self._is_byte[ids].mean()), float(-(counts * np.log2(counts)).sum()), len(ids)
+        counts = np.bincount(ids)
+        shares = counts[counts > 0] / len(ids)
+        fewest = min(len(ids), sum(map(self._counts.__getitem__, text_words)))
+        return chars / fewest, float(self._is_byte[ids].mean()), float(-(shares * np.log2(shares)).sum()), len(ids)
 
 
-def repeated_words(text_words: list[str], size: int = REPEAT_WORDS) -> int:
+def repeated_words(text_words: list[bytes], size: int = REPEAT_WORDS) -> int:
     """Words inside windows of ``size`` words that stand twice or more in the text, the first included."""
     windows = list(zip(*(text_words[i:] for i in range(size))))
     if len(set(windows)) == len(windows):
@@ -141,9 +143,9 @@ def repeated_words(text_words: list[str], size: int = REPEAT_WORDS) -> int:
     return covered
 
 
-def duplicate_lines(text: str) -> int:
+def duplicate_lines(body: bytes) -> int:
     """Lines with a word that equal an earlier line."""
-    lines = [line for line in text.split("\n") if line.strip(SPACES)]
+    lines = [line for line in body.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
 
 
@@ -163,16 +165,18 @@ class Judge:
         self.fertility, self.bands = fertility, bands
 
     def row(self, body: bytes) -> tuple:
-        text = body.decode("utf-8", "replace")
-        text_words = _WORD.findall(text)
-        n, chars = len(text_words), sum(map(len, text_words))
+        byte_counts = np.bincount(np.frombuffer(body, np.uint8), minlength=256)
+        text_words = body.split()
+        n = len(text_words)
+        # Characters start at every byte that does not continue one.
+        chars = int(len(body) - byte_counts[128:192].sum() - byte_counts[_SPACES].sum())
         repeated = repeated_words(text_words)
         failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
         figures = self.fertility.measure(text_words, chars)
-        script = script_of(text_words)
+        script = script_of(byte_counts)
         kept = not failed and fits(self.bands.get(script, self.bands["Other"]), *figures)
-        symbols = len(body) - len(body.translate(None, _SYMBOLS))
-        return n, chars, symbols, duplicate_lines(text), repeated, failed, kept, script, *figures
+        symbols = int(byte_counts[_SYMBOLS].sum())
+        return n, chars, symbols, duplicate_lines(body), repeated, failed, kept, script, *figures
 
 
 FIGURES = (

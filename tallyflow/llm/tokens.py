@@ -29,7 +29,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Unicode's White_Space characters, which the split pattern's \s means.
 SPACE = r"\t-\r \x85\xa0  -     　"
 
-MAX_PAIRS = 2_000_000
+PART_BYTES = 4096
 MAX_CACHED = 300_000
 
 
@@ -38,13 +38,12 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks))
-        self._follow: dict[tuple[int, int], bool] = {}
+        self._follow: dict[int, dict[int, bool]] = {}  # by token: which tokens may stand before it
         # A state is the longest end of the bytes read that a token starts with.
         self._states = {b"": 0}
         self._spelled = [b""]
         self._steps: list[dict[int, int]] = [{}]
-        self._ending: list[list[tuple[int, int]]] = [[]]
+        self._ending: list[list[tuple[int, int, dict[int, bool]]]] = [[]]
 
     @cached_property
     def spelling(self) -> dict[int, bytes]:
@@ -63,7 +62,8 @@ class MergeTransducer:
         if number == len(self._spelled):
             self._spelled.append(read)
             self._steps.append({})
-            self._ending.append([(len(read) - i, self.ranks[read[i:]]) for i in range(len(read)) if read[i:] in self.ranks])
+            found = [(len(read) - i, self.ranks[read[i:]]) for i in range(len(read)) if read[i:] in self.ranks]
+            self._ending.append([(size, token, self._follow.setdefault(token, {})) for size, token in found])
         self._steps[state][byte] = number
         return number
 
@@ -95,30 +95,31 @@ class MergeTransducer:
             for left, left_ended in self._edge(before, 1)
             for right, right_ended in self._edge(token, 0)
         )
-        if len(self._follow) > MAX_PAIRS:
-            self._follow.clear()
-        self._follow[before, token] = apart
+        self._follow.setdefault(token, {})[before] = apart
         return apart
 
     def encode(self, piece: bytes) -> Iterator[int]:
-        """The tokens, each as soon as no further byte can change it."""
+        """The tokens; those of a long piece are given on as soon as no further byte can change them."""
         whole = self.ranks.get(piece)
         if whole is not None:
             yield whole
             return
-        steps, ending, follow = self._steps, self._ending, self._follow
+        steps, ending = self._steps, self._ending
         state, tokens, sizes = 0, [-1], [0]  # of each prefix: its last token and that token's size
-        for byte in piece:
-            next_state = steps[state].get(byte)
-            state = self._step(state, byte) if next_state is None else next_state
-            for size, token in ending[state]:
-                before = tokens[-size]
-                apart = follow.get((before, token))
-                if apart or apart is None and self._follows(before, token):
-                    break
-            tokens.append(token)
-            sizes.append(size)
-            if len(tokens) > 4 * self.longest:
+        for begin in range(0, len(piece), PART_BYTES):
+            for byte in piece[begin : begin + PART_BYTES]:
+                try:
+                    state = steps[state][byte]
+                except KeyError:
+                    state = self._step(state, byte)
+                for size, token, follow in ending[state]:
+                    before = tokens[-size]
+                    apart = follow.get(before)
+                    if apart or apart is None and self._follows(before, token):
+                        break
+                tokens.append(token)
+                sizes.append(size)
+            if begin + PART_BYTES < len(piece):
                 # A next token starts in the bytes of the state at most; the paths from there meet where all is certain.
                 open_ends = set(range(len(tokens) - 1 - len(self._spelled[state]), len(tokens)))
                 while len(open_ends) > 1:
@@ -169,7 +170,12 @@ class Tokenizer:
             known.clear()
         chunks = self._chunks(text)
         for chunk in set(chunks).difference(known):
-            known[chunk] = tuple(chain.from_iterable(self.transducer.encode(p.encode()) for p in self._pieces(chunk)))
+            pieces = self._pieces(chunk)
+            for piece in pieces:
+                if piece not in known:
+                    known[piece] = tuple(self.transducer.encode(piece.encode()))
+            if len(pieces) > 1:
+                known[chunk] = tuple(chain.from_iterable(map(known.__getitem__, pieces)))
         return list(chain.from_iterable(map(known.__getitem__, chunks)))
 
     def decode(self, ids: Iterable[int], block: int = 4096) -> Iterator[str]:
