@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from tallyflow.llm.texts import Shared, map_rows, read_table, text_rows
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WORDS = 8
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 # Words end at these bytes, which is where bytes.split() splits.
 _SPACES = list(b" \t\n\v\f\r")
@@ -90,7 +90,7 @@ class Fertility:
 
     def __init__(self, pieces: bytes, ranks: bytes):
         self._files = pieces, ranks
-        self._ids: dict[bytes, list[int]] = {}
+        self._ids: dict[bytes, bytes] = {}  # as 32-bit integers
         self._counts: dict[bytes, int] = {}
 
     @cached_property
@@ -118,9 +118,9 @@ class Fertility:
         new = list(set(text_words).difference(self._ids))
         if new:
             spelled = [w.decode("utf-8", "replace") for w in new]
-            self._ids.update(zip(new, self._pieces.encode(spelled, num_threads=1)))
+            self._ids.update((w, array("i", ids).tobytes()) for w, ids in zip(new, self._pieces.encode(spelled, num_threads=1)))
             self._counts.update(zip(new, (len(self._bytes.encode_ordinary(" " + w)) for w in spelled)))
-        ids = np.fromiter(chain.from_iterable(map(self._ids.__getitem__, text_words)), np.int64)
+        ids = np.frombuffer(b"".join(map(self._ids.__getitem__, text_words)), np.int32)
         if not len(ids):
             return 0.0, 0.0, 0.0, 0
         counts = np.bincount(ids)

@@ -15,9 +15,10 @@ import base64
 import codecs
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache, cached_property
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPACE = r"\t-\r \x85\xa0  -     　"
 
 PART_BYTES = 4096
-MAX_CACHED = 300_000
+MAX_CACHED = 500_000
 
 
 class MergeTransducer:
@@ -145,7 +146,7 @@ class Tokenizer:
 
     def __init__(self, ranks: bytes):
         self._ranks = ranks
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}  # ids as 32-bit integers
 
     @cached_property
     def transducer(self) -> MergeTransducer:
@@ -164,7 +165,7 @@ class Tokenizer:
         # No piece of the split pattern spans the end of a chunk.
         return re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         known = self._known
         if len(known) > MAX_CACHED:
             known.clear()
@@ -173,10 +174,10 @@ class Tokenizer:
             pieces = self._pieces(chunk)
             for piece in pieces:
                 if piece not in known:
-                    known[piece] = tuple(self.transducer.encode(piece.encode()))
+                    known[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
             if len(pieces) > 1:
-                known[chunk] = tuple(chain.from_iterable(map(known.__getitem__, pieces)))
-        return list(chain.from_iterable(map(known.__getitem__, chunks)))
+                known[chunk] = b"".join(map(known.__getitem__, pieces))
+        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
 
     def decode(self, ids: Iterable[int], block: int = 4096) -> Iterator[str]:
         """The text in parts, while ids arrive.
@@ -185,9 +186,8 @@ class Tokenizer:
         tokens.  Bytes that are no UTF-8 become U+FFFD.
         """
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        ids, spelling = iter(ids), self.transducer.spelling
-        while part := [spelling[i] for _, i in zip(range(block), ids)]:
-            yield decoder.decode(b"".join(part))
+        for part in batched(ids, block):
+            yield decoder.decode(b"".join(map(self.transducer.spelling.__getitem__, part)))
         yield decoder.decode(b"", final=True)
 
 
@@ -237,9 +237,9 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         def row(doc_id, body):
             ids = coding.encode(body.decode("utf-8", "replace"))
             decoded = hashlib.sha256()
-            for part in coding.decode(ids):
+            for part in coding.decode(ids.tolist()):
                 decoded.update(part.encode())
-            return doc_id, ids, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), decoded.hexdigest()
+            return doc_id, ids, len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), decoded.hexdigest()
 
         return row
 

@@ -23,7 +23,7 @@ from tallyflow.llm.web_quality import held_out, some
 FEATURES = 1 << 18
 GRADES = 4
 #: Labelled texts of each kind that are learned from, at most.
-SAMPLE_TEXTS = 8_000
+SAMPLE_TEXTS = 6_000
 MIN_TEXTS = 5
 MIN_ODDS = 8.0
 
@@ -40,23 +40,36 @@ def distinct_words(body: bytes) -> set[str]:
     return set(_WORD.findall(body.decode("utf-8", "replace").lower()))
 
 
+class Counts:
+    """A sparse matrix of the square roots of how often each text has each feature."""
+
+    def __init__(self, columns: int, texts: list[np.ndarray]):
+        self.columns, self.rows = columns, len(texts)
+        row = np.repeat(np.arange(self.rows), [len(t) for t in texts])
+        cells, counts = np.unique(row * max(columns, 1) + np.concatenate(texts), return_counts=True)
+        self._row, self._column = np.divmod(cells, max(columns, 1))
+        self._value = np.sqrt(counts)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._row, self._value * weights[self._column], self.rows)
+
+    def turned_times(self, by_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self._column, self._value * by_row[self._row], self.columns)
+
+
 class SeverityModel:
     """Weights shared by all grades, and one threshold for each grade but the first."""
 
     def __init__(self, texts: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray):
-        self.columns = self._telling(texts, toxic, importance)
+        self.columns = self._telling(texts, toxic)
         column = np.full(FEATURES, -1)
         column[self.columns] = np.arange(len(self.columns))
-        x = np.zeros((len(texts), len(self.columns)), np.float32)
-        for row, found in zip(x, texts):
-            own = column[found]
-            np.add.at(row, own[own >= 0], 1)
-        np.sqrt(x, out=x)
-        self.grades = severity_grades(x.sum(1), toxic)
+        x = Counts(len(self.columns), [own[own >= 0] for own in (column[found] for found in texts)])
+        self.grades = severity_grades(x.times(np.ones(x.columns)), toxic)
         self._fit(x, self.grades, importance)
 
     @staticmethod
-    def _telling(texts: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    def _telling(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
         """Features that stand in toxic texts far more often than in others."""
         bad, fine = np.zeros(FEATURES), np.zeros(FEATURES)
         for found, is_toxic in zip(texts, toxic):
@@ -64,25 +77,25 @@ class SeverityModel:
         odds = ((bad + 0.1) / max(toxic.sum(), 1)) / ((fine + 0.5) / max((~toxic).sum(), 1))
         return np.flatnonzero((bad >= MIN_TEXTS) & (odds >= MIN_ODDS))
 
-    def _fit(self, x: np.ndarray, grades: np.ndarray, importance: np.ndarray, steps: int = 800, rate: float = 0.03, decay: float = 1e-4) -> None:
+    def _fit(self, x: Counts, grades: np.ndarray, importance: np.ndarray, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> None:
         """Adam on the likelihood of the grades. The gaps between thresholds are kept positive by an exponential."""
         above = grades[:, None] > np.arange(GRADES - 1)
         importance = importance / importance.sum()
         # Parameters: weights, the first threshold, the logarithms of the gaps to the next ones.
-        p = np.concatenate([np.full(x.shape[1], 0.5), [1.0], np.zeros(GRADES - 2)])
+        p = np.concatenate([np.full(x.columns, 0.5), [1.0], np.zeros(GRADES - 2)])
         m = v = 0.0
         for step in range(1, steps + 1):
-            w, gaps = p[: x.shape[1]], np.exp(p[x.shape[1] + 1 :])
-            cuts = p[x.shape[1]] + np.append(0, np.cumsum(gaps))
-            chance = 1 / (1 + np.exp(-np.clip((x @ w)[:, None] - cuts, -30, 30)))
+            w, gaps = p[: x.columns], np.exp(p[x.columns + 1 :])
+            cuts = p[x.columns] + np.append(0, np.cumsum(gaps))
+            chance = 1 / (1 + np.exp(-np.clip(x.times(w)[:, None] - cuts, -30, 30)))
             error = (chance - above) * importance[:, None]
             by_cut = -error.sum(0)
-            gradient = np.concatenate([x.T @ error.sum(1) + decay * w, [by_cut.sum()], gaps * np.cumsum(by_cut[:0:-1])[::-1]])
+            gradient = np.concatenate([x.turned_times(error.sum(1)) + decay * w, [by_cut.sum()], gaps * np.cumsum(by_cut[:0:-1])[::-1]])
             m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
             p = p - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         self.weights = np.zeros(FEATURES)
-        self.weights[self.columns] = p[: x.shape[1]]
-        self.thresholds = p[x.shape[1]] + np.append(0, np.cumsum(np.exp(p[x.shape[1] + 1 :])))
+        self.weights[self.columns] = p[: x.columns]
+        self.thresholds = p[x.columns] + np.append(0, np.cumsum(np.exp(p[x.columns + 1 :])))
 
     def chances(self, found: np.ndarray) -> np.ndarray:
         """The chance of more than each grade but the last."""
@@ -105,13 +118,13 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def start():
         features = cache(word_features)
-        return lambda _, body: ([f for w in distinct_words(body) for f in features(w)],)
+        return lambda _, body: (np.array([f for w in distinct_words(body) for f in features(w)], np.int32).tobytes(),)
 
     texts, toxic, importance = [], [], []
     for value in (0, 1):
         named = labels.where(F.col("toxic") == value).select(id_col).distinct()
-        rows = map_rows(text_rows(docs.join(F.broadcast(some(named, id_col, sample)), id_col, "left_semi"), id_col, text_col), start, "x array<int>").collect()
-        texts += [np.array(r.x, np.int64) for r in rows]
+        rows = map_rows(text_rows(docs.join(F.broadcast(some(named, id_col, sample)), id_col, "left_semi"), id_col, text_col), start, "x binary").collect()
+        texts += [np.frombuffer(r.x, np.int32) for r in rows]
         toxic += [bool(value)] * len(rows)
         importance += [named.count() / max(len(rows), 1)] * len(rows)
     if len(set(toxic)) < 2:
