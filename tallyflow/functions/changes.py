@@ -131,14 +131,21 @@ def with_parsed_changes(df: DataFrame, text: Column | str, prefix: str = "") ->
 
 
 def with_raw_numbers(df: DataFrame, text: Column | str) -> DataFrame:
-    """Add the integer fields of the record as JSON variants (``raw_<name>``).
+    """Add the integer fields of the record as JSON text (``raw_<name>``); a JSON null is null.
 
-    Used to report fields of the wrong JSON type with their text as written.
+    Read as a string, a number keeps its fraction but a string loses its quotes;
+    the variant tells which of them it is.
     """
-    schema = T.StructType([T.StructField(n, T.VariantType(), True) for n in INT_FIELDS + BIGINT_FIELDS])
-    arr = "__raw_array"
-    staged = df.withColumn(arr, _as_array(_col(text), schema))
-    fields = [F.get(F.col(arr), 0).getField(n).alias("raw_" + n) for n in INT_FIELDS + BIGINT_FIELDS]
+    names = INT_FIELDS + BIGINT_FIELDS
+    arr, written = "__raw_array", "__written_array"
+    staged = df.withColumn(arr, _as_array(_col(text), T.StructType([T.StructField(n, T.VariantType()) for n in names])))
+    staged = staged.withColumn(written, _as_array(_col(text), T.StructType([T.StructField(n, T.StringType()) for n in names])))
+    fields = []
+    for n in names:
+        value = F.get(F.col(arr), 0).getField(n)
+        is_text = F.schema_of_variant(value) == F.lit("STRING")
+        raw = F.when(is_text, F.to_json(value)).when(~F.is_variant_null(value), F.get(F.col(written), 0).getField(n))
+        fields.append(raw.alias("raw_" + n))
     return staged.select(*df.columns, F.inline_outer(F.array(F.struct(*fields))))
 
 

@@ -80,7 +80,7 @@ def offsets_for_time(records: DataFrame, t: _dt.datetime | None = None) -> DataF
         t = t.replace(tzinfo=_dt.timezone.utc)
     micros = int(t.timestamp() * 1_000_000)
     first = (
-        records.where(F.unix_micros("timestamp") >= F.lit(micros))
+        records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(micros)))
         .groupBy("topic", "partition")
         .agg(F.min(F.struct("offset", "timestamp")).alias("__first"))
     )
@@ -103,11 +103,10 @@ def key_counts(records: DataFrame) -> DataFrame:
     """Deliveries per topic and decoded key, with the key's share of the topic.
 
     ``topic, key, cnt, share``.  Topic totals are a second small aggregation
-    joined back; adaptive execution broadcasts it when it is small and splits
-    a skewed topic otherwise.
+    broadcast: one row per topic, and a broker has thousands of topics at most.
     """
     per_key = records.groupBy("topic", utf8_text("key").alias("key")).agg(F.count(F.lit(1)).alias("cnt"))
     per_topic = per_key.groupBy("topic").agg(F.sum("cnt").alias("__topic_rows"))
-    return per_key.join(per_topic, "topic").select(
+    return per_key.join(F.broadcast(per_topic), "topic").select(
         "topic", "key", "cnt", (F.col("cnt") / F.col("__topic_rows")).alias("share")
     )

@@ -85,8 +85,7 @@ def field_type_errors(records: DataFrame) -> DataFrame:
     """Integer fields holding a value of another JSON type: ``partition, offset, field, raw``.
 
     ``raw`` is the value as JSON text, so a string keeps its quotes.  The
-    second parse, into JSON variants, runs only for records with a null
-    integer field.
+    further parses run only for records with a null integer field.
     """
     numeric = INT_FIELDS + BIGINT_FIELDS
     msgs = change_messages(records).where("parsed_ok")
@@ -99,12 +98,8 @@ def field_type_errors(records: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.lit(n).alias("field"),
-                (
-                    F.col(n).isNull()
-                    & F.col("raw_" + n).isNotNull()
-                    & ~F.coalesce(F.is_variant_null(F.col("raw_" + n)), F.lit(True))
-                ).alias("bad"),
-                F.to_json(F.col("raw_" + n)).alias("raw"),
+                (F.col(n).isNull() & F.col("raw_" + n).isNotNull()).alias("bad"),
+                F.col("raw_" + n).alias("raw"),
             )
             for n in numeric
         ]
@@ -248,16 +243,15 @@ def first_deliveries(records: DataFrame) -> DataFrame:
 CHANGE_OPS = ("I", "U", "D")
 
 
-def change_state(
+def visit_changes(
     records: DataFrame,
     database: str = DEFAULT_DATABASE,
     table: str = DEFAULT_TABLE,
 ) -> DataFrame:
-    """Latest change per visit id, deletes included: ``id, last, changes``.
+    """The distinct changes of one table: ``id, last``.
 
-    ``last`` is the record with the greatest ``(timestamp, partition, offset)``
-    as a struct of those three and ``msg_type, image_time, shop_id, equno``.
-    Keeping deletes lets a later batch of older changes merge correctly.
+    ``last`` is a struct of ``timestamp, partition, offset`` and ``msg_type,
+    image_time, shop_id, equno``; its first three fields order changes.
     """
     considered = (
         change_messages(records)
@@ -283,7 +277,20 @@ def change_state(
         F.col("shopId").alias("shop_id"),
         "equno",
     )
-    return considered.groupBy("id").agg(F.max(last).alias("last"), F.count(F.lit(1)).alias("changes"))
+    return considered.select("id", last.alias("last"))
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Latest change per visit id, deletes included: ``id, last, changes``.
+
+    A change that stands in ``changes`` more than once counts once.
+    """
+    return changes.distinct().groupBy("id").agg(F.max("last").alias("last"), F.count(F.lit(1)).alias("changes"))
+
+
+def change_state(records: DataFrame, database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE) -> DataFrame:
+    """``latest_changes`` of a batch of broker records."""
+    return latest_changes(visit_changes(records, database, table))
 
 
 def merge_change_state(state: DataFrame, increment: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def late_lines(lines: DataFrame, d_seconds: float = 10.0, chunk: int = DEFAULT_C
     earlier_rows = (
         Window.partitionBy("source", "__chunk").orderBy("recv_seq").rowsBetween(Window.unboundedPreceding, -1)
     )
-    # A null-safe join infers no IS NOT NULL filters, so both branches keep
-    # the same plan and share one shuffle of the distinct lines.
+    # A null-safe join keeps the lines of a null source.
     carry = carry.withColumnsRenamed({"source": "__c_source", "__chunk": "__c_chunk"})
     on = chunked["source"].eqNullSafe(carry["__c_source"]) & chunked["__chunk"].eqNullSafe(carry["__c_chunk"])
     seeded = chunked.join(carry, on).drop("__c_source", "__c_chunk").withColumn(

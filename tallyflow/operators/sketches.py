@@ -5,27 +5,17 @@
   sketches can later be unioned into days without rescanning.  Repeated
   values never change the estimate.  With ``lg_k = 14`` (16,384 registers)
   the relative standard error is about 0.8%.
-* Frequent items use Misra-Gries summaries (Misra and Gries, 1982) merged as
-  in Agarwal et al., "Mergeable Summaries" (2012).  Each task keeps at most
-  ``k`` counters; summaries add up per item, and the sum is cut back to ``k``
-  counters by subtracting its (k+1)-th largest value.  With ``k >= 1/e`` each
-  estimate lies in ``[f - e*N, f]`` for true count ``f`` of ``N`` items.
+* Frequent items use Spark's ``approx_top_k``, a mergeable summary of a fixed
+  number of counters.  With ``m`` of them no estimate is off by more than
+  ``3.5/m`` of all rows.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Functions here run in Python workers; ship them with the job so workers
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 DEFAULT_LG_K = 14
@@ -62,45 +52,6 @@ def union_estimate(sketches: DataFrame, sketch_col: str, *keys, name: str = "est
     return sketches.groupBy(*keys).agg(merged) if keys else sketches.agg(merged)
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("c", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _shrink(counters: pd.Series, k: int) -> pd.Series:
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    kept = counters[counters > cut]
-    return kept - cut
-
-
-def _summarise(k: int):
-    def run(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            items = pdf["item"]
-            total += len(items)
-            if len(items) == 0:
-                continue
-            counters = _shrink(counters.add(items.value_counts(sort=False), fill_value=0).astype("int64"), k)
-        yield pd.DataFrame(
-            {
-                "item": pd.Series(list(counters.index), dtype="object"),
-                "c": counters.to_numpy(dtype="int64"),
-                "is_total": False,
-            }
-        )
-        yield pd.DataFrame({"item": [None], "c": [total], "is_total": [True]})
-
-    return run
-
-
 def frequent_items(
     rows: DataFrame,
     col: str,
@@ -112,33 +63,15 @@ def frequent_items(
 
     Returns ``<col>, est_cnt``.  Every item with true count ``>= support*N``
     is reported, none below ``(support - error)*N`` is, and each estimate is
-    within ``error*N`` of the truth.  Each task holds ``ceil(1/error)``
-    counters plus one Arrow batch; only the merged summary's top ``k+1``
-    entries reach the final, single-task step.
+    within ``error*N`` of the truth.  Nulls are not counted.  The summary
+    tracks ``4/error`` items, whatever the number of rows.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(1.0 / error)
-    summaries = rows.select(F.col(col).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        _summarise(k), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("c").alias("c"))
-    ordered = [F.col("is_total").desc(), F.col("c").desc(), F.col("item")]
-    top = merged.orderBy(*ordered).limit(k + 2)
-    whole = Window.partitionBy()
-    rank = F.row_number().over(Window.orderBy(*ordered))
-    ranked = top.withColumn("__rn", rank)
-    cut = F.coalesce(F.max(F.when(F.col("__rn") == k + 2, F.col("c"))).over(whole), F.lit(0))
-    total = F.max(F.when(F.col("is_total"), F.col("c"))).over(whole)
-    scored = ranked.select(
-        "item",
-        "is_total",
-        (F.col("c") - cut).alias("__est"),
-        total.alias("__n"),
+    most, tracked = math.ceil(1 / (support - error)), math.ceil(4 / error)
+    items = rows.select(F.col(col).alias("item")).where(F.col("item").isNotNull())
+    summary = items.agg(F.count("item").alias("n"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"))
+    found = summary.select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(support) * F.col("n")).select(
+        F.col("item").alias(item_name or col), F.col("count").cast("double").alias("est_cnt")
     )
-    name = item_name or col
-    return scored.where(
-        ~F.col("is_total")
-        & (F.col("__est") > 0)
-        & (F.col("__est") >= F.lit(support - error) * F.col("__n"))
-    ).select(F.col("item").alias(name), F.col("__est").cast("double").alias("est_cnt"))

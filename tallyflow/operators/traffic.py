@@ -21,11 +21,6 @@ from tallyflow.operators.sketches import DEFAULT_LG_K, approx_count, distinct_sk
 HOUR = 3600
 
 
-def with_visitor(log: DataFrame, value: str = "value") -> DataFrame:
-    """The log with its ``visitor`` column added."""
-    return log.withColumn("visitor", visitor_of(value))
-
-
 def line_visitors(log: DataFrame) -> DataFrame:
     """The visitor of every line: ``path, line_no, visitor``."""
     return log.select("path", "line_no", visitor_of("value").alias("visitor"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import traffic
-from tallyflow.sinks.console import print_rows
+from tallyflow.session import new_work_dir
+from tallyflow.sinks.console import format_rows
+from tallyflow.sinks.files import land_table
 from tallyflow.sources.tables import read_table
 
 ACCESS_TABLE = "access_log"
@@ -90,9 +92,16 @@ def approx_unique_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14)
     return traffic.approx_unique_visitors(_log(spark, tables_dir), lg_k)
 
 
-def daily_unique_visitors(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
-    """``day_start, pv, est``: daily views and estimated visitors from hourly sketches."""
-    return traffic.daily_unique_visitors(traffic.hourly_visitor_sketches(_log(spark, tables_dir), lg_k=lg_k))
+def daily_unique_visitors(
+    spark: SparkSession, tables_dir: str, lg_k: int = 14, sketches_path: str | None = None
+) -> DataFrame:
+    """``day_start, pv, est``: daily views and estimated visitors from stored hourly sketches.
+
+    The hourly sketches are written to ``sketches_path``, a new table (by
+    default under the work root), from which other spans can be read too.
+    """
+    hourly = traffic.hourly_visitor_sketches(_log(spark, tables_dir), lg_k=lg_k)
+    return traffic.daily_unique_visitors(land_table(spark, hourly, sketches_path or new_work_dir(spark, "hourly_visitors")))
 
 
 def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -106,13 +115,18 @@ def empty_visitor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``metric, cnt``: the ``pv`` and ``uv`` totals from one scan."""
-    return traffic.traffic_report(_log(spark, tables_dir))
+    """``metric, cnt``: the ``pv`` and ``uv`` totals from one scan, also printed."""
+    return _printed(spark, traffic.traffic_report(_log(spark, tables_dir)))
+
+
+def _printed(spark: SparkSession, report: DataFrame, out=None) -> DataFrame:
+    """Print the two totals and return them as they were printed, without another scan."""
+    rows = report.collect()
+    totals = spark.createDataFrame(rows, report.schema)
+    print(format_rows(rows, report.columns), file=out)
+    return totals
 
 
 def traffic_report_job(spark: SparkSession, log_path: str, out=None) -> DataFrame:
     """The batch job on a raw log file or folder: print both totals and return them."""
-    log = spark.read.option("lineSep", "\n").text(log_path)
-    report = traffic.traffic_report(log)
-    print_rows(report, 2, out)
-    return report
+    return _printed(spark, traffic.traffic_report(spark.read.text(log_path)), out)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators import changes
 from tallyflow.session import new_work_dir
 from tallyflow.sinks.files import land_table
-from tallyflow.sinks.versioned import read_latest, write_next
+from tallyflow.sinks.versioned import read_all, write_next
 from tallyflow.sources.tables import read_table
 
 BROKER_TABLE = "broker_records"
@@ -85,17 +85,15 @@ def dedup_change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_changes_into(spark: SparkSession, records: DataFrame, table_path: str) -> DataFrame:
-    """Merge a batch of change records into the state table at ``table_path``.
+    """Add a batch of change records to the change table at ``table_path``.
 
-    The table holds the latest change per visit id, deletes included, as
-    numbered versions; the merge writes the next version.  Returns the live
-    rows: ``id, msg_type, image_time, shop_id, equno, changes``.  Each batch
-    must hold records not merged before.
+    Each call appends the batch's changes as one numbered part and rewrites
+    nothing; the state is merged when read, so records added before, in any
+    batch, count once.  Returns the live rows: ``id, msg_type, image_time,
+    shop_id, equno, changes``.
     """
-    increment = changes.change_state(records)
-    previous = read_latest(spark, table_path)
-    merged = increment if previous is None else changes.merge_change_state(previous, increment)
-    return changes.current_rows(write_next(spark, merged, table_path))
+    write_next(spark, changes.visit_changes(records), table_path)
+    return changes.current_rows(changes.latest_changes(read_all(spark, table_path)))
 
 
 def change_current_state(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

@@ -20,9 +20,9 @@ from the checkpoint.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,11 +32,13 @@ from tallyflow.functions.codec import utf8_text
 from tallyflow.functions.text import split_lines
 from tallyflow.operators import changes as change_ops
 from tallyflow.operators.sketches import approx_count
+from tallyflow.sinks.callbacks import per_partition
 from tallyflow.sinks.files import write_batch
 from tallyflow.sources.broker import of_topics
 from tallyflow.sources.feeds import agent_bodies
 from tallyflow.sources.tables import stream_table
 from tallyflow.streaming.counts import (
+    first_rows,
     first_rows_per_interval,
     per_batch_count,
     running_count,
@@ -156,6 +158,10 @@ def _replay(
     run_until_drained(stream, paths, mode, per_batch, preview_rows, after_write)
     if result == "latest":
         return latest_batch(spark, paths.output, schema)
+    if result == "summed":
+        # An interval may be cut by micro-batches; its parts add up.
+        parts = all_batches(spark, paths.output, schema).groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+        return parts.select(*schema.names)
     if result == "per_key":
         return latest_per_key(spark, paths.output, schema, keys)
     return _without_batch(all_batches(spark, paths.output, schema))
@@ -210,7 +216,7 @@ def start_window_word_count(
 def _window_replay(spark, name, tables_dir, paths, length, slide=None, offset=None) -> DataFrame:
     return _replay(
         spark, name, window_word_count_query(length, slide, offset), tables_dir, SOCKET_TABLE,
-        "update", "per_key", paths, keys=WINDOW_KEYS,
+        "update", "per_key", paths, keys=WINDOW_KEYS, preview_rows=PREVIEW,
     )
 
 
@@ -257,14 +263,21 @@ def start_stream_batch_word_count(lines: DataFrame, paths: StreamPaths, trigger=
 def stream_batch_word_count(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Per 5-second batch word counts of socket lines: ``batch_start, word, cnt``."""
     return _replay(
-        spark, "stream_batch_word_count", lambda s: s, tables_dir, SOCKET_TABLE, "append", "all", paths,
-        per_batch=batch_word_count_step(),
+        spark, "stream_batch_word_count", lambda s: s, tables_dir, SOCKET_TABLE, "append", "summed", paths,
+        keys=("batch_start", "word"), per_batch=batch_word_count_step(),
     )
 
 
 def batch_preview_step(n: int = PREVIEW):
     """``foreachBatch`` step: at most ``n`` lines of each 5-second interval."""
-    return first_rows_per_interval("received", 5, n, order_col="recv_seq", columns=("recv_seq", "value"))
+    first = first_rows_per_interval("received", 5, n, order_col="recv_seq", columns=("recv_seq", "value"))
+
+    def step(batch: DataFrame, batch_id: int) -> DataFrame:
+        # A live socket numbers no lines; they count in the order received.
+        numbered = batch if "recv_seq" in batch.columns else batch.withColumn("recv_seq", F.monotonically_increasing_id())
+        return first(numbered, batch_id)
+
+    return step
 
 
 def start_stream_batch_preview(lines: DataFrame, paths: StreamPaths, trigger=LIVE_5S) -> StreamingQuery:
@@ -274,10 +287,11 @@ def start_stream_batch_preview(lines: DataFrame, paths: StreamPaths, trigger=LIV
 
 def stream_batch_preview(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """At most ten rows of each 5-second batch: ``batch_start, recv_seq, value``."""
-    return _replay(
+    shown = _replay(
         spark, "stream_batch_preview", lambda s: s, tables_dir, SOCKET_TABLE, "append", "all", paths,
-        per_batch=batch_preview_step(),
+        per_batch=batch_preview_step(), preview_rows=PREVIEW,
     )
+    return first_rows(shown, "batch_start", "recv_seq", PREVIEW)
 
 
 def stream_custom_state_query(lines: DataFrame) -> DataFrame:
@@ -355,7 +369,7 @@ def kafka_batch_word_count(
     """Per 5-second batch word counts of two text topics: ``batch_start, word, cnt``."""
     return _replay(
         spark, "kafka_batch_word_count", lambda s: of_topics(s, topics), tables_dir, BROKER_TABLE,
-        "append", "all", paths, per_batch=kafka_batch_word_count_step(topics),
+        "append", "summed", paths, keys=("batch_start", "word"), per_batch=kafka_batch_word_count_step(topics),
     )
 
 
@@ -404,16 +418,17 @@ def today_inserts_step(
     return step
 
 
-def deliver_once(callback: Callable[[int, list], None], ledger: str):
-    """Wrap ``callback(batch_id, rows)`` so each batch id is delivered once.
+def deliver_once(callback: Callable[[int, Iterator[Row]], None], ledger: str):
+    """Hand each batch's counts to ``callback(batch_id, rows)`` on the executors, once per partition.
 
     A marker per delivered batch id is kept in ``ledger``; a retried batch
-    finds it and skips delivery.  The marker is written once the callback
-    returns, so only a crash between the two can repeat a delivery; a
+    finds it and skips delivery.  The marker is written once all partitions
+    are delivered, so only a failure before that can repeat a delivery; a
     callback that must never see a batch twice can also key on the batch id
-    it is given.  The rows are the batch's counts, one per trigger interval
-    of the ``as_of`` day holding a pass, so at most 86,400 reach the driver.
+    it is given.  One trigger interval may reach it in parts, in several
+    batches.
     """
+    deliver = per_partition(callback)
 
     def after_write(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
@@ -422,21 +437,16 @@ def deliver_once(callback: Callable[[int, list], None], ledger: str):
         fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(marker):
             return
-        callback(int(batch_id), rows.collect())
+        deliver(rows, batch_id)
         fs.create(marker, False).close()
 
     return after_write
 
 
-def _print_counts(batch_id: int, rows: list) -> None:
-    for row in rows:
-        print(f"batch {batch_id}: {row['batch_start']} {row['cnt']}")
-
-
 def start_today_inserts_to_callback(
     records: DataFrame,
     paths: StreamPaths,
-    callback: Callable[[int, list], None],
+    callback: Callable[[int, Iterator[Row]], None],
     as_of: Day = None,
     trigger=LIVE_1S,
 ) -> StreamingQuery:
@@ -451,15 +461,15 @@ def today_inserts_to_callback(
     spark: SparkSession,
     tables_dir: str,
     paths: StreamPaths | None = None,
-    callback: Callable[[int, list], None] | None = None,
+    callback: Callable[[int, Iterator[Row]], None] | None = None,
     as_of: Day = None,
 ) -> DataFrame:
     """Per-batch counts of the day's inserts, each handed to ``callback``: ``batch_start, cnt``."""
     paths = _paths(spark, "today_inserts_to_callback", paths)
-    deliver = deliver_once(callback or (lambda batch_id, rows: None), paths.output + "_delivered")
+    deliver = deliver_once(callback, paths.output + "_delivered") if callback else None
     return _replay(
         spark, "today_inserts_to_callback", lambda s: of_topics(s, CHANGE_TOPIC), tables_dir, BROKER_TABLE,
-        "append", "all", paths, per_batch=today_inserts_step(as_of), after_write=deliver,
+        "append", "summed", paths, keys=("batch_start",), per_batch=today_inserts_step(as_of), after_write=deliver,
     )
 
 
@@ -467,14 +477,18 @@ def start_today_inserts_to_console(
     records: DataFrame, paths: StreamPaths, as_of: Day = None, trigger=LIVE_1S
 ) -> StreamingQuery:
     """Start live per-batch counts of the day's inserts, printed per batch."""
-    return start_today_inserts_to_callback(records, paths, _print_counts, as_of, trigger)
+    step = today_inserts_step(as_of)
+    return start(of_topics(records, CHANGE_TOPIC), paths, "append", trigger, per_batch=step, preview_rows=PREVIEW)
 
 
 def today_inserts_to_console(
     spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None, as_of: Day = None
 ) -> DataFrame:
     """Per-batch counts of the day's inserts, printed: ``batch_start, cnt``."""
-    return today_inserts_to_callback(spark, tables_dir, paths, _print_counts, as_of)
+    return _replay(
+        spark, "today_inserts_to_console", lambda s: of_topics(s, CHANGE_TOPIC), tables_dir, BROKER_TABLE,
+        "append", "summed", paths, keys=("batch_start",), per_batch=today_inserts_step(as_of), preview_rows=PREVIEW,
+    )
 
 
 def stream_daily_inserts_query(database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE, op: str = DEFAULT_OP):
@@ -534,7 +548,7 @@ def land_changes(landed: str, quarantine: str):
 
 
 def start_stream_change_landing(
-    records: DataFrame, paths: StreamPaths, trigger=LIVE_1S, dedupe: bool = True
+    records: DataFrame, paths: StreamPaths, trigger=LIVE_1S, dedupe: bool = False
 ) -> StreamingQuery:
     """Start landing the change topic: parsed rows and quarantine written per batch."""
     handler = land_changes(paths.output, paths.output + "_quarantine")
@@ -552,7 +566,7 @@ def stream_change_landing(spark: SparkSession, tables_dir: str, paths: StreamPat
     """Land parsed change records, quarantining the rest: ``partition, offset, id, imageTime, msgType``."""
     paths = _paths(spark, "stream_change_landing", paths)
     source = stream_table(spark, tables_dir, BROKER_TABLE, REPLAY_FILES_PER_BATCH)
-    query = start_stream_change_landing(source, paths, DRAIN)
+    query = start_stream_change_landing(source, paths, DRAIN, dedupe=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

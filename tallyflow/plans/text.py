@@ -117,7 +117,7 @@ def write_sorted_word_count(lines: DataFrame, output: str) -> None:
 
 def sorted_word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The batch job on raw text files: read them, write the sorted counts, return them."""
-    write_sorted_word_count(read_lines(spark, input_path), output_path)
+    write_sorted_word_count(read_lines(spark, input_path, line_sep=None), output_path)
     return read_pairs(spark, output_path)
 
 

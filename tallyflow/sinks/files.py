@@ -33,12 +33,17 @@ def read_pairs(spark: SparkSession, path: str, key: str = "word", count: str = "
     )
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def committed(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch's rows in a table."""
+    return f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
+
+
 def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows as partition ``batch_id=<id>`` of a table.
 
@@ -47,23 +52,12 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet"
     written again; only the leftovers of an attempt that failed before its
     commit are replaced.  No batch is ever stored twice.
     """
-    target = f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
-    if _committed(batch.sparkSession, target):
+    target = batch_path(path, batch_id)
+    if committed(batch.sparkSession, target):
         return
     batch.write.mode("overwrite").format(fmt).save(target)
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batches written by ``write_batch``, with their ``batch_id``; empty if none."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new Parquet table; an existing ``path`` is refused."""
     df.write.mode("errorifexists").parquet(path)

@@ -1,11 +1,8 @@
-"""Tables kept as numbered versions: ``<path>/v=0000000001``, ``v=0000000002``...
-
-A job that updates a table reads its latest version and writes the result as
-the next one, so it never overwrites what it is reading, a failed run leaves
-the previous version intact, and the written version cuts the lineage for
-the next run.  Two runs racing for the same version number cannot both
-succeed: a version folder is only ever created, never replaced.  Old
-versions are kept; how many to retain is the table owner's choice.
+"""Tables that grow by numbered parts: ``<path>/v=0000000001``, ``v=0000000002``...
+
+A job adds its rows as the next part and never overwrites what others read; a
+failed run leaves the table as it was.  Two runs racing for the same number
+cannot both succeed: a part's folder is only ever created, never replaced.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of the table, oldest first."""
+    """Numbers of the committed parts, oldest first."""
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -40,18 +37,23 @@ def versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def version_path(path: str, version: int) -> str:
-    """Folder of one version of the table."""
+    """Folder of one part of the table."""
     return f"{path.rstrip('/')}/v={int(version):010d}"
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed version, or None for a table not yet written."""
+    """The latest committed part, or None for a table not yet written."""
     found = versions(spark, path)
     return spark.read.parquet(version_path(path, found[-1])) if found else None
 
 
+def read_all(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every committed part."""
+    return spark.read.parquet(*[version_path(path, v) for v in versions(spark, path)])
+
+
 def write_next(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version and return that version as written."""
+    """Write ``df`` as the next part and return that part as written."""
     found = versions(spark, path)
     target = version_path(path, (found[-1] + 1) if found else 1)
     df.write.mode("errorifexists").parquet(target)

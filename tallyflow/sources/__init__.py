@@ -1,21 +1,20 @@
 """Sources: dataset tables, landed text files, broker records, sockets, agents."""
 
-from tallyflow.sources.broker import message_values, of_topics, read_kafka
+from tallyflow.sources.broker import of_topics, read_kafka
 from tallyflow.sources.feeds import agent_bodies, read_socket, stream_agent_events
 from tallyflow.sources.tables import read_table, stream_table, table_path
-from tallyflow.sources.text import read_lines, read_numbered_lines, stream_lines
+from tallyflow.sources.text import read_lines, stream_lines, stream_log
 
 __all__ = [
     "agent_bodies",
-    "message_values",
     "of_topics",
     "read_kafka",
     "read_lines",
-    "read_numbered_lines",
     "read_socket",
     "read_table",
     "stream_agent_events",
     "stream_lines",
+    "stream_log",
     "stream_table",
     "table_path",
 ]

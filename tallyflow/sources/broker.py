@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.codec import utf8_text
 
 BROKER_COLUMNS = ("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
 
@@ -22,17 +21,20 @@ def read_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
     topics: Sequence[str] | str,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     group_id_prefix: str | None = None,
     stream: bool = True,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to one or more topics.
 
     Offsets are tracked in the query's checkpoint, so a restarted stream
     resumes after the last processed offsets.  Kafka consumer options such as
     deserialisers, auto-commit and offset reset are managed by Spark and must
-    not be passed.  Needs the ``spark-sql-kafka`` package on the classpath.
+    not be passed.  Without ``starting_offsets`` a new stream starts at the
+    latest offsets and a batch read at the earliest.  If records expired before
+    they were read the job fails, unless ``fail_on_data_loss`` is off.  Needs the ``spark-sql-kafka`` package on the classpath.
     """
     subscribe = topics if isinstance(topics, str) else ",".join(topics)
     reader = spark.readStream if stream else spark.read
@@ -40,8 +42,8 @@ def read_kafka(
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", subscribe)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("startingOffsets", starting_offsets or ("latest" if stream else "earliest"))
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)
@@ -54,8 +56,3 @@ def of_topics(records: DataFrame, topics: Sequence[str] | str) -> DataFrame:
     """Rows of the given topics, as a subscription to them would deliver."""
     names = [topics] if isinstance(topics, str) else list(topics)
     return records.where(F.col("topic").isin(names))
-
-
-def message_values(records: DataFrame) -> DataFrame:
-    """The payload text of each record; a null payload stays null."""
-    return records.select(utf8_text("value").alias("value"))

@@ -1,8 +1,8 @@
 """Landed text files: one row per line, as a batch or as a stream.
 
-The rows carry ``path`` (the file URI), ``line_no`` (1-based) and ``value``.
-Lines split only at LF, so a carriage return before it stays in the line, as
-in the exported ``text_lines`` table.
+The rows carry ``path`` (the file URI) and ``value``.  By default lines split
+only at LF, so a carriage return before it stays in the line, as in the
+exported ``text_lines`` table.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Lines of the text files under ``path`` as ``path, value``.
 
-    A batch of plain text lines, read in parallel; use ``read_numbered_lines``
-    when line numbers are needed.  ``line_sep=None`` splits at LF, CR and
+    A batch of plain text lines, read in parallel.  ``line_sep=None`` splits at LF, CR and
     CRLF alike, as Hadoop-style text readers do; the default splits at LF
     only, so a carriage return before it stays in the line.
     """
@@ -23,30 +22,6 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
     return reader.text(path).select(F.input_file_name().alias("path"), "value")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with 1-based line numbers per file.
-
-    Each file is read whole (``wholetext``) and split into lines, so numbering
-    never crosses a split boundary; very large files should land as smaller
-    files.
-    """
-    whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), "value")
-    return _number_lines(whole)
-
-
-def _number_lines(whole: DataFrame) -> DataFrame:
-    parts = F.split(F.col("value"), "\n", -1)
-    # An empty file has no lines, and a final line break starts no new one.
-    parts = (
-        F.when(F.col("value") == F.lit(""), F.array().cast("array<string>"))
-        .when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
-    return whole.select("path", F.posexplode(parts).alias("pos", "value")).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
-    )
-
-
 def stream_lines(
     spark: SparkSession,
     folder: str,
@@ -65,3 +40,16 @@ def stream_lines(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder).select(F.input_file_name().alias("path"), "value")
 
+
+def stream_log(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log files landing in ``folder`` as a stream of ``path, written_at, value`` rows.
+
+    A line counts as written when its file was last changed.  Lines end at LF,
+    CR or CRLF.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(folder).select(
+        F.input_file_name().alias("path"), F.col("_metadata.file_modification_time").alias("written_at"), "value"
+    )

@@ -79,25 +79,19 @@ def first_rows_per_interval(
 ):
     """A ``foreachBatch`` step: at most ``n`` rows of each trigger interval.
 
-    Rows are first cut to ``n`` per interval within each input partition, then
-    to ``n`` overall, so no interval's rows are gathered whole in one task.
+    Spark cuts each task's rows to ``n`` per interval before it shuffles them,
+    so no interval's rows are gathered whole in one task.
     """
 
     def preview(batch: DataFrame, batch_id: int) -> DataFrame:
         order = F.col(order_col) if order_col else F.monotonically_increasing_id()
-        staged = batch.select(
-            interval_start(time_col, seconds).alias(start_name),
-            *columns,
-            order.alias("__order"),
-            F.spark_partition_id().alias("__part"),
-        )
-        local = Window.partitionBy(start_name, "__part").orderBy("__order")
-        firsts = staged.withColumn("__r", F.row_number().over(local)).where(F.col("__r") <= n)
-        overall = Window.partitionBy(start_name).orderBy("__order", "__part")
-        return (
-            firsts.withColumn("__r2", F.row_number().over(overall))
-            .where(F.col("__r2") <= n)
-            .select(start_name, *columns)
-        )
+        staged = batch.select(interval_start(time_col, seconds).alias(start_name), *columns, order.alias("__order"))
+        return first_rows(staged, start_name, "__order", n).select(start_name, *columns)
 
     return preview
+
+
+def first_rows(rows: DataFrame, group: str, order: str, n: int) -> DataFrame:
+    """The first ``n`` rows of each ``group`` by ``order``."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    return rows.withColumn("__rank", rank).where(F.col("__rank") <= n).drop("__rank")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.session import new_work_dir
 from tallyflow.sinks.console import preview_batch
-from tallyflow.sinks.files import BATCH_COLUMN, write_batch
+from tallyflow.sinks.files import BATCH_COLUMN, batch_path, committed, write_batch
 
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
@@ -65,23 +65,19 @@ def start(
 
     ``per_batch`` turns a micro-batch into the rows to write (per-batch
     aggregations); ``preview_rows`` prints that many rows of each batch;
-    ``after_write`` runs once the batch is stored (callbacks).
+    ``after_write`` runs once the batch is stored (callbacks).  Both read the
+    stored rows, so nothing is computed twice or cached.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = per_batch(batch, batch_id) if per_batch else batch
-        reuse = bool(preview_rows) or after_write is not None
-        if reuse:
-            rows = rows.persist()
-        try:
-            write_batch(rows, paths.output, batch_id)
+        write_batch(rows, paths.output, batch_id)
+        if preview_rows or after_write is not None:
+            written = rows.sparkSession.read.schema(rows.schema).parquet(batch_path(paths.output, batch_id))
             if preview_rows:
-                preview_batch(rows, batch_id, preview_rows)
+                preview_batch(written, batch_id, preview_rows)
             if after_write is not None:
-                after_write(rows, batch_id)
-        finally:
-            if reuse:
-                rows.unpersist()
+                after_write(written, batch_id)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint).foreachBatch(handle)
     writer = writer.trigger(**(trigger or DRAIN))
@@ -112,23 +108,24 @@ def _fs(spark: SparkSession, path: str):
 
 
 def batch_ids(spark: SparkSession, output: str) -> list[int]:
-    """Batch ids present in an output table (a listing of its partition folders)."""
+    """Ids of the batches written in full (a listing of the table's partition folders)."""
     hpath, fs = _fs(spark, output)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         m = re.fullmatch(rf"{BATCH_COLUMN}=(\d+)", status.getPath().getName())
-        if m and status.isDirectory():
+        if m and status.isDirectory() and committed(spark, status.getPath().toString()):
             found.append(int(m.group(1)))
     return sorted(found)
 
 
 def all_batches(spark: SparkSession, output: str, schema) -> DataFrame:
     """Every row written, with ``batch_id``; an empty frame of ``schema`` if none."""
-    if not batch_ids(spark, output):
+    ids = batch_ids(spark, output)
+    if not ids:
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
-    df = spark.read.option("basePath", output).parquet(output)
+    df = spark.read.option("basePath", output).parquet(*[batch_path(output, i) for i in ids])
     return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
 
 

@@ -9,7 +9,8 @@ input partition is first reduced to one partial row per key (``mapInPandas``,
 no shuffle), and the state function merges partials.
 
 ``source_activity`` is the example the jobs use: per socket source, the lines
-seen and the first and last arrival.
+seen and the first and last arrival.  Times are kept as microseconds since the
+epoch, which no time zone of a worker can shift.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -31,15 +33,15 @@ ACTIVITY_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
         T.StructField("lines", T.LongType()),
-        T.StructField("first_received", T.TimestampType()),
-        T.StructField("last_received", T.TimestampType()),
+        T.StructField("first_received", T.LongType()),
+        T.StructField("last_received", T.LongType()),
     ]
 )
 ACTIVITY_STATE = T.StructType(
     [
         T.StructField("lines", T.LongType()),
-        T.StructField("first_received", T.TimestampType()),
-        T.StructField("last_received", T.TimestampType()),
+        T.StructField("first_received", T.LongType()),
+        T.StructField("last_received", T.LongType()),
     ]
 )
 
@@ -66,15 +68,14 @@ def _partial_activity(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 def _update_activity(key: tuple, partials: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         lines, first, last = state.get
-        first, last = pd.Timestamp(first), pd.Timestamp(last)
     else:
         lines, first, last = 0, None, None
     for pdf in partials:
         lines += int(pdf["lines"].sum())
-        lo, hi = pd.Timestamp(pdf["first_received"].min()), pd.Timestamp(pdf["last_received"].max())
+        lo, hi = int(pdf["first_received"].min()), int(pdf["last_received"].max())
         first = lo if first is None else min(first, lo)
         last = hi if last is None else max(last, hi)
-    state.update((int(lines), first.to_pydatetime(), last.to_pydatetime()))
+    state.update((int(lines), first, last))
     yield pd.DataFrame(
         {"source": [key[0]], "lines": [int(lines)], "first_received": [first], "last_received": [last]}
     )
@@ -85,12 +86,18 @@ def source_activity(lines: DataFrame) -> DataFrame:
 
     Run in ``update`` mode: each batch emits only sources with new lines.
     """
-    partial = lines.select("source", "received").mapInPandas(
-        _partial_activity, "source string, lines long, first_received timestamp, last_received timestamp"
+    partial = lines.select("source", F.unix_micros(F.col("received").cast("timestamp")).alias("received")).mapInPandas(
+        _partial_activity, "source string, lines long, first_received long, last_received long"
     )
-    return partial.groupBy("source").applyInPandasWithState(
+    activity = partial.groupBy("source").applyInPandasWithState(
         _update_activity, ACTIVITY_SCHEMA, ACTIVITY_STATE, "update", GroupStateTimeout.NoTimeout
     )
+    return activity.select(
+        "source",
+        "lines",
+        F.timestamp_micros("first_received").alias("first_received"),
+        F.timestamp_micros("last_received").alias("last_received"),
+    )
 
 
 def fold_by_key(

@@ -23,7 +23,7 @@ from tallyflow.operators import changes
 from tallyflow.plans import changes as plans
 
 DAY = dt.date(2024, 1, 15)
-BASE = {"databaseName": "ads", "tableName": "visits", "msgType": "I", "imageTime": "2024-01-15 12:31:26"}
+BASE = {"databaseName": "ads", "tableName": "visits", "msgType": "I", "imageTime": "2024-01-15 09:47:03"}
 
 
 def with_(**kw):
@@ -345,6 +345,17 @@ def test_state_table_merges_batches_into_versions(spark, sf001, tmp_path):
     one_pass = plans.change_current_state(spark, sf001)
     assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in one_pass.collect()}
     assert not any(r.msg_type == "D" for r in merged.collect())
+    again = plans.merge_changes_into(spark, records.where(F.col("offset") % 3 == 1), table)
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in one_pass.collect()}
+
+
+def test_raw_values_keep_fractions_and_key_order(spark):
+    # Messages made up for the test.
+    messages = ['{"age": 2.0, "star": "3", "type": 1e2, "id": null}', '{"age": 4, "star": {"b": 1, "a": 2}}']
+    rows = [("visit_changes", 0, i, dt.datetime(2025, 5, 5), m.encode()) for i, m in enumerate(messages)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    got = {(r.offset, r.field): r.raw for r in changes.field_type_errors(df).collect()}
+    assert got == {(0, "age"): "2.0", (0, "star"): '"3"', (0, "type"): "100.0", (1, "star"): '{"b":1,"a":2}'}
 
 
 def test_quarantine_is_written_to_its_own_table(spark, sf001, tmp_path):

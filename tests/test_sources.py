@@ -1,4 +1,4 @@
-"""Readers: numbered text lines, agent landing areas, table replays."""
+"""Readers: Kafka and socket options, raw text, agent landing areas, table replays."""
 
 from __future__ import annotations
 
@@ -6,26 +6,72 @@ import datetime as dt
 
 import pandas as pd
 
+from tallyflow.plans import streams, text
 from tallyflow.sources import (
     agent_bodies,
     read_kafka,
     read_lines,
-    read_numbered_lines,
+    read_socket,
     stream_agent_events,
     stream_table,
 )
 from tallyflow.streaming.runner import DRAIN, StreamPaths, all_batches, start
 
 
-def test_numbered_lines_keep_blank_lines_and_carriage_returns(spark, tmp_path):
-    (tmp_path / "a.txt").write_bytes(b"first\n\nthird\r\nlast")
-    (tmp_path / "b.txt").write_bytes(b"only\n")
-    (tmp_path / "empty.txt").write_bytes(b"")
-    rows = read_numbered_lines(spark, str(tmp_path)).collect()
-    got = sorted((r.path.rsplit("/", 1)[1], r.line_no, r.value) for r in rows)
-    assert got == [
-        ("a.txt", 1, "first"), ("a.txt", 2, ""), ("a.txt", 3, "third\r"), ("a.txt", 4, "last"), ("b.txt", 1, "only"),
+class Recorder:
+    """Stands in for a session's readers and keeps every option set on them."""
+
+    def __init__(self, rows=None):
+        self.options, self.rows = {}, rows
+        self.readStream = self.read = self
+
+    def format(self, name):
+        self.options["format"] = name
+        return self
+
+    def option(self, name, value):
+        self.options[name] = value
+        return self
+
+    def load(self):
+        return self.rows
+
+
+def test_kafka_reads_fail_on_lost_records_and_batches_start_at_the_earliest(spark):
+    rows = spark.createDataFrame(
+        [], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    live, batch, lenient = Recorder(rows), Recorder(rows), Recorder(rows)
+    read_kafka(live, "b:9092", ["x", "y"], max_offsets_per_trigger=5, group_id_prefix="g")
+    assert live.options == {
+        "format": "kafka", "kafka.bootstrap.servers": "b:9092", "subscribe": "x,y", "startingOffsets": "latest",
+        "failOnDataLoss": "true", "groupIdPrefix": "g", "maxOffsetsPerTrigger": 5,
+    }
+    read_kafka(batch, "b:9092", "x", stream=False)
+    assert batch.options["startingOffsets"] == "earliest"
+    read_kafka(lenient, "b:9092", "x", fail_on_data_loss=False)
+    assert lenient.options["failOnDataLoss"] == "false"
+
+
+def test_socket_rows_feed_the_live_preview(spark):
+    received = dt.datetime(2025, 5, 5, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(f"line {i}", received) for i in range(14)], "value string, timestamp timestamp")
+    feed = Recorder(rows)
+    lines = read_socket(feed, "h", 7)
+    assert feed.options == {"format": "socket", "host": "h", "port": 7, "includeTimestamp": "true"}
+    assert streams.batch_preview_step()(lines, 0).count() == 10
+
+
+def test_raw_text_ends_lines_at_every_line_break(spark, tmp_path):
+    (tmp_path / "lf").mkdir()
+    (tmp_path / "crlf").mkdir()
+    (tmp_path / "lf" / "a.txt").write_bytes(b"a b\nb\n")
+    (tmp_path / "crlf" / "a.txt").write_bytes(b"a b\r\nb\r\n")
+    counts = [
+        [tuple(r) for r in text.sorted_word_count_job(spark, str(tmp_path / kind), str(tmp_path / f"{kind}-out")).collect()]
+        for kind in ("lf", "crlf")
     ]
+    assert counts[0] == counts[1] == [("b", 2), ("a", 1)]
 
 
 def test_agent_landing_area_as_a_stream(spark, tmp_path):

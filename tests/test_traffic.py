@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import traffic
 from tallyflow.plans import access
+from tallyflow.sources import read_table
 
 # Access log lines and their visitors; made up for the test.
 LOG_CASES = [
@@ -60,7 +61,7 @@ def test_empty_visitor_lines_are_distinct(spark):
 
 
 def test_traffic_report_reads_the_log_once(spark, sf001):
-    plan = access.traffic_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = traffic.traffic_report(read_table(spark, sf001, "access_log"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<value:string>" in plan
 
