@@ -26,7 +26,7 @@ from tallyflow.llm.texts import Shared, map_rows, read_table, text_rows
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WORDS = 8
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 # Words end at these bytes, which is where bytes.split() splits.
 _SPACES = list(b" \t\n\v\f\r")

@@ -68,9 +68,12 @@ _BASE = 0x9E3779B97F4A7C15
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit hashes over all others (a bijection)."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 class PieceHashes:
@@ -80,13 +83,18 @@ class PieceHashes:
     """
 
     def __init__(self, data: np.ndarray):
+        # Whole arrays of a block are large, so each is worked on in place.
         n = len(data)
-        up = np.full(n + 1, _BASE, np.uint64)
-        down = np.full(n + 1, pow(_BASE, -1, 2**64), np.uint64)
-        up[0] = down[0] = 1
-        self._down = np.cumprod(down)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * np.cumprod(up)[:n], out=self._sums[1:])
+        sums = self._sums[1:]
+        sums[1:] = _BASE
+        sums[:1] = 1
+        np.cumprod(sums, out=sums)
+        sums *= _BYTE_VALUES[data]
+        np.cumsum(sums, out=sums)
+        self._down = np.full(n + 1, pow(_BASE, -1, 2**64), np.uint64)
+        self._down[0] = 1
+        np.cumprod(self._down, out=self._down)
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])

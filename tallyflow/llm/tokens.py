@@ -17,7 +17,7 @@ import hashlib
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache, cached_property
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -31,7 +31,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPACE = r"\t-\r \x85\xa0  -     　"
 
 PART_BYTES = 4096
-MAX_CACHED = 500_000
+MAX_CACHED = 200_000
 
 
 class MergeTransducer:
@@ -40,6 +40,7 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self._follow: dict[int, dict[int, bool]] = {}  # by token: which tokens may stand before it
+        self._edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
         # A state is the longest end of the bytes read that a token starts with.
         self._states = {b"": 0}
         self._spelled = [b""]
@@ -68,7 +69,6 @@ class MergeTransducer:
         self._steps[state][byte] = number
         return number
 
-    @cache
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge makes this one."""
         parts = [token[i : i + 1] for i in range(len(token))]
@@ -77,15 +77,18 @@ class MergeTransducer:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts[0], parts[1]
 
-    @cache
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
         """The pieces that stand at one end of the token while it is merged, each with the rank that ends it."""
+        known = self._edges[side].get(token)
+        if known is not None:
+            return known
         piece, ended = self.spelling[token], 1 << 60
         edge = [(piece, ended)]
         while len(piece) > 1:
             ended = self.ranks[piece]
             piece = self._halves(piece)[side]
             edge.append((piece, ended))
+        self._edges[side][token] = edge
         return edge
 
     def _follows(self, before: int, token: int) -> bool:
