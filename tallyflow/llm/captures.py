@@ -224,7 +224,9 @@ def look_up(captures: DataFrame, index: CaptureIndex) -> DataFrame:
 
     names = ["capture", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
-    rows = captures.select("key", "capture").distinct().repartitionByRange("key", "capture").sortWithinPartitions("key", "capture")
+    # Keys are small but each costs a read, so tasks are not merged by size.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = captures.select("key", "capture").distinct().repartitionByRange(tasks, "key", "capture").sortWithinPartitions("key", "capture")
     return rows.mapInArrow(read, "capture string, payload_bytes long, payload_digest string, record_type string, refers_to string")
 
 
