@@ -11,7 +11,6 @@ the span classifier that accepts or drops the proposed spans.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator

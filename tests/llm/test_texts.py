@@ -20,7 +20,7 @@ def documents(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
-def test_tokens_equal_the_reference_encoder_and_decode_back(spark):
+def test_tokens_equal_tiktoken_and_decode_back(spark):
     coder = tokens.tokenizer(spark).value
     encoder = tiktoken.Encoding("own", pat_str=tokens.SPLIT, mergeable_ranks=coder.transducer.ranks, special_tokens={})
     rng = random.Random(1)
