@@ -19,8 +19,8 @@ from tallyflow.llm.components import stored
 from tallyflow.llm.texts import read_table
 
 RUN = "[A-Za-z0-9_+/-]{16,}"
-#: A run with up to two words before it.
-_IN_CONTEXT = rf"(?<!\S)(?:\S{{1,200}}\s{{1,3}}){{0,2}}?\S{{0,64}}?{RUN}"
+#: Characters before a candidate that are looked at.
+CONTEXT_CHARS = 40
 #: Findings that are learned from, at most, chosen by a hash.
 SAMPLE_FINDINGS = 50_000
 DICTIONARY_WORDS = 300
@@ -54,14 +54,19 @@ def common_words(docs: DataFrame, text_col: str = "text", most: int = DICTIONARY
 def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: the document's id, the ``finding``'s number in it, ``path``, ``before`` and ``candidate``.
 
-    A null or empty text has none.
+    Every run counts, also several in one word.  A null or empty text has none.
     """
-    matches = F.regexp_extract_all(F.col(text_col), F.lit(_IN_CONTEXT), F.lit(0))
-    found = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.posexplode(matches).alias("finding", "match"))
-    candidate = F.regexp_extract("match", f"({RUN})$", 1)
-    return found.select("id", "finding", "path", F.expr("match"), candidate.alias("candidate")).selectExpr(
-        "id", "finding", "path", "left(match, length(match) - length(candidate)) AS before", "candidate"
+    # Marks around each run cut the text into parts: what stands between runs, and the runs, by turns.
+    text = F.replace(F.col(text_col), F.lit("\x01"), F.lit(" "))
+    parts = F.split(F.regexp_replace(text, f"({RUN})", "\x01$1\x01"), "\x01")
+    runs = F.expr(
+        f"""transform(
+            IF(size(parts) > 1, sequence(1, size(parts) - 2, 2), array()),
+            at -> struct(right(concat(IF(at > 2, parts[at - 2], ''), parts[at - 1]), {CONTEXT_CHARS}) AS before, parts[at] AS candidate)
+        )"""
     )
+    cut = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), parts.alias("parts"))
+    return cut.select("id", "path", F.posexplode(runs).alias("finding", "run")).select("id", "finding", "path", "run.before", "run.candidate")
 
 
 def label_by_form(findings: DataFrame) -> DataFrame:

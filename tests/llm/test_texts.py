@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -102,6 +103,20 @@ def test_secrets_are_told_from_long_words(spark):
     assert secret_findings.judge(findings.limit(0), secret_findings.label_by_form(findings.limit(0)), []).count() == 0
 
 
+def test_every_run_is_a_candidate(spark):
+    rng = random.Random(8)
+    parts = ["a" * 9, "B7" * 8, "key=", ":", " ", "\n", "é", "\x01", "x/y+z-" * 3, "https://"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)] + ["Q1" * 8 + ":" + "Z2" * 8]
+    docs = documents(spark, texts).withColumn("source", F.lit("a/b"))
+    found = {(r.id, r.finding): (r.before, r.candidate) for r in secret_findings.propose(docs).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        for n, m in enumerate(re.finditer(secret_findings.RUN, text)):
+            expected[i, n] = m[0]
+    assert {k: candidate for k, (_, candidate) in found.items()} == expected
+    assert found[300, 1] == ("Q1" * 8 + ":", "Z2" * 8)
+
+
 def test_archives_hold_every_page_and_are_found_by_url(spark):
     page = "<p>" + "same " * 40
     rows = [(5, "http://www.a.example/x?q=1", page), (2, "http://b.example", page), (9, None, page), (3, "http://a.example/x?q=1", "short"), (4, "http://[bad", "short"), (6, "u", None)]
