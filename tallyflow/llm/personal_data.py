@@ -12,8 +12,10 @@ the span classifier that accepts or drops the proposed spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -94,7 +96,10 @@ def loose_spans(text: str, strict: list[Span]) -> list[Span]:
     """Further spans that may be personal data and touch no strict one."""
     found = [Span(m.start(), 0, m.end()) for m in (_SPELLED_EMAIL.finditer(text) if "at" in text and ("(at" in text or "[at" in text) else ())]
     found += [Span(m.start(), 3, m.end()) for m in _LOCAL_PHONE.finditer(text)]
-    return [s for s in found if not any(s.start < t.end and t.start < s.end for t in strict)]
+    starts = [t.start for t in strict]
+    furthest = [0, *accumulate((t.end for t in strict), max)]
+    # Whatever strict spans begin before this one ends must end before it begins.
+    return [s for s in found if furthest[bisect_left(starts, s.end)] <= s.start]
 
 
 def votes(text: str, span: Span, strict: bool) -> tuple[int, ...]:

@@ -36,7 +36,7 @@ FEATURES = {
     "uppers": "regexp_count(candidate, '[A-Z]') / length(candidate)",
     "case_changes": "regexp_count(candidate, '(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]') / length(candidate)",
     "digit_changes": "regexp_count(candidate, '(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]') / length(candidate)",
-    "different": "size(array_distinct(split(left(candidate, 200), ''))) / least(length(candidate), 200)",
+    "different": "size(array_distinct(split(candidate, ''))) / least(length(candidate), 66)",
     "hexadecimal": "CAST(candidate RLIKE '^[0-9a-f]+$' AS INT)",
     "assigned": "CAST(before RLIKE '[=:]\\\\s*[\"\\']?$' AS INT)",
     "announced": "CAST(lower(before) RLIKE 'pass|pwd|secret|token|key|credential|auth' AS INT)",

@@ -58,9 +58,15 @@ class Counts:
 
 
 class SeverityModel:
-    """Weights shared by all grades, and one threshold for each grade but the first."""
+    """Weights shared by all grades, and one threshold for each grade but the first.
+
+    Unless there are both toxic texts and others, every text gets grade 0.
+    """
 
     def __init__(self, texts: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray):
+        if toxic.all() or not toxic.any():
+            self.weights, self.thresholds = np.zeros(FEATURES), np.full(GRADES - 1, np.inf)
+            return
         self.columns = self._telling(texts, toxic)
         column = np.full(FEATURES, -1)
         column[self.columns] = np.arange(len(self.columns))
@@ -127,9 +133,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         texts += [np.frombuffer(r.x, np.int32) for r in rows]
         toxic += [bool(value)] * len(rows)
         importance += [named.count() / max(len(rows), 1)] * len(rows)
-    if len(set(toxic)) < 2:
-        raise ValueError("training needs toxic texts and others")
-    return SeverityModel(texts, np.array(toxic), np.array(importance))
+    return SeverityModel(texts, np.array(toxic, bool), np.array(importance))
 
 
 def grade_texts(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -53,9 +53,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GoodTextModel:
-    """A linear model of standardised features."""
+    """A linear model of standardised features.  Without texts on both sides it gives every text 0.5."""
 
     def __init__(self, good: np.ndarray, unlabelled: np.ndarray):
+        if not len(good) or not len(unlabelled):
+            self.mean, self.scale, self.prior = 0.0, 1.0, 0.5
+            self.weights = np.zeros(good.shape[1] + 1)
+            return
         both = np.vstack([good, unlabelled])
         self.mean, self.scale = both.mean(0), both.std(0) + 0.02
         good, unlabelled = self._inputs(good), self._inputs(unlabelled)
@@ -122,8 +126,6 @@ def learn(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", text_col
 
     good = collected(docs.join(F.broadcast(some(good_ids.select(id_col).distinct(), id_col, sample)), id_col, "left_semi"))
     rest = collected(some(docs, id_col, sample))
-    if not len(good) or not len(rest):
-        raise ValueError("training needs some good texts and some unlabelled ones")
     return GoodTextModel(good, rest)
 
 
@@ -140,7 +142,10 @@ def score_texts(docs: DataFrame, model: GoodTextModel, id_col: str = "doc_id", t
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality score of every document. Labels of the held-out quarter are not learned from."""
+    """The quality score of every document. Labels of the held-out quarter are not learned from.
+
+    ``held_out`` is null for a null id.
+    """
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     model = learn(docs.where(~held_out()), labels.where((F.col("quality") == 1) & ~held_out()))
     scores = score_texts(docs, model)

@@ -165,6 +165,61 @@ def test_severity_follows_the_amount_of_toxic_language(spark):
     assert severity[0] < 0.5 < severity[1] < severity[2] and severity[3] < 0.5
 
 
-@pytest.mark.parametrize("module", [fertility.measure_quality, tokens.round_trip])
-def test_empty_tables(spark, module):
-    assert module(documents(spark, ["x"]).limit(0)).count() == 0
+def test_loose_spans_touch_no_strict_one():
+    rng = random.Random(9)
+    parts = ["555 010 2345", "+1 555 010 2345", " ", "10.0.0.1", "ann (at) example.com", "a@b.example", "4111 1111 1111 1111", ", "]
+    for _ in range(300):
+        text = "".join(rng.choices(parts, k=12))
+        strict = personal_data.strict_spans(text)
+        covered = {i for s in strict for i in range(s.start, s.end)}
+        loose = personal_data.loose_spans(text, strict)
+        everything = personal_data.loose_spans(text, [])
+        assert loose == [s for s in everything if covered.isdisjoint(range(s.start, s.end))]
+
+
+def test_untrained_scores_are_neutral(spark):
+    docs, none = documents(spark, ["some text", None]), documents(spark, ["x"]).limit(0)
+    for all_docs, good in ((docs, none), (none, none)):
+        model = web_quality.learn(all_docs, good)
+        assert [r.score for r in web_quality.score_texts(docs, model).collect()] == [0.5, 0.5]
+    for labels in (none, docs):
+        model = toxicity.learn(docs, labels.select("doc_id", F.lit(1).alias("toxic")))
+        assert [(r.severity, r.grade, r.toxic) for r in toxicity.grade_texts(docs, model).collect()] == [(pytest.approx(0), 0, False)] * 2
+
+
+def empty_results(none):
+    """Every operator on a table without rows, with columns that clash with names the operators use themselves."""
+    yield fertility.measure_quality(none)
+    yield fertility.keep_good(none)
+    yield tokens.round_trip(none)
+    yield personal_data.find_personal_data(none, personal_data.learn(none))
+    yield personal_data.mask_personal_data(none)
+    yield web_quality.score_texts(none, web_quality.learn(none, none))
+    yield toxicity.grade_texts(none, toxicity.learn(none, none.withColumn("toxic", F.lit(1))))
+    yield captures.archive_pages(none.selectExpr("doc_id AS page_id", "text AS url", "text AS html", "key", "digest"))
+    findings = secret_findings.propose(none)
+    yield secret_findings.judge(findings, secret_findings.label_by_form(findings), secret_findings.common_words(none))
+
+
+def test_empty_tables(spark):
+    clashing = {name: F.lit("x") for name in ("id", "body", "kept", "ids", "score", "key", "digest", "source", "parts", "strict")}
+    for result in empty_results(documents(spark, ["x"]).limit(0).withColumns(clashing)):
+        assert result.count() == 0
+
+
+def test_columns_with_clashing_names_and_repeated_rows(spark):
+    clashing = {name: F.lit("x") for name in ("id", "body", "kept", "ids", "score", "severity", "n_words", "key", "digest", "source", "parts", "path")}
+    docs = spark.createDataFrame([(1, "hello a@b.example"), (1, "hello a@b.example"), (None, None)], "doc_id long, text string").withColumns(clashing)
+    for result in (
+        fertility.measure_quality(docs),
+        tokens.round_trip(docs),
+        personal_data.find_personal_data(docs, personal_data.learn(docs)),
+        web_quality.score_texts(docs, web_quality.learn(docs, docs)),
+        toxicity.grade_texts(docs, toxicity.learn(docs, docs.withColumn("toxic", F.lit(0)))),
+    ):
+        assert sorted(str(r.doc_id) for r in result.collect()) == ["1", "1", "None"]
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns and [r.text for r in masked.collect()] == ["hello [EMAIL]", "hello [EMAIL]", None]
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.repeat("text", F.lit(9)).alias("html"), "key", "digest", "id")
+    got = captures.archive_pages(pages).collect()
+    assert sorted((str(r.page_id), r.record_type, r.refers_to) for r in got) == [("1", "response", None)] * 2 + [("None", "response", None)]
