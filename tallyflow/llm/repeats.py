@@ -13,25 +13,36 @@ only those that can tie for 100 bytes at all:
 2. Only starts before such a sample go on.  Each belongs to the bucket of the
    least 28-byte piece in its 100 bytes, so equal starts meet in one bucket.
    Neighbouring starts share a bucket and travel as one stretch of text.
+   Pieces that a great many documents hold come last in that order, or a
+   common line would draw all its surroundings into one bucket.  A start with
+   no other pieces is dealt by the hash of its 100 bytes, and only that travels.
 3. Each bucket is sorted on its own; all but the first of equal starts are
    repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.shared_keys import in_blocks, joined_blocks, look_up, read_answer, shared_keys, short
-from tallyflow.llm.texts import PieceHashes, arrow_schema, read_table
+from tallyflow.llm.texts import PieceHashes, Shared, arrow_schema, read_table
 
 REPEAT_BYTES = 100
 COVER_PERIOD = 73
 #: The powers of two form a perfect difference cover modulo 73: every distance is one between two of them.
 COVER = np.isin(np.arange(COVER_PERIOD), [2**i % COVER_PERIOD for i in range(9)])
 PIECE_BYTES = REPEAT_BYTES - COVER_PERIOD + 1
+#: Pieces are counted in one of so many documents, and are common if they occur so often there.
+COUNTED_ONE_IN = 256
+COMMON_FROM = 16
+#: Common pieces are told by so many first bits of their hash. Others with the same bits only count as common too.
+MARK_BITS = 24
 
 
 class Block:
@@ -80,9 +91,34 @@ def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(first, append=len(at))
 
 
-def _least_piece(keys: np.ndarray) -> np.ndarray:
-    """For each place, where the least of the next 73 pieces begins."""
-    ranked = (keys & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(keys), dtype=np.uint64)
+def _marks(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - MARK_BITS)
+
+
+def common_pieces(rows: DataFrame) -> np.ndarray:
+    """For each first bits of a piece's hash, whether a great many documents hold such a piece.
+
+    This only decides how starts are dealt, never which are repeated.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = Block(pa.Table.from_batches([batch]))
+            at = np.flatnonzero(block.inside(PIECE_BYTES))
+            keys, counts = np.unique(block.hashes.between(at, at + PIECE_BYTES), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+    counted = rows.where(F.pmod(F.xxhash64("id", F.lit("counted")), F.lit(COUNTED_ONE_IN)) == 0).select("id", "body")
+    pieces = counted.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_FROM)
+    common = np.zeros(1 << MARK_BITS, bool)
+    common[[r.mark for r in pieces.select(F.shiftrightunsigned("key", 64 - MARK_BITS).alias("mark")).distinct().collect()]] = True
+    return common
+
+
+def _least_piece(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each place, where the least of the next 73 pieces begins. Common ones come after all others."""
+    ranked = ((keys >> np.uint64(1)) & np.uint64(0x7FFFFFFF00000000)) | np.arange(len(keys), dtype=np.uint64)
+    ranked |= common.astype(np.uint64) << np.uint64(63)
     width = 1
     while 2 * width <= COVER_PERIOD:
         ranked = np.minimum(ranked[:-width], ranked[width:])
@@ -91,10 +127,11 @@ def _least_piece(keys: np.ndarray) -> np.ndarray:
     return np.minimum(ranked[: len(ranked) - rest], ranked[rest:]) & np.uint64(0xFFFFFFFF)
 
 
+#: A start that is dealt by its hash has the hash's 8 bytes as its text.
 _STRETCH = "bucket int, block int, id {id}, at long, starts long, text binary"
 
 
-def _stretches(buckets: int, schema: str):
+def _stretches(buckets: int, marked: Shared, schema: str):
     types = arrow_schema(schema)
 
     def make(docs: pa.Table, answer: pa.Table) -> pa.Table:
@@ -114,13 +151,19 @@ def _stretches(buckets: int, schema: str):
         later = _later_of_equal(hashes.between(starts, starts + REPEAT_BYTES))
         repeated = starts[later]
         asked = starts[~later & open_ended[starts]]
-        rows = []
+        rows, texts = [], []
         if len(asked):
             pieces = hashes.every(PIECE_BYTES)
-            least = _least_piece(pieces)[asked]
+            common = marked.value[_marks(pieces)]
+            least = _least_piece(pieces, common)[asked]
+            by_hash = asked[common[least]]
+            asked, least = asked[~common[least]], least[~common[least]]
             first, counts = _runs(asked, least)
             rows = list(zip((pieces[least[first]] % np.uint64(buckets)).tolist(), asked[first].tolist(), counts.tolist()))
-        texts = [data[a : a + n + REPEAT_BYTES - 1].tobytes() for _, a, n in rows]
+            texts = [data[a : a + n + REPEAT_BYTES - 1].tobytes() for _, a, n in rows]
+            keys = hashes.between(by_hash, by_hash + REPEAT_BYTES)
+            rows += [(b, a, 1) for b, a in zip((keys % np.uint64(buckets)).tolist(), by_hash.tolist())]
+            texts += [key.tobytes() for key in keys]
         first, counts = _runs(repeated)
         rows += [(a % buckets, a, n) for a, n in zip(repeated[first].tolist(), counts.tolist())]
         texts += [None] * len(first)
@@ -143,6 +186,11 @@ def _resolve(table: pa.Table) -> pa.Table:
     """Sort one bucket's starts; all but the first of equal ones are repeated."""
     asked = table.filter(table["text"].is_valid()).sort_by([("id", "ascending"), ("at", "ascending")])
     known = table.filter(table["text"].is_null()).select(["block", "at", "starts"])
+    # Equal starts are all dealt in the same way, so each kind is compared on its own.
+    is_hash = pc.equal(pc.binary_length(asked["text"]), 8)
+    by_hash, asked = asked.filter(is_hash), asked.filter(pc.invert(is_hash))
+    again = _later_of_equal(np.frombuffer(b"".join(by_hash["text"].to_pylist()), np.uint64))
+    known = pa.concat_tables([known, by_hash.filter(pa.array(again)).select(["block", "at", "starts"])])
     counts = asked["starts"].to_numpy()
     data = np.frombuffer(b"".join(asked["text"].to_pylist()), np.uint8)
     sizes = counts + REPEAT_BYTES - 1
@@ -189,7 +237,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows, blocks = in_blocks(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     schema = _STRETCH.format(id=kind)
-    stretches = joined_blocks(rows, shared_keys(rows, blocks, _sample_keys), _stretches(blocks, schema), schema)
+    marked = Shared(docs.sparkSession, common_pieces(rows))
+    stretches = joined_blocks(rows, shared_keys(rows, blocks, _sample_keys), _stretches(blocks, marked, schema), schema)
     repeated = stretches.groupBy("bucket").applyInArrow(_resolve, _REPEATED)
     out = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     return joined_blocks(rows, repeated, _cut(out), out).withColumnRenamed("id", id_col)

@@ -105,6 +105,28 @@ def test_repeated_text_matches_brute_force(spark, monkeypatch, block_bytes):
     assert got == brute_repeats(rows)
 
 
+def test_a_common_line_is_spread_over_buckets(spark, monkeypatch):
+    small_blocks(monkeypatch, repeats, 2000)
+    monkeypatch.setattr(repeats, "COUNTED_ONE_IN", 2)
+    rng = random.Random(3)
+    other = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(120, 160)))
+    line, passage = "All rights reserved, whatever they may be, by whoever holds them.", other()
+    rows = [(i, other() + line + other() + (passage if i % 3 else "")) for i in range(200)]
+    largest = []
+
+    def measured(frame, function, schema):
+        if function is repeats._resolve:
+            largest.append(frame._df.groupBy("bucket").agg(F.sum(F.length("text")).alias("n")).agg(F.max("n"), F.sum("n")).first())
+
+    grouped = type(spark.range(1).groupBy("id"))
+    apply = grouped.applyInArrow
+    monkeypatch.setattr(grouped, "applyInArrow", lambda frame, function, schema: measured(frame, function, schema) or apply(frame, function, schema))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(documents(spark, rows)).collect()}
+    assert got == brute_repeats(rows)
+    most, total = largest[0]
+    assert most < total / 8
+
+
 def test_repeated_text_of_odd_rows(spark):
     long = "0123456789" * 12 + "end"
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, long)]
