@@ -1,7 +1,8 @@
 """Find credentials in texts, and drop the false alarms with a random forest.
 
-A scan proposes every long run of key-like characters.  Most are no secrets:
-long words, numbers, digests.  A random forest trained on labelled findings
+A scan proposes every long run of key-like characters, and every value assigned
+to a name such as ``password``, however short.  Most are no secrets: long words,
+numbers, digests, calls, placeholders.  A random forest trained on labelled findings
 tells them apart by length, how kinds of characters follow each other, how
 much of the run common words cover, and the path and words around it.  All of
 it runs as Spark SQL expressions and Spark's own forest.
@@ -28,7 +29,12 @@ DICTIONARY_WORDS = 300
 #: Forms of keys that services issue.
 ISSUED_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24}|xox[abp]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35})$"
 #: Names that announce a secret, with a value assigned to them.
-ASSIGNED_SECRET = r"""(?i)(password|passwd|pwd|secret|token|api.?key|access.?key|credential)s?["']?\s*[=:]\s*["']?$"""
+ANNOUNCED = r"""(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|credential)s?["']?\s*+[=:]{1,2}+>?+\s*+["']?+"""
+ASSIGNED_SECRET = f"{ANNOUNCED}$"
+#: A value in quotes ends at the closing one or with its line; any other at white space, less closing punctuation.
+VALUE = r"""(?<=")[^"\r\n][^\r\n]*?(?=(?<!\\)"|[\r\n]|\z)|(?<=')[^'\r\n][^\r\n]*?(?=(?<!\\)'|[\r\n]|\z)|(?<!["'])[^\s"']\S*(?<![,;.)\]}>"'])|(?<!["'])[^\s"']"""
+#: Values that give no secret away: short plain words and numbers, variables, placeholders, calls and look-ups.
+NO_SECRET = r"^([A-Za-z_]{1,15}|[0-9.]{1,5}|\p{Punct}+|[$<{%].*|[A-Za-z_][A-Za-z0-9_.]*[(\[].*|[A-Za-z_]{1,15}[.][A-Za-z_.]*)$"
 
 FEATURES = {
     "length": "least(length(candidate), 200)",
@@ -38,7 +44,9 @@ FEATURES = {
     "digit_changes": "regexp_count(candidate, '(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]') / length(candidate)",
     "different": "size(array_distinct(split(candidate, ''))) / least(length(candidate), 66)",
     "hexadecimal": "CAST(candidate RLIKE '^[0-9a-f]+$' AS INT)",
-    "assigned": "CAST(before RLIKE '[=:]\\\\s*[\"\\']?$' AS INT)",
+    "symbols": "regexp_count(candidate, '[^A-Za-z0-9_+/-]') / length(candidate)",
+    "reference": "CAST(candidate RLIKE '^[$<{%]|^[A-Za-z_][A-Za-z0-9_.]*[(\\\\[]|^[A-Za-z_.]+$' AS INT)",
+    "assigned": "CAST(before RLIKE '[=:]>?\\\\s*[\"\\']?$' AS INT)",
     "announced": "CAST(lower(before) RLIKE 'pass|pwd|secret|token|key|credential|auth' AS INT)",
     "example_path": "CAST(coalesce(path, '') RLIKE '(?i)test|example|sample|mock|fixture|doc' AS INT)",
 }
@@ -54,7 +62,9 @@ def common_words(docs: DataFrame, text_col: str = "text", most: int = DICTIONARY
 def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: the document's id, the ``finding``'s number in it, ``path``, ``before`` and ``candidate``.
 
-    Every run counts, also several in one word.  A null or empty text has none.
+    Every run counts, also several in one word.  After the runs come the values
+    assigned to names that announce a secret, unless such a value is a run itself.
+    A null or empty text has none.
     """
     # Marks around each run cut the text into parts: what stands between runs, and the runs, by turns.
     text = F.replace(F.col(text_col), F.lit("\x01"), F.lit(" "))
@@ -65,13 +75,19 @@ def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pat
             at -> struct(right(concat(IF(at > 2, parts[at - 2], ''), parts[at - 1]), {CONTEXT_CHARS}) AS before, parts[at] AS candidate)
         )"""
     )
-    cut = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), parts.alias("parts"))
-    return cut.select("id", "path", F.posexplode(runs).alias("finding", "run")).select("id", "finding", "path", "run.before", "run.candidate")
+    # The value is only looked at, not consumed, so names inside a value are found too.
+    names, values = (F.regexp_extract_all(F.col(text_col), F.lit(f"({ANNOUNCED})(?=({VALUE}))"), F.lit(group)) for group in (1, 2))
+    assigned = F.filter(
+        F.zip_with(names, values, lambda name, value: F.struct(F.right(name, F.lit(CONTEXT_CHARS)).alias("before"), value.alias("candidate"))),
+        lambda found: ~found["candidate"].rlike(f"^{RUN}$"),
+    )
+    cut = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), parts.alias("parts"), assigned.alias("assigned"))
+    return cut.select("id", "path", F.posexplode(F.concat(runs, F.coalesce("assigned", F.array()))).alias("finding", "run")).select("id", "finding", "path", "run.before", "run.candidate")
 
 
 def label_by_form(findings: DataFrame) -> DataFrame:
-    """Labels for findings where nobody has given any: 1 for issued keys and for values assigned to a name that announces a secret."""
-    is_secret = F.col("candidate").rlike(ISSUED_KEY) | F.col("before").rlike(ASSIGNED_SECRET)
+    """Labels for findings where nobody has given any: 1 for issued keys and for telling values assigned to a name that announces a secret."""
+    is_secret = F.col("candidate").rlike(ISSUED_KEY) | (F.col("before").rlike(ASSIGNED_SECRET) & ~F.col("candidate").rlike(NO_SECRET))
     return findings.withColumn("label", F.coalesce(is_secret, F.lit(False)).cast("double"))
 
 

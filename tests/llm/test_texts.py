@@ -117,6 +117,33 @@ def test_every_run_is_a_candidate(spark):
     assert found[300, 1] == ("Q1" * 8 + ":", "Z2" * 8)
 
 
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # Made up for the test: these credentials open nothing.
+    texts = {
+        'password = "Tr0ub4dor&3"': ["Tr0ub4dor&3"],
+        "pwd=hunter2024": ["hunter2024"],
+        "{'token': 'a b\\'c', secret => x9!}": ["a b\\'c", "x9!"],
+        'secret: "my pwd=q1;z" end': ["my pwd=q1;z", 'q1;z'],
+        'password := p4$$, password="" passwd:\n': ["p4$$"],
+        "api_key=" + "Ab1" * 8 + ".": ["Ab1" * 8],
+        'if password == "": the password is long': [],
+    }
+    docs = documents(spark, list(texts)).withColumn("source", F.lit("a/b"))
+    found = secret_findings.propose(docs).orderBy("id", "finding").collect()
+    assert [[r.candidate for r in found if r.id == i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_short_secrets_are_told_from_code(spark):
+    # Made up for the test: these credentials open nothing.
+    rng = random.Random(10)
+    short = lambda: "".join(rng.choices("abcXYZ", k=4)) + rng.choice("&!#") + str(rng.randrange(100, 999))
+    texts = [f'password = "{short()}"' if i % 2 else f"password = {rng.choice(['read_input()', 'None', 'config.value', '$SECRET'])}" for i in range(200)]
+    docs = documents(spark, texts).withColumn("source", F.lit("a/b"))
+    findings = secret_findings.propose(docs)
+    judged = secret_findings.judge(findings, secret_findings.label_by_form(findings), []).collect()
+    assert len(judged) == 200 and all((r.chance >= 0.5) == bool(r.id % 2) for r in judged)
+
+
 def test_archives_hold_every_page_and_are_found_by_url(spark):
     page = "<p>" + "same " * 40
     rows = [(5, "http://www.a.example/x?q=1", page), (2, "http://b.example", page), (9, None, page), (3, "http://a.example/x?q=1", "short"), (4, "http://[bad", "short"), (6, "u", None)]
