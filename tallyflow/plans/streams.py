@@ -32,7 +32,7 @@ from tallyflow.functions.codec import utf8_text
 from tallyflow.functions.text import split_lines
 from tallyflow.operators import changes as change_ops
 from tallyflow.operators.sketches import approx_count
-from tallyflow.sinks.callbacks import per_partition
+from tallyflow.sinks.callbacks import log_rows, per_partition
 from tallyflow.sinks.files import write_batch
 from tallyflow.sources.broker import of_topics
 from tallyflow.sources.feeds import agent_bodies
@@ -461,12 +461,15 @@ def today_inserts_to_callback(
     spark: SparkSession,
     tables_dir: str,
     paths: StreamPaths | None = None,
-    callback: Callable[[int, Iterator[Row]], None] | None = None,
+    callback: Callable[[int, Iterator[Row]], None] = log_rows,
     as_of: Day = None,
 ) -> DataFrame:
-    """Per-batch counts of the day's inserts, each handed to ``callback``: ``batch_start, cnt``."""
+    """Per-batch counts of the day's inserts, each handed to ``callback``: ``batch_start, cnt``.
+
+    Unless another callback is given, the counts go to the executors' logs.
+    """
     paths = _paths(spark, "today_inserts_to_callback", paths)
-    deliver = deliver_once(callback, paths.output + "_delivered") if callback else None
+    deliver = deliver_once(callback, paths.output + "_delivered")
     return _replay(
         spark, "today_inserts_to_callback", lambda s: of_topics(s, CHANGE_TOPIC), tables_dir, BROKER_TABLE,
         "append", "summed", paths, keys=("batch_start",), per_batch=today_inserts_step(as_of), after_write=deliver,

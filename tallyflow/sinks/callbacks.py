@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame, Row
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def log_rows(batch_id: int, rows: Iterator[Row]) -> None:
+    """A callback that writes each row to the executor's log."""
+    for row in rows:
+        print(f"batch {batch_id}: {row}", file=sys.stderr)
+
+
 def per_partition(writer: Callable[[int, Iterator[Row]], None]) -> Callable[[DataFrame, int], None]:
     """An ``after_write`` step calling ``writer(batch_id, rows)`` once per partition."""
 
