@@ -33,6 +33,7 @@ from tallyflow.functions.text import split_lines
 from tallyflow.operators import changes as change_ops
 from tallyflow.operators.sketches import approx_count
 from tallyflow.sinks.callbacks import log_rows, per_partition
+from tallyflow.sinks.console import print_batch
 from tallyflow.sinks.files import write_batch
 from tallyflow.sources.broker import of_topics
 from tallyflow.sources.feeds import agent_bodies
@@ -481,7 +482,7 @@ def start_today_inserts_to_console(
 ) -> StreamingQuery:
     """Start live per-batch counts of the day's inserts, printed per batch."""
     step = today_inserts_step(as_of)
-    return start(of_topics(records, CHANGE_TOPIC), paths, "append", trigger, per_batch=step, preview_rows=PREVIEW)
+    return start(of_topics(records, CHANGE_TOPIC), paths, "append", trigger, per_batch=step, after_write=print_batch)
 
 
 def today_inserts_to_console(
@@ -490,7 +491,7 @@ def today_inserts_to_console(
     """Per-batch counts of the day's inserts, printed: ``batch_start, cnt``."""
     return _replay(
         spark, "today_inserts_to_console", lambda s: of_topics(s, CHANGE_TOPIC), tables_dir, BROKER_TABLE,
-        "append", "summed", paths, keys=("batch_start",), per_batch=today_inserts_step(as_of), preview_rows=PREVIEW,
+        "append", "summed", paths, keys=("batch_start",), per_batch=today_inserts_step(as_of), after_write=print_batch,
     )
 
 

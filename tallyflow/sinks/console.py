@@ -8,11 +8,13 @@ from typing import TextIO
 from pyspark.sql import DataFrame
 
 
+def format_row(row) -> str:
+    return " | ".join("null" if v is None else str(v) for v in row)
+
+
 def format_rows(rows, columns) -> str:
     """Rows as ``a | b | c`` text lines under a header of column names."""
-    lines = [" | ".join(columns)]
-    lines += [" | ".join("null" if v is None else str(v) for v in row) for row in rows]
-    return "\n".join(lines)
+    return "\n".join([" | ".join(columns), *map(format_row, rows)])
 
 
 def print_rows(df: DataFrame, n: int = 20, out: TextIO | None = None, title: str | None = None) -> None:
@@ -27,3 +29,11 @@ def print_rows(df: DataFrame, n: int = 20, out: TextIO | None = None, title: str
 def preview_batch(batch: DataFrame, batch_id: int, n: int = 10, out: TextIO | None = None) -> None:
     """Print the first ``n`` rows of a micro-batch under its batch id."""
     print_rows(batch, n, out, title=f"-------- batch {batch_id} --------")
+
+
+def print_batch(batch: DataFrame, batch_id: int, out: TextIO | None = None) -> None:
+    """Print every row of a micro-batch under its batch id; the driver holds one partition at a time."""
+    out = out or sys.stdout
+    print(f"-------- batch {batch_id} --------", " | ".join(batch.columns), sep="\n", file=out)
+    for row in batch.toLocalIterator():
+        print(format_row(row), file=out)
