@@ -59,6 +59,8 @@ LIVE_JOBS = {
     "kafka-today-inserts": (_kafka, streams.start_today_inserts_to_console),
     "kafka-change-landing": (_kafka, streams.start_stream_change_landing),
     "agent-ingest": (stream_agent_events, streams.start_agent_event_ingest),
+    "kafka-shop-takings": (_kafka, streams.start_shop_takings_windows),
+    "log-landing": (stream_log, streams.start_access_log_landing),
     "log-hourly-page-views": (stream_log, streams.start_stream_hourly_page_views),
 }
 

@@ -85,12 +85,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _as_array(text: Column, schema: T.StructType) -> Column:
+def json_records(text: Column, schema: T.StructType) -> Column:
+    """The JSON objects that a text holds, as an array."""
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     return F.from_json(wrapped, T.ArrayType(schema, True), JSON_OPTIONS)
 
 
-def _is_one_object(text: Column, parsed: Column) -> Column:
+def is_one_object(text: Column, parsed: Column) -> Column:
+    """Whether a text is exactly one JSON object; ``parsed`` are its ``json_records``."""
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
     # A "]" right after the first object would close the wrapping array early
     # and hide what follows; only then is the text also checked as the value
@@ -121,8 +123,8 @@ def with_parsed_changes(df: DataFrame, text: Column | str, prefix: str = "") ->
     okc = "__change_ok"
     staged = (
         df.withColumn(msg, _col(text))
-        .withColumn(arr, _as_array(F.col(msg), CHANGE_SCHEMA))
-        .withColumn(okc, _is_one_object(F.col(msg), F.col(arr)))
+        .withColumn(arr, json_records(F.col(msg), CHANGE_SCHEMA))
+        .withColumn(okc, is_one_object(F.col(msg), F.col(arr)))
     )
     first = F.get(F.col(arr), 0)
     fields = [F.when(F.col(okc), first.getField(n)).alias(prefix + n) for n in FIELD_NAMES]
@@ -130,21 +132,32 @@ def with_parsed_changes(df: DataFrame, text: Column | str, prefix: str = "") ->
     return staged.select(*df.columns, F.inline(packed))
 
 
+def number_as_written(text: Column, field: str, number: Column) -> Column:
+    """The field's number as the JSON text has it, such as ``1e2``; null if the value is no number.
+
+    Of several numbers under that name, the last that has the parsed value counts.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'"{field}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'), F.lit(1))
+    value = number.try_cast("double")
+    return F.try_element_at(F.filter(written, lambda w: w.try_cast("double") == value), F.lit(-1))
+
+
 def with_raw_numbers(df: DataFrame, text: Column | str) -> DataFrame:
     """Add the integer fields of the record as JSON text (``raw_<name>``); a JSON null is null.
 
-    Read as a string, a number keeps its fraction but a string loses its quotes;
-    the variant tells which of them it is.
+    Read as a string, a value loses its quotes and a number its exponent; the
+    variant tells strings apart, and numbers are taken from the text.
     """
     names = INT_FIELDS + BIGINT_FIELDS
     arr, written = "__raw_array", "__written_array"
-    staged = df.withColumn(arr, _as_array(_col(text), T.StructType([T.StructField(n, T.VariantType()) for n in names])))
-    staged = staged.withColumn(written, _as_array(_col(text), T.StructType([T.StructField(n, T.StringType()) for n in names])))
+    staged = df.withColumn(arr, json_records(_col(text), T.StructType([T.StructField(n, T.VariantType()) for n in names])))
+    staged = staged.withColumn(written, json_records(_col(text), T.StructType([T.StructField(n, T.StringType()) for n in names])))
     fields = []
     for n in names:
         value = F.get(F.col(arr), 0).getField(n)
         is_text = F.schema_of_variant(value) == F.lit("STRING")
-        raw = F.when(is_text, F.to_json(value)).when(~F.is_variant_null(value), F.get(F.col(written), 0).getField(n))
+        parsed = F.get(F.col(written), 0).getField(n)
+        raw = F.when(is_text, F.to_json(value)).when(~F.is_variant_null(value), F.coalesce(number_as_written(_col(text), n, parsed), parsed))
         fields.append(raw.alias("raw_" + n))
     return staged.select(*df.columns, F.inline_outer(F.array(F.struct(*fields))))
 
@@ -198,15 +211,3 @@ def is_change_of(
 def is_on_day(image_time: Column | str, day: _dt.date | str | Column | None) -> Column:
     """True when the first 10 characters of ``imageTime`` are the day; null fails."""
     return F.coalesce(event_day(image_time) == day_text(day), F.lit(False))
-
-
-def image_timestamp(image_time: Column | str) -> Column:
-    """``imageTime`` as a UTC timestamp when it is exactly ``yyyy-MM-dd HH:mm:ss``.
-
-    Anything else (date only, ISO form with ``T``, slashes, trailing text or an
-    impossible date) gives null.
-    """
-    c = _col(image_time)
-    shaped = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    ts = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    return F.when(shaped, ts)

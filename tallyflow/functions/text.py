@@ -19,6 +19,8 @@ code generation with no Python on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from pyspark.sql import functions as F
 LINE_BREAK_PATTERN = r"\r\n|\n|\r"
 
 
+# Makes an array of words from a line; any rule may be passed where words are counted.
+SplitRule = Callable[[Column], Column]
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -41,6 +47,18 @@ def line_words(line: Column | str) -> Column:
     )
 
 
+def white_space_words(line: Column | str) -> Column:
+    """The longest runs of characters that are not Unicode white space; none is empty."""
+    return F.regexp_extract_all(_col(line), F.lit(r"\P{IsWhite_Space}+"), F.lit(0))
+
+
+def neighbours(words: Column) -> Column:
+    """Every two words that follow each other, joined by one space."""
+    pairs = F.size(words) - 1
+    joined = F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.when(pairs > 0, joined)
+
+
 def split_lines(text: Column | str) -> Column:
     """Split a text holding line breaks (LF, CR or CRLF) into its lines.
 

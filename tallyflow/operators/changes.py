@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.changes import (
@@ -26,14 +26,14 @@ from tallyflow.functions.changes import (
     INT_FIELDS,
     day_value,
     event_day,
-    image_timestamp,
     is_change_of,
     is_on_day,
     with_parsed_changes,
     with_raw_numbers,
 )
 from tallyflow.functions.codec import utf8_text
-from tallyflow.functions.timeparts import interval_start
+from tallyflow.functions.timeparts import interval_start, seconds_between, utc_timestamp
+from tallyflow.operators.following import with_following
 from tallyflow.sources.broker import of_topics
 
 CHANGE_TOPIC = "visit_changes"
@@ -198,7 +198,7 @@ def hourly_inserts(
     op: str = DEFAULT_OP,
 ) -> DataFrame:
     """``hour_start, cnt`` by capture hour, for exact ``yyyy-MM-dd HH:mm:ss`` times."""
-    stamped = matching_changes(records, database, table, op).withColumn("__ts", image_timestamp("imageTime"))
+    stamped = matching_changes(records, database, table, op).withColumn("__ts", utc_timestamp("imageTime"))
     return (
         stamped.where(F.col("__ts").isNotNull())
         .groupBy(interval_start("__ts", 3600).alias("hour_start"))
@@ -288,31 +288,47 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.distinct().groupBy("id").agg(F.max("last").alias("last"), F.count(F.lit(1)).alias("changes"))
 
 
-def change_state(records: DataFrame, database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE) -> DataFrame:
-    """``latest_changes`` of a batch of broker records."""
-    return latest_changes(visit_changes(records, database, table))
+def current_rows(state: DataFrame) -> DataFrame:
+    """The live rows of a change state: ids whose last change is not a delete.
+
+    ``id, msg_type, image_time, shop_id, equno, changes``.
+    """
+    return state.where(F.col("last.msg_type") != F.lit("D")).select(
+        "id", "last.msg_type", "last.image_time", "last.shop_id", "last.equno", "changes"
+    )
 
 
-def merge_change_state(state: DataFrame, increment: DataFrame) -> DataFrame:
-    """Merge a state of newer records into an existing one, keyed by id.
+def versions(changes: DataFrame) -> DataFrame:
+    """Every version of every visit with the period it was valid.
 
-    Both sides come from ``change_state`` over disjoint sets of records.
+    ``partition, offset, id, msg_type, image_time, shop_id, equno, valid_from,
+    valid_to`` for each of ``visit_changes`` that is no delete.  A version ends
+    when the visit's next change, deletes included, comes; the last stays open.
     """
-    return (
-        state.unionByName(increment)
-        .groupBy("id")
-        .agg(F.max("last").alias("last"), F.sum("changes").alias("changes"))
+    rows = changes.select("id", "last.*").distinct()
+    followed = with_following(rows, "id", ["timestamp", "partition", "offset"], ["timestamp"])
+    return followed.where(F.col("msg_type") != F.lit("D")).select(
+        "partition", "offset", "id", "msg_type", "image_time", "shop_id", "equno",
+        F.col("timestamp").alias("valid_from"), F.col("next.timestamp").alias("valid_to"),
     )
 
 
-def current_rows(state: DataFrame) -> DataFrame:
-    """The live rows of a change state: ids whose last change is not a delete.
+def device_outages(records: DataFrame, hours: int = 24) -> DataFrame:
+    """Periods of more than ``hours`` in which a device sent nothing: ``equno, silent_from, heard_again``.
 
-    ``id, msg_type, image_time, shop_id, equno, changes``.
+    ``heard_again`` is null for devices silent until the latest record of all.
+    Times of a device in one interval of that length are no outage apart, so its
+    records are first reduced to the first and last time per interval.
     """
-    return state.where(F.col("last.msg_type") != F.lit("D")).select(
-        "id", "last.msg_type", "last.image_time", "last.shop_id", "last.equno", "changes"
+    length = hours * 3600
+    heard = change_messages(records).where(F.col("parsed_ok") & F.col("equno").isNotNull())
+    spans = heard.groupBy("equno", interval_start("timestamp", length).alias("span")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("silent_from")
     )
+    latest = spans.select(F.max("silent_from")).scalar()
+    heard_again = F.lead("first").over(Window.partitionBy("equno").orderBy("span"))
+    silences = spans.select("equno", "silent_from", heard_again.alias("heard_again"))
+    return silences.where(seconds_between(F.coalesce("heard_again", latest), "silent_from") > length)
 
 
 def delivery_lag(
@@ -334,7 +350,7 @@ def delivery_lag(
         matching_changes(records, database, table, op)
         .select(*MESSAGE_KEY, "timestamp", "imageTime")
         .distinct()
-        .withColumn("__captured", image_timestamp("imageTime"))
+        .withColumn("__captured", utc_timestamp("imageTime"))
         .where(F.col("__captured").isNotNull())
     )
     lag = (F.unix_micros("timestamp") - F.unix_micros("__captured")) / F.lit(1_000_000.0)

@@ -1,4 +1,4 @@
-"""Keyed aggregation with caller-supplied weights and reducers.
+"""Keyed aggregation with caller-supplied reducers.
 
 Word counts, page views and insert counts are all "key by something, then
 reduce"; these helpers take the key columns and the reduction as Spark
@@ -17,18 +17,7 @@ def count_by_key(rows: DataFrame, *keys, name: str = "cnt") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by_key(rows: DataFrame, *keys, weight: Column | str, name: str = "total") -> DataFrame:
-    """Sum of ``weight`` per key: ``*keys, total``."""
-    w = F.col(weight) if isinstance(weight, str) else weight
-    return rows.groupBy(*keys).agg(F.sum(w).alias(name))
-
-
 def reduce_by_key(rows: DataFrame, keys, *reductions: Column) -> DataFrame:
     """Any aggregate columns per key, e.g. ``F.max("ts").alias("last")``."""
     keys = [keys] if isinstance(keys, (str, Column)) else list(keys)
     return rows.groupBy(*keys).agg(*reductions)
-
-
-def by_label(rows: DataFrame, label: str, *reductions: Column, name: str = "metric") -> DataFrame:
-    """Reduce all rows under one constant label; an empty input gives no row."""
-    return rows.groupBy(F.lit(label).alias(name)).agg(*reductions)

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.access import visitor_of
-from tallyflow.functions.timeparts import interval_start, seconds_between
+from tallyflow.functions.access import visitor_of, with_access_fields
+from tallyflow.functions.timeparts import interval_start, seconds_between, utc_day
+from tallyflow.operators.following import with_following
 from tallyflow.operators.ranking import top_k
 from tallyflow.operators.sketches import DEFAULT_LG_K, approx_count, distinct_sketch, merged_count
 
@@ -160,3 +161,47 @@ def visitor_sessions(log: DataFrame, gap_minutes: int = 30, time_col: str = "wri
     return numbered.groupBy("visitor", "__visit").agg(
         F.min("__first").alias("visit_start"), F.max("__last").alias("visit_end"), F.sum("__lines").alias("lines")
     ).drop("__visit")
+
+
+def readable_lines(log: DataFrame) -> DataFrame:
+    """Lines whose fields can be read, with those fields."""
+    return with_access_fields(log).where("readable").drop("readable")
+
+
+def hourly_site_health(log: DataFrame) -> DataFrame:
+    """``hour_start, requests, server_errors, bytes_sent`` per UTC hour of the requests."""
+    requests = readable_lines(log.select("value"))
+    return requests.groupBy(interval_start("requested_at", HOUR).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.sum("bytes").alias("bytes_sent"),
+    )
+
+
+def url_page_views(log: DataFrame) -> DataFrame:
+    """``url, pv`` of every requested url, exactly as written."""
+    return readable_lines(log.select("value")).groupBy("url").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def visitor_retention(log: DataFrame, time_col: str = "written_at") -> DataFrame:
+    """How many visitors come back: ``first_day, days_since, visitors``.
+
+    Tasks reduce their lines to each visitor's set of days, which the span of the
+    log bounds, so a busy visitor costs no more than any other.
+    """
+    days = log.groupBy(visitor_of("value").alias("visitor")).agg(F.collect_set(utc_day(time_col)).alias("days"))
+    seen = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    return seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_since")).agg(F.count(F.lit(1)).alias("visitors"))
+
+
+def page_transitions(log: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Moves between urls within a visit: ``from_url, to_url, transitions``.
+
+    A visitor's next request belongs to the same visit if it comes at most
+    ``pause_minutes`` later.  Repeated rows count once.
+    """
+    requests = readable_lines(log).select("visitor", "requested_at", "written_at", "path", "line_no", "url").distinct()
+    following = with_following(requests, "visitor", ["requested_at", "written_at", "path", "line_no"], ["requested_at", "url"])
+    soon = seconds_between("next.requested_at", "requested_at") <= pause_minutes * 60
+    moves = following.where(soon).select(F.col("url").alias("from_url"), F.col("next.url").alias("to_url"))
+    return moves.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("transitions"))

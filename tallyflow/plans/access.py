@@ -41,6 +41,36 @@ SELECT metric, cnt FROM (
 WHERE (SELECT count(*) FROM access_log) > 0
 """
 EMPTY_VISITOR_LINES_SQL = f"SELECT DISTINCT path, line_no, value FROM access_log WHERE {VISITOR_SQL} = ''"
+# The readable lines with their fields; the first comma ends the visitor.
+FIELDS_SQL = r"""
+WITH m AS (
+  SELECT *, regexp_extract(value,
+    '(?s)^(?:[^,"]*|"[^"]*"),(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),([A-Z]+),(.*?),([0-9]{3}),([0-9]{1,18}),((?:[^,"]*|"[^"]*")),(.*)$',
+    ['t', 'method', 'url', 'status', 'bytes', 'referrer', 'agent']) AS f FROM access_log),
+r AS (
+  SELECT path, line_no, written_at, split_part(value, ',', 1) AS visitor, try_cast(f.t || '+00' AS TIMESTAMPTZ) AS requested_at,
+         f.method AS method, f.url AS url, try_cast(f.status AS INTEGER) AS status, try_cast(f.bytes AS BIGINT) AS bytes,
+         f.referrer AS referrer, f.agent AS agent
+  FROM m WHERE f.t <> '')
+"""
+ACCESS_LOG_LANDING_SQL = FIELDS_SQL + "SELECT DISTINCT * FROM r WHERE requested_at IS NOT NULL"
+HOURLY_SITE_HEALTH_SQL = FIELDS_SQL + """
+SELECT to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS hour_start, count(*) AS requests,
+       count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors, CAST(sum(bytes) AS BIGINT) AS bytes_sent
+FROM r WHERE requested_at IS NOT NULL GROUP BY 1
+"""
+URL_PAGE_VIEWS_SQL = FIELDS_SQL + "SELECT url, count(*) AS pv FROM r WHERE requested_at IS NOT NULL GROUP BY url"
+PAGE_TRANSITIONS_SQL = FIELDS_SQL + """
+, d AS (SELECT DISTINCT * FROM r WHERE requested_at IS NOT NULL),
+n AS (SELECT url, requested_at, lead(url) OVER w AS to_url, lead(requested_at) OVER w AS next_at
+      FROM d WINDOW w AS (PARTITION BY visitor ORDER BY requested_at, written_at, path, line_no))
+SELECT url AS from_url, to_url, count(*) AS transitions FROM n WHERE epoch(next_at) - epoch(requested_at) <= 1800 GROUP BY 1, 2
+"""
+VISITOR_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT {VISITOR_SQL} AS visitor, CAST(floor(epoch(written_at) / 86400) AS INTEGER) AS d FROM access_log),
+f AS (SELECT d, min(d) OVER (PARTITION BY visitor) AS f FROM d)
+SELECT DATE '1970-01-01' + f AS first_day, d - f AS days_since, count(*) AS visitors FROM f GROUP BY 1, 2
+"""
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,3 +160,23 @@ def _printed(spark: SparkSession, report: DataFrame, out=None) -> DataFrame:
 def traffic_report_job(spark: SparkSession, log_path: str, out=None) -> DataFrame:
     """The batch job on a raw log file or folder: print both totals and return them."""
     return _printed(spark, traffic.traffic_report(spark.read.text(log_path)), out)
+
+
+def hourly_site_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``hour_start, requests, server_errors, bytes_sent`` per UTC hour of the requests."""
+    return traffic.hourly_site_health(_log(spark, tables_dir))
+
+
+def url_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``url, pv`` of every requested url."""
+    return traffic.url_page_views(_log(spark, tables_dir))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors seen again, by day of first visit and days since: ``first_day, days_since, visitors``."""
+    return traffic.visitor_retention(_log(spark, tables_dir))
+
+
+def page_transitions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """How often visitors went from one url to another: ``from_url, to_url, transitions``."""
+    return traffic.page_transitions(_log(spark, tables_dir), pause_minutes)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators import broker
+from tallyflow.functions.codec import utf8_text
+from tallyflow.functions.timeparts import utc_day
+from tallyflow.operators import broker, duplicates, words
 from tallyflow.session import new_work_dir
 from tallyflow.sinks.files import land_table
+from tallyflow.sources.broker import TEXT_TOPICS, of_topics
 from tallyflow.sources.tables import read_table
 
 BROKER_TABLE = "broker_records"
@@ -28,6 +32,11 @@ SELECT topic, "partition", min("offset") AS "offset", arg_min("timestamp", "offs
 FROM broker_records WHERE "timestamp" >= TIMESTAMPTZ '2025-05-12 00:00:00+00'
 GROUP BY 1, 2
 """
+RETRIED_PAYLOADS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM broker_records WHERE value IS NOT NULL),
+f AS (SELECT topic, "partition", "offset", min("offset") OVER (PARTITION BY topic, "partition", key IS NULL, key, value) AS first_offset FROM r)
+SELECT topic, "partition", "offset", first_offset FROM f WHERE "offset" > first_offset
+"""
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +71,14 @@ def undecodable_payloads(spark: SparkSession, tables_dir: str, quarantine: str |
 def topic_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries per topic and key with the key's share: ``topic, key, cnt, share``."""
     return broker.key_counts(_records(spark, tables_dir))
+
+
+def retried_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer retries, with where each payload came first: ``topic, partition, offset, first_offset``."""
+    return duplicates.retried_messages(_records(spark, tables_dir))
+
+
+def trending_words(spark: SparkSession, tables_dir: str, topics: Sequence[str] = TEXT_TOPICS, k: int = 10) -> DataFrame:
+    """Words whose share of a day's words rose most since the day before: ``day, rank, word, cnt, prev_cnt, rise``."""
+    lines = of_topics(_records(spark, tables_dir), topics).select(utc_day("timestamp").alias("day"), utf8_text("value").alias("value"))
+    return words.trending(words.words(lines, keep=("day",)), k)

@@ -17,19 +17,21 @@ JOB_NAMES = {
     text: (
         "line_tokens", "word_count", "word_count_text", "top_words", "word_count_per_file",
         "word_file_frequency", "distinct_word_total", "file_token_totals", "sorted_word_count",
-        "approx_distinct_words", "approx_frequent_words",
+        "approx_distinct_words", "approx_frequent_words", "phrase_counts", "file_keywords", "duplicate_files",
     ),
     access: (
         "page_views", "line_visitors", "distinct_visitors", "unique_visitors", "views_per_visitor",
         "top_visitors", "traffic_per_log_file", "hourly_traffic", "approx_unique_visitors",
         "daily_unique_visitors", "visitor_sessions", "empty_visitor_lines", "traffic_report",
+        "hourly_site_health", "url_page_views", "visitor_retention", "page_transitions",
     ),
     broker: ("decode_payloads", "topic_partition_offsets", "offsets_for_time", "undecodable_payloads",
-             "topic_key_counts"),
+             "topic_key_counts", "retried_payloads", "trending_words"),
     changes: (
         "parse_change_records", "malformed_change_messages", "change_field_type_errors", "change_filter",
         "change_day_check", "today_inserts", "today_inserts_per_shop", "daily_inserts", "hourly_inserts",
         "change_counts_by_op", "dedup_change_messages", "change_current_state", "change_delivery_lag",
+        "change_version_history", "device_outages", "shop_visits_by_hour", "shop_visits_and_sales",
     ),
     feeds: ("agent_events_per_host", "agent_body_quarantine", "late_socket_lines"),
     streams: (
@@ -39,7 +41,7 @@ JOB_NAMES = {
         "today_inserts_to_callback", "today_inserts_to_console", "stream_daily_inserts", "stream_change_landing",
         "stream_running_word_count", "stream_running_word_count_update", "agent_running_word_count",
         "agent_event_ingest", "stream_page_views_running", "stream_hourly_page_views",
-        "stream_unique_visitors_approx",
+        "stream_unique_visitors_approx", "access_log_landing", "shop_takings_windows",
     ),
 }
 

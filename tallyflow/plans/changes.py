@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators import changes
+from tallyflow.operators import changes, shops
 from tallyflow.session import new_work_dir
 from tallyflow.sinks.files import land_table
 from tallyflow.sinks.versioned import read_all, write_next
@@ -109,3 +109,28 @@ def change_current_state(spark: SparkSession, tables_dir: str, table_path: str |
 def change_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``hour_start, records, p50_lag_s, p95_lag_s, max_lag_s`` of inserts into ``ads.visits``."""
     return changes.delivery_lag(_records(spark, tables_dir))
+
+
+def change_version_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
+    """Every version of each visit with ``valid_from`` and ``valid_to``, null for those that still hold.
+
+    The versions are written to the new table ``history`` (by default under the
+    work root) and returned as written.
+    """
+    path = history or new_work_dir(spark, "change_version_history")
+    return land_table(spark, changes.versions(changes.visit_changes(_records(spark, tables_dir))), path)
+
+
+def device_outages(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Devices that fell silent for more than a day: ``equno, silent_from, heard_again``."""
+    return changes.device_outages(_records(spark, tables_dir), hours)
+
+
+def shop_visits_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured visits per shop and hour of the day: ``shop_id, hour, visits``."""
+    return shops.visits_by_hour(_records(spark, tables_dir))
+
+
+def shop_visits_and_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits beside sales per shop and day: ``shop_id, day, visits, sales, revenue, sales_per_visit``."""
+    return shops.visits_and_sales(_records(spark, tables_dir))

@@ -20,24 +20,28 @@ from the checkpoint.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterator, Sequence
+import operator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.functions.access import visitor_of
+from tallyflow.functions.access import visitor_of, with_access_fields
 from tallyflow.functions.changes import DEFAULT_DATABASE, DEFAULT_OP, DEFAULT_TABLE, FIELD_NAMES
 from tallyflow.functions.codec import utf8_text
+from tallyflow.functions.sales import sale_time, with_sales
 from tallyflow.functions.text import split_lines
 from tallyflow.operators import changes as change_ops
+from tallyflow.operators.shops import SALES_TOPIC
 from tallyflow.operators.sketches import approx_count
 from tallyflow.sinks.callbacks import log_rows, per_partition
 from tallyflow.sinks.console import print_batch
 from tallyflow.sinks.files import write_batch
-from tallyflow.sources.broker import of_topics
+from tallyflow.sources.broker import TEXT_TOPICS, of_topics
 from tallyflow.sources.feeds import agent_bodies
 from tallyflow.sources.tables import stream_table
+from tallyflow.sources.text import numbered_lines
 from tallyflow.streaming.counts import (
     first_rows,
     first_rows_per_interval,
@@ -57,7 +61,7 @@ from tallyflow.streaming.runner import (
     run_until_drained,
     start,
 )
-from tallyflow.streaming.state import source_activity
+from tallyflow.streaming.state import Rule, combine_by_key, source_activity
 
 SOCKET_TABLE = "socket_lines"
 BROKER_TABLE = "broker_records"
@@ -65,7 +69,6 @@ TEXT_TABLE = "text_lines"
 AGENT_TABLE = "agent_events"
 ACCESS_TABLE = "access_log"
 
-TEXT_TOPICS = ("text_feed_a", "text_feed_b")
 TAIL_TOPICS = ("crm_sync", "pos_sync")
 CHANGE_TOPIC = change_ops.CHANGE_TOPIC
 PREVIEW = 10
@@ -533,37 +536,50 @@ def change_landing_query(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return rows.dropDuplicates(["partition", "offset"]) if dedupe else rows
 
 
-def land_changes(landed: str, quarantine: str):
-    """``foreachBatch`` step: parsed rows to ``landed``, the rest to ``quarantine``."""
+def land(prepare: Callable[[DataFrame], DataFrame], good: Callable[[DataFrame], DataFrame], bad: Callable[[DataFrame], DataFrame], paths: StreamPaths):
+    """``foreachBatch`` step: the good rows to the output table, the bad ones to its quarantine.
+
+    What both need is prepared once.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        msgs = change_ops.change_messages(batch, topic=None).persist()
+        rows = prepare(batch).persist()
         try:
-            write_batch(msgs.where("parsed_ok").select(*LANDED_COLUMNS), landed, batch_id)
-            reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("not_json_object"))
-            bad = msgs.where(~F.col("parsed_ok")).select(
-                "partition", "offset", reason.alias("reason"), F.col("text").alias("value")
-            )
-            write_batch(bad, quarantine, batch_id)
+            write_batch(good(rows), paths.output, batch_id)
+            write_batch(bad(rows), quarantine_of(paths), batch_id)
         finally:
-            msgs.unpersist()
+            rows.unpersist()
 
     return handle
 
 
+def quarantine_of(paths: StreamPaths) -> str:
+    """The table of the rows that a landing job sets aside."""
+    return paths.output + "_quarantine"
+
+
+def _start_landing(rows: DataFrame, handler, paths: StreamPaths, trigger) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint)
+    return writer.foreachBatch(handler).trigger(**trigger).start()
+
+
+def unparsed_changes(messages: DataFrame) -> DataFrame:
+    """Messages that do not parse, with the reason."""
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("not_json_object"))
+    return messages.where(~F.col("parsed_ok")).select("partition", "offset", reason.alias("reason"), F.col("text").alias("value"))
+
+
 def start_stream_change_landing(
     records: DataFrame, paths: StreamPaths, trigger=LIVE_1S, dedupe: bool = False
 ) -> StreamingQuery:
     """Start landing the change topic: parsed rows and quarantine written per batch."""
-    handler = land_changes(paths.output, paths.output + "_quarantine")
-    return (
-        change_landing_query(records, dedupe)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(handler)
-        .trigger(**trigger)
-        .start()
+    handler = land(
+        lambda batch: change_ops.change_messages(batch, topic=None),
+        lambda messages: messages.where("parsed_ok").select(*LANDED_COLUMNS),
+        unparsed_changes,
+        paths,
     )
+    return _start_landing(change_landing_query(records, dedupe), handler, paths, trigger)
 
 
 def stream_change_landing(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
@@ -579,6 +595,49 @@ def stream_change_landing(spark: SparkSession, tables_dir: str, paths: StreamPat
     return landed.select("partition", "offset", "id", "imageTime", "msgType")
 
 
+def sale_windows(records: DataFrame, length: str, slide: str | None = None, dedupe: bool = True) -> DataFrame:
+    """Sales of the till topic by shop and window: ``window_start`` in microseconds, ``shop_id, amount``."""
+    rows = of_topics(records, SALES_TOPIC).select("partition", "offset", "value")
+    rows = rows.dropDuplicates(["partition", "offset"]) if dedupe else rows
+    sold = with_sales(rows, utf8_text("value")).withColumn("at", sale_time("ts")).where(F.col("at").isNotNull())
+    windows = sold.select(F.window("at", length, slide or length).alias("w"), F.col("store").alias("shop_id"), "amount")
+    return windows.select(F.unix_micros("w.start").alias("window_start"), "shop_id", "amount")
+
+
+def shop_takings_query(rules: Mapping[str, Rule], length: str = "1 hour", slide: str | None = None, dedupe: bool = True):
+    """``window_start, window_end, shop_id`` and a column per rule; run in update mode."""
+
+    def query(records: DataFrame) -> DataFrame:
+        takings = combine_by_key(sale_windows(records, length, slide, dedupe), ("window_start", "shop_id"), "amount", rules)
+        start = F.timestamp_micros("window_start")
+        return takings.select(start.alias("window_start"), (start + F.expr(f"INTERVAL {length}")).alias("window_end"), "shop_id", *rules)
+
+    return query
+
+
+# Each combines two amounts into one.
+TAKINGS_RULES = {"revenue": operator.add, "largest_sale": max}
+
+
+def start_shop_takings_windows(
+    records: DataFrame, paths: StreamPaths, rules: Mapping[str, Rule] = TAKINGS_RULES, length: str = "1 hour",
+    slide: str | None = None, trigger=LIVE_5S,
+) -> StreamingQuery:
+    """Start live takings per shop and window; a live subscription delivers each offset once."""
+    return start(shop_takings_query(rules, length, slide, dedupe=False)(records), paths, "update", trigger)
+
+
+def shop_takings_windows(
+    spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None, rules: Mapping[str, Rule] = TAKINGS_RULES,
+    length: str = "1 hour", slide: str | None = None,
+) -> DataFrame:
+    """Till takings per shop and window, combined by the caller's rules: ``window_start, window_end, shop_id, *rules``."""
+    return _replay(
+        spark, "shop_takings_windows", shop_takings_query(rules, length, slide), tables_dir, BROKER_TABLE,
+        "update", "per_key", paths, keys=("window_start", "shop_id"),
+    )
+
+
 # ---------------------------------------------------------------- landed text files
 
 
@@ -728,3 +787,36 @@ def stream_unique_visitors_approx(
         spark, "stream_unique_visitors_approx", hourly_unique_visitors_query, tables_dir, ACCESS_TABLE,
         "update", "per_key", paths, keys=("hour_start",),
     )
+
+
+ACCESS_COLUMNS = (
+    "path", "line_no", "written_at", "visitor", "requested_at", "method", "url", "status", "bytes", "referrer", "agent",
+)
+
+
+def start_access_log_landing(log: DataFrame, paths: StreamPaths, trigger=LIVE_5S, dedupe: bool = False) -> StreamingQuery:
+    """Start landing log lines: readable ones as typed rows, the rest in quarantine.
+
+    Lines of live log files are numbered as they are read.  ``dedupe`` keeps the
+    numbers of all lines seen, which a replay with repeated rows needs; the file
+    source itself never reads a file twice.
+    """
+    handler = land(
+        lambda batch: with_access_fields(batch if "line_no" in batch.columns else numbered_lines(batch)),
+        lambda lines: lines.where("readable").select(*ACCESS_COLUMNS),
+        lambda lines: lines.where(~F.col("readable")).select("path", "line_no", "value"),
+        paths,
+    )
+    return _start_landing(log.dropDuplicates(["path", "line_no"]) if dedupe else log, handler, paths, trigger)
+
+
+def access_log_landing(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Land web access log lines as typed rows, setting aside those that cannot be read."""
+    paths = _paths(spark, "access_log_landing", paths)
+    source = stream_table(spark, tables_dir, ACCESS_TABLE, REPLAY_FILES_PER_BATCH)
+    query = start_access_log_landing(source, paths, DRAIN, dedupe=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    schema = with_access_fields(source).select(*ACCESS_COLUMNS).schema
+    return _without_batch(all_batches(spark, paths.output, schema))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators import sketches, words
+from tallyflow.functions.text import SplitRule, line_words, white_space_words
+from tallyflow.operators import duplicates, sketches, words
 from tallyflow.session import new_work_dir
 from tallyflow.sinks.files import read_pairs, write_pairs
 from tallyflow.sources.tables import read_table
@@ -52,6 +53,28 @@ FROM (SELECT path, count(*) AS lines FROM text_lines GROUP BY path) l
 LEFT JOIN (SELECT path, count(*) AS tokens, count(DISTINCT word) AS words FROM toks GROUP BY path) t
 USING (path)
 """
+# Words of each line as the longest runs without Unicode white space.
+PHRASE_COUNTS_SQL = r"""
+WITH l AS (
+  SELECT regexp_extract_all(value, '[^\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+') AS ws
+  FROM text_lines),
+p AS (SELECT ws, unnest(range(1, len(ws))) AS i FROM l)
+SELECT ws[i] || ' ' || ws[i + 1] AS phrase, count(*) AS cnt FROM p GROUP BY 1
+"""
+FILE_KEYWORDS_SQL = TOKENS_SQL + """
+, c AS (SELECT path, word, count(*) AS cnt FROM toks GROUP BY path, word),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT path, word, cnt, files, round(cnt * ln((SELECT count(DISTINCT path) FROM text_lines) / files), 6) AS score
+      FROM c JOIN f USING (word))
+SELECT path, rank, word, cnt, files, score FROM (
+  SELECT path, CAST(rank() OVER (PARTITION BY path ORDER BY score DESC) AS INTEGER) AS rank, word, cnt, files, score
+  FROM s WHERE score > 0) WHERE rank <= 10
+"""
+DUPLICATE_FILES_SQL = """
+WITH lines AS (SELECT DISTINCT path, line_no, value FROM text_lines),
+content AS (SELECT path, list(value ORDER BY line_no, value) AS vs, list(line_no ORDER BY line_no, value) AS ns FROM lines GROUP BY path)
+SELECT path, kept_path FROM (SELECT path, min(path) OVER (PARTITION BY vs, ns) AS kept_path FROM content) WHERE path <> kept_path
+"""
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,9 +86,14 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.line_tokens(_lines(spark, tables_dir))
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every word: ``word, cnt``."""
-    return words.word_count(_lines(spark, tables_dir))
+def word_count(spark: SparkSession, tables_dir: str, split: SplitRule = line_words) -> DataFrame:
+    """Occurrences of every word, by any split rule: ``word, cnt``."""
+    return words.word_count(_lines(spark, tables_dir), split=split)
+
+
+def phrase_counts(spark: SparkSession, tables_dir: str, split: SplitRule = white_space_words) -> DataFrame:
+    """Occurrences of every two neighbouring words, by any split rule: ``phrase, cnt``."""
+    return words.phrase_count(_lines(spark, tables_dir), split)
 
 
 def word_count_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +126,16 @@ def file_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.file_totals(_lines(spark, tables_dir))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Words frequent in a file and rare in others: ``path, rank, word, cnt, files, score``."""
+    return words.file_keywords(_lines(spark, tables_dir), k)
+
+
+def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that repeat another file's whole content, so as not to count them twice: ``path, kept_path``."""
+    return duplicates.duplicate_files(_lines(spark, tables_dir))
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct words from a HyperLogLog sketch of ``2**lg_k`` registers: ``est``."""
     return sketches.approx_distinct(words.words(_lines(spark, tables_dir)), "word", lg_k)

@@ -41,12 +41,6 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v={int(version):010d}"
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed part, or None for a table not yet written."""
-    found = versions(spark, path)
-    return spark.read.parquet(version_path(path, found[-1])) if found else None
-
-
 def read_all(spark: SparkSession, path: str) -> DataFrame:
     """The rows of every committed part."""
     return spark.read.parquet(*[version_path(path, v) for v in versions(spark, path)])

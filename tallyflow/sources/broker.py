@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Topics whose payloads are lines of text.
+TEXT_TOPICS = ("text_feed_a", "text_feed_b")
 BROKER_COLUMNS = ("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
 
 

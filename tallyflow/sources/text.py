@@ -7,7 +7,7 @@ exported ``text_lines`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -42,14 +42,26 @@ def stream_lines(
 
 
 def stream_log(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log files landing in ``folder`` as a stream of ``path, written_at, value`` rows.
+    """Log files landing in ``folder`` as a stream of ``path, written_at, value, block_start`` rows.
 
     A line counts as written when its file was last changed.  Lines end at LF,
-    CR or CRLF.
+    CR or CRLF.  ``block_start`` is where the part of the file that a task reads
+    begins (see ``numbered_lines``).
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder).select(
-        F.input_file_name().alias("path"), F.col("_metadata.file_modification_time").alias("written_at"), "value"
+        F.input_file_name().alias("path"), F.col("_metadata.file_modification_time").alias("written_at"), "value",
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to whole files read with ``block_start``.
+
+    A task reads a block's lines in order, so their row ids follow the file.
+    """
+    ordered = lines.withColumn("__row", F.monotonically_increasing_id())
+    number = F.row_number().over(Window.partitionBy("path").orderBy("block_start", "__row"))
+    return ordered.withColumn("line_no", number.cast("bigint")).drop("__row", "block_start")

@@ -17,17 +17,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import line_words
+from tallyflow.functions.text import SplitRule, line_words
 from tallyflow.functions.timeparts import interval_start
-from tallyflow.operators.keyed import count_by_key
+from tallyflow.operators.keyed import count_by_key, reduce_by_key
 
 
-def stream_words(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def stream_words(
+    lines: DataFrame, value: str = "value", keep: Sequence[str] = (), split: SplitRule = line_words
+) -> DataFrame:
     """One row per word of each line; a null line has none."""
-    return lines.select(*keep, F.explode(line_words(value)).alias("word"))
+    return lines.select(*keep, F.explode(split(F.col(value))).alias("word"))
 
 
 def running_count(rows: DataFrame, *keys: str) -> DataFrame:
@@ -35,17 +37,19 @@ def running_count(rows: DataFrame, *keys: str) -> DataFrame:
     return count_by_key(rows, *keys)
 
 
-def windowed_count(
+def windowed(
     rows: DataFrame,
     time_col: str,
     length: str,
+    reductions: Sequence[Column],
     slide: str | None = None,
     offset: str | None = None,
     keys: Sequence[str] = ("word",),
     watermark: str | None = None,
 ) -> DataFrame:
-    """``window_start, window_end, *keys, cnt`` per time window.
+    """``window_start, window_end, *keys`` and the caller's aggregates per time window.
 
+    ``reductions`` are named aggregate columns such as ``F.max("amount").alias("top")``.
     Windows are aligned to the epoch shifted by ``offset``; with ``slide``
     shorter than ``length`` every row falls in ``length/slide`` windows.
     """
@@ -53,10 +57,21 @@ def windowed_count(
     if watermark:
         timed = timed.withWatermark(time_col, watermark)
     win = F.window(time_col, length, slide or length, offset or "0 seconds")
-    counted = timed.groupBy(win.alias("__w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
-    return counted.select(
-        F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *keys, "cnt"
-    )
+    reduced = reduce_by_key(timed, [win.alias("__w"), *keys], *reductions)
+    return reduced.select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *reduced.columns[1:])
+
+
+def windowed_count(
+    rows: DataFrame,
+    time_col: str,
+    length: str,
+    slide: str | None = None,
+    offset: str | None = None,
+    keys: Sequence[str] = ("word",),
+    watermark: str | None = None,
+) -> DataFrame:
+    """``window_start, window_end, *keys, cnt`` per time window."""
+    return windowed(rows, time_col, length, [F.count(F.lit(1)).alias("cnt")], slide, offset, keys, watermark)
 
 
 def per_batch_count(time_col: str, seconds: int, keys: Sequence[str] = (), start_name: str = "batch_start"):

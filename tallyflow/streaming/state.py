@@ -16,7 +16,7 @@ epoch, which no time zone of a worker can shift.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,6 +29,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Makes one value of two.
+Rule = Callable[[float, float], float]
+
 ACTIVITY_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -139,6 +142,40 @@ def partial_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).mapInPandas(_partial_counter(key), f"{key} string, n long")
 
 
+def combine_by_key(rows: DataFrame, keys: Sequence[str], value: str, rules: Mapping[str, Rule]) -> DataFrame:
+    """Per key, the values combined by each rule: ``*keys`` and a column per rule.
+
+    A rule makes one value of two, such as ``operator.add`` or ``max``; values
+    reach it in no certain order and already combined in part.  Each input
+    partition combines its own values first, so a busy key sends one row from
+    each.  Run in ``update`` mode; only what is combined so far is kept.
+    """
+    keys, names = list(keys), list(rules)
+    key_types = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
+    columns = f"{key_types}, " + ", ".join(f"{n} double" for n in names)
+
+    def partly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        so_far: dict[tuple, list] = {}
+        for pdf in batches:
+            for *key, x in zip(*(pdf[c].tolist() for c in (*keys, value))):
+                old = so_far.get(tuple(key))
+                so_far[tuple(key)] = [x] * len(names) if old is None else [rule(a, x) for rule, a in zip(rules.values(), old)]
+        if so_far:
+            yield pd.DataFrame([(*key, *combined) for key, combined in so_far.items()], columns=[*keys, *names])
+
+    def update(key: tuple, partials: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        combined = state.get if state.exists else None
+        for pdf in partials:
+            for part in pdf[names].itertuples(index=False):
+                combined = tuple(part) if combined is None else tuple(rule(a, b) for rule, a, b in zip(rules.values(), combined, part))
+        state.update(tuple(map(float, combined)))
+        yield pd.DataFrame([(*key, *combined)], columns=[*keys, *names])
+
+    partial = rows.select(*keys, value).mapInPandas(partly, columns)
+    output = T.StructType.fromDDL(columns)
+    return fold_by_key(partial, keys, update, output, T.StructType([output[n] for n in names]))
+
+
 _TOTAL_STATE = T.StructType([T.StructField("cnt", T.LongType())])
 
 

@@ -6,6 +6,7 @@ the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -65,6 +66,7 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             df[c] = pd.to_datetime(df[c], utc=True).dt.tz_localize(None)
     df = df.astype(object).where(pd.notna(df), None)
+    df = df.map(lambda x: pd.Timestamp(x) if type(x) is datetime.date else x)
     return df.sort_values(list(df.columns), key=lambda s: s.map(repr)).reset_index(drop=True)
 
 

@@ -295,16 +295,6 @@ def test_current_state_brute_force(spark, topic):
     assert got == expected
 
 
-def test_merging_increments_equals_one_pass(spark, sf001):
-    records = spark.read.parquet(f"{sf001}/broker_records.parquet").dropDuplicates(["topic", "partition", "offset"])
-    early = records.where(F.col("offset") % 2 == 0)
-    late = records.where(F.col("offset") % 2 == 1)
-    merged = changes.merge_change_state(changes.change_state(early), changes.change_state(late))
-    one_pass = changes.change_state(records)
-    got = {tuple(r) for r in changes.current_rows(merged).collect()}
-    assert got == {tuple(r) for r in changes.current_rows(one_pass).collect()}
-
-
 def naive_utc(ts) -> pd.Timestamp:
     t = pd.Timestamp(ts)
     return t.tz_convert(None) if t.tzinfo else t
@@ -355,7 +345,7 @@ def test_raw_values_keep_fractions_and_key_order(spark):
     rows = [("visit_changes", 0, i, dt.datetime(2025, 5, 5), m.encode()) for i, m in enumerate(messages)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
     got = {(r.offset, r.field): r.raw for r in changes.field_type_errors(df).collect()}
-    assert got == {(0, "age"): "2.0", (0, "star"): '"3"', (0, "type"): "100.0", (1, "star"): '{"b":1,"a":2}'}
+    assert got == {(0, "age"): "2.0", (0, "star"): '"3"', (0, "type"): "1e2", (1, "star"): '{"b":1,"a":2}'}
 
 
 def test_quarantine_is_written_to_its_own_table(spark, sf001, tmp_path):
@@ -408,3 +398,70 @@ def test_object_rule_agrees_with_python_json_on_fuzzed_messages(spark, seed):
     expected = [py_parse(m.encode("utf-8")) is not None for m in messages]
     assert [got[i] for i in range(len(messages))] == expected
     assert 0 < sum(expected) < len(messages)
+
+
+def test_open_versions_are_the_current_state(spark, topic):
+    tables, _, distinct = topic
+    versions = plans.change_version_history(spark, tables).collect()
+    current = {r.id: (r.msg_type, r.image_time, r.shop_id, r.equno) for r in plans.change_current_state(spark, tables).collect()}
+    still_valid = [r for r in versions if r.valid_to is None]
+    assert {r.id: (r.msg_type, r.image_time, r.shop_id, r.equno) for r in still_valid} == current and len(still_valid) == len(current)
+    changes_of = {}
+    for (p, off), (ts, o) in distinct.items():
+        if o and o.get("databaseName") == "ads" and o.get("tableName") == "visits" and o.get("msgType") in ("I", "U", "D") and py_typed(o)["id"] is not None:
+            changes_of.setdefault(o["id"], []).append((naive_utc(ts), p, off, o["msgType"]))
+    expected = {}
+    for own in changes_of.values():
+        own.sort()
+        for (ts, p, off, op), after in zip(own, [*own[1:], (None,)]):
+            if op != "D":
+                expected[p, off] = (ts, after[0])
+    assert {(r.partition, r.offset): (naive_utc(r.valid_from), r.valid_to and naive_utc(r.valid_to)) for r in versions} == expected
+
+
+def test_device_outages_brute_force(spark, topic):
+    tables, deliveries, _ = topic
+    heard = {}
+    for _, _, ts, o in deliveries:
+        if o is not None and py_typed(o)["equno"] is not None:
+            heard.setdefault(py_typed(o)["equno"], set()).add(naive_utc(ts))
+    latest, day = max(max(times) for times in heard.values()), pd.Timedelta(hours=24)
+    expected = set()
+    for device, times in heard.items():
+        times = sorted(times)
+        expected |= {(device, a, b) for a, b in zip(times, times[1:]) if b - a > day}
+        expected |= {(device, times[-1], None)} if latest - times[-1] > day else set()
+    got = plans.device_outages(spark, tables).collect()
+    assert {(r.equno, naive_utc(r.silent_from), r.heard_again and naive_utc(r.heard_again)) for r in got} == expected and len(got) == len(expected)
+
+
+def test_exactly_a_day_is_no_outage(spark):
+    at = [dt.datetime(2025, 5, 5), dt.datetime(2025, 5, 6), dt.datetime(2025, 5, 7, 0, 0, 0, 1)]
+    rows = [("visit_changes", 0, i, t, b'{"equno": "e"}') for i, t in enumerate(at)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    assert [(r.silent_from, r.heard_again) for r in changes.device_outages(df).collect()] == [(at[1], at[2])]
+
+
+def test_shop_reports_brute_force(spark, topic):
+    tables, _, distinct = topic
+    visits, by_hour = {}, {}
+    for _, o in distinct.values():
+        if is_insert(o) and None not in ((t := py_typed(o))["id"], t["shopId"]) and (at := t["imageTime"] or ""):
+            if len(at) >= 10:
+                visits.setdefault((t["shopId"], at[:10]), set()).add(t["id"])
+            if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", at) and not pd.isna(pd.to_datetime(at, errors="coerce")):
+                by_hour.setdefault((t["shopId"], int(at[11:13])), set()).add(t["id"])
+    records = pd.read_parquet(f"{tables}/broker_records.parquet")
+    sales = {}
+    for r in records[records.topic == "pos_sync"].drop_duplicates(["partition", "offset"]).itertuples():
+        if o := py_parse(r.value):
+            sales.setdefault((o["store"], o["ts"][:10]), []).append(o["amount"])
+    got = {(r.shop_id, r.day): r for r in plans.shop_visits_and_sales(spark, tables).collect()}
+    assert got.keys() == visits.keys() | sales.keys()
+    for key, r in got.items():
+        n, amounts = len(visits.get(key, ())), sales.get(key, [])
+        assert (r.visits, r.sales, r.revenue) == (n, len(amounts), pytest.approx(sum(amounts)))
+        assert r.sales_per_visit == (len(amounts) / n if n else None)
+    assert any(not r.visits for r in got.values()) and any(not r.sales for r in got.values())
+    hours = {(r.shop_id, r.hour): r.visits for r in plans.shop_visits_by_hour(spark, tables).collect()}
+    assert hours == {key: len(ids) for key, ids in by_hour.items()}

@@ -25,6 +25,15 @@ CASES = [
     (text.distinct_word_total, text.DISTINCT_WORD_TOTAL_SQL),
     (text.file_token_totals, text.FILE_TOKEN_TOTALS_SQL),
     (text.sorted_word_count, text.WORD_COUNT_SQL),
+    (text.phrase_counts, text.PHRASE_COUNTS_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
+    (text.duplicate_files, text.DUPLICATE_FILES_SQL),
+    (access.hourly_site_health, access.HOURLY_SITE_HEALTH_SQL),
+    (access.url_page_views, access.URL_PAGE_VIEWS_SQL),
+    (access.visitor_retention, access.VISITOR_RETENTION_SQL),
+    (access.page_transitions, access.PAGE_TRANSITIONS_SQL),
+    (streams.access_log_landing, access.ACCESS_LOG_LANDING_SQL),
+    (broker.retried_payloads, broker.RETRIED_PAYLOADS_SQL),
     (access.page_views, access.PAGE_VIEWS_SQL),
     (access.line_visitors, access.LINE_VISITORS_SQL),
     (access.distinct_visitors, access.DISTINCT_VISITORS_SQL),

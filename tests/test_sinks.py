@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tallyflow.sinks.files import write_batch
-from tallyflow.sinks.versioned import read_latest, versions, write_next
+from tallyflow.sinks.versioned import versions, write_next
 
 
 def test_retried_batch_keeps_its_committed_output(spark, tmp_path):
@@ -30,7 +30,7 @@ def test_uncommitted_attempt_is_replaced(spark, tmp_path):
 
 def test_versions_are_only_added(spark, tmp_path):
     table = str(tmp_path / "state")
-    assert read_latest(spark, table) is None
+    assert versions(spark, table) == []
     write_next(spark, spark.createDataFrame([(1,)], "id long"), table)
     latest = write_next(spark, spark.createDataFrame([(2,)], "id long"), table)
     assert versions(spark, table) == [1, 2]

@@ -5,12 +5,15 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import random
+from collections import Counter
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators import traffic
+from tallyflow.operators.following import with_following
 from tallyflow.plans import access
 from tallyflow.sources import read_table
 
@@ -153,3 +156,52 @@ def test_visit_boundaries(spark):
     df = spark.createDataFrame(rows, "path string, line_no bigint, written_at timestamp, value string")
     got = sorted((r.visit_start, r.lines) for r in traffic.visitor_sessions(df).collect())
     assert [n for _, n in got] == [3, 1]
+
+
+# Requests made up for the test: url, status, bytes, referrer and agent, and the fields they must give; None: unreadable.
+REQUESTS = [
+    ("/a,200,1,-,x", ("/a", 200, 1, "-", "x")),
+    ("/a,200,1,200,2,-,x", ("/a", 200, 1, "200", "2,-,x")),
+    ("/a,b,404,12,\"r,1\",", ("/a,b", 404, 12, '"r,1"', "")),
+    (",200,1,,", ("", 200, 1, "", "")),
+    ("/q,2000,1,-,200,3,-,y\nz", ("/q,2000,1,-", 200, 3, "-", "y\nz")),
+    ("/a,200,1234567890123456789,-,x", None),
+    ('/a,200,1,r"s,x', None),
+    ("/a,200,1", None),
+]
+
+
+def test_the_shortest_url_counts(spark):
+    log = log_df(spark, [f"v,2025-05-05 00:00:00,GET,{rest}" for rest, _ in REQUESTS])
+    got = {r.line_no: (r.url, r.status, r.bytes, r.referrer, r.agent) for r in traffic.readable_lines(log).collect()}
+    assert got == {i + 1: fields for i, (_, fields) in enumerate(REQUESTS) if fields}
+
+
+@pytest.mark.parametrize("start", ["v,2025-02-30 00:00:00,GET", "v,2025-05-05 00:00,GET", "v,2025-05-05 00:00:00,Get", 'v"w,2025-05-05 00:00:00,GET', ",,"])
+def test_lines_with_a_wrong_start_are_unreadable(spark, start):
+    assert traffic.readable_lines(log_df(spark, [f"{start},/a,200,1,-,x"])).count() == 0
+
+
+def test_retention_adds_up_to_visitors_and_days(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    rows = access.visitor_retention(spark, tables).collect()
+    assert sum(r.visitors for r in rows if r.days_since == 0) == access.unique_visitors(spark, tables).first().cnt
+    log = read_table(spark, tables, "access_log").withColumn("visitor", F.substring_index("value", ",", 1))
+    of_day = {r.day: r.n for r in log.groupBy(F.to_date("written_at").alias("day")).agg(F.countDistinct("visitor").alias("n")).collect()}
+    sums = Counter()
+    for r in rows:
+        sums[r.first_day + dt.timedelta(days=r.days_since)] += r.visitors
+    assert sums == of_day
+
+
+@pytest.mark.parametrize("span", [1, 60, 3600, 10**6])
+def test_what_follows_does_not_depend_on_spans(spark, span):
+    rng = random.Random(span)
+    rows = [(rng.choice(["a", "b", None]), dt.datetime(2025, 5, 5) + dt.timedelta(seconds=rng.randrange(20_000)), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, at timestamp, i long")
+    got = {r.i: r.next and r.next.i for r in with_following(df, "k", ["at", "i"], ["i"], span_seconds=span).collect()}
+    expected = {}
+    for key in ("a", "b", None):
+        own = sorted((at, i) for k, at, i in rows if k == key)
+        expected |= {i: after and after[1] for (_, i), after in zip(own, [*own[1:], None])}
+    assert got == expected

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 from collections import Counter
+from fractions import Fraction
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tallyflow.functions.text import line_words, split_lines
+from tallyflow.functions.text import line_words, split_lines, white_space_words
 from tallyflow.operators import words
 from tallyflow.operators.ranking import top_k
+from tallyflow.plans import broker
 from tallyflow.plans import text as text_plans
 from tallyflow.sinks.files import read_pairs, write_pairs
 
@@ -180,3 +186,54 @@ def test_word_count_plan_stays_in_the_jvm(spark, sf001):
     plan = text_plans.word_count(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_phrases_follow_the_callers_split_rule(spark):
+    lines = spark.createDataFrame([("a b\tc  d",), ("x\u00a0y",), ("one",), ("",), (None,)], "value string")
+    by = lambda rule: {r.phrase: r.cnt for r in words.phrase_count(lines, rule).collect()}
+    assert by(white_space_words) == {"a b": 1, "b c": 1, "c d": 1, "x y": 1}
+    assert by(lambda line: F.split(line, "[ \u00a0]")) == {"a b\tc": 1, "b\tc ": 1, " d": 1, "x y": 1}
+    letters = words.word_count(lines, split=lambda line: F.regexp_extract_all(line, F.lit("[a-z]"), 0)).collect()
+    assert {r.word: r.cnt for r in letters} == Counter("abcdxyone")
+
+
+def test_phrases_are_words_less_lines(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    ws = F.size(white_space_words("value"))
+    words_less_lines = spark.read.parquet(f"{tables}/text_lines.parquet").where(ws > 0).select(F.sum(ws - 1)).first()[0]
+    assert text_plans.phrase_counts(spark, tables).groupBy().sum("cnt").first()[0] == words_less_lines
+
+
+def trending_brute_force(days, k):
+    expected = set()
+    for day, own in days.items():
+        before = days.get(day - dt.timedelta(days=1))
+        if before:
+            rise = {w: Fraction(n, own.total()) - Fraction(before[w], before.total()) for w, n in own.items()}
+            for w, r in rise.items():
+                rank = 1 + sum(other > r for other in rise.values())
+                if r > 0 and rank <= k:
+                    expected.add((day, rank, w, own[w], before[w], round(float(r), 12)))
+    return expected
+
+
+def test_trending_words_keep_ties_and_skip_gaps(spark):
+    rng = random.Random(4)
+    days = {dt.date(2025, 5, d): Counter(rng.choices("abcdefgh", k=rng.randrange(5, 60))) for d in (1, 2, 3, 5, 6)}
+    rows = [(day, w) for day, own in days.items() for w in own.elements()]
+    got = words.trending(spark.createDataFrame(rows, "day date, word string"), 2).collect()
+    assert {(*tuple(r)[:5], round(r.rise, 12)) for r in got} == trending_brute_force(days, 2)
+    tied = [(dt.date(2025, 5, 1), "x")] * 4 + [(dt.date(2025, 5, 2), w) for w in "abcx"]
+    assert [r.rank for r in words.trending(spark.createDataFrame(tied, "day date, word string"), 1).collect()] == [1, 1, 1]
+
+
+def test_trending_words_of_the_topics(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    days = {}
+    for r in pd.read_parquet(f"{tables}/broker_records.parquet").itertuples():
+        if r.topic in ("text_feed_a", "text_feed_b") and r.value is not None:
+            value = r.value.decode("utf-8", "replace")
+            kept = value.rstrip(" ")
+            days.setdefault(r.timestamp.date(), Counter()).update(kept.split(" ") if kept or not value else [])
+    got = broker.trending_words(spark, tables).collect()
+    assert {(*tuple(r)[:5], round(r.rise, 12)) for r in got} == trending_brute_force(days, 10)
