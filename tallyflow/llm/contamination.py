@@ -146,8 +146,8 @@ def find_passages(
     ``items`` has ``item_id`` and ``text``.  A window is ``window`` consecutive
     words of an item, or a whole shorter item.  Null and empty texts have no
     words and no hits; items without words never hit; repeated items count
-    once by id; a null item id reads as ``null``.  With more than one block of
-    items, document rows of equal id and text become one row.
+    once by id; a null item id reads as ``null``.  Each block of items, of
+    ``block_bytes`` or so, costs a pass over all documents.
     """
     texts = items.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"),
@@ -164,8 +164,12 @@ def find_passages(
     if blocks == 1:
         return parts[0].select(F.col("id").alias(id_col), "n_words", "spans", "items")
     merged = reduce(DataFrame.unionAll, parts).groupBy("id", "digest", "n_words").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
+        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        F.count(F.lit(1)).alias("rows"),
     )
+    # Every document row is there once per block, so equal rows are told apart by their number.
+    merged = merged.withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("rows") / blocks).cast("int"))))
     return merged.select(F.col("id").alias(id_col), "n_words", F.array_sort("spans").alias("spans"), "items")
 
 
