@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
@@ -49,7 +50,8 @@ def url_key(url: str | None) -> str:
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    """The file system and path of a folder, written as ``/path``, ``file:/path`` or any full URI."""
+    return FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", folder))
 
 
 def record(page: dict, date: str) -> bytes:
