@@ -39,6 +39,11 @@ def short(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(64 - KEY_BITS)
 
 
+def range_of(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """The key range of each short key: by its first bits, in at most as many ranges as there are blocks."""
+    return keys >> np.uint64(KEY_BITS - min(blocks.bit_length() - 1, KEY_BITS))
+
+
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """``block``, ``id`` and ``body`` of every document row, and the number of blocks.
 
@@ -58,8 +63,7 @@ def shared_keys(rows: DataFrame, blocks: int, keys_of: Callable[[pa.Table], np.n
 
     def send(table: pa.Table) -> pa.Table:
         keys = np.unique(short(keys_of(table)))
-        owner = (keys * np.uint64(blocks)) >> np.uint64(KEY_BITS)
-        present, starts = np.unique(owner, return_index=True)
+        present, starts = np.unique(range_of(keys, blocks), return_index=True)
         parts = np.split(keys, starts[1:]) if len(keys) else []
         block = table["block"][0].as_py()
         return pa.table([present.astype(np.int32), np.full(len(present), block, np.int32), list(map(pack, parts))], schema=sent)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.components import connected_components, stored
 from tallyflow.llm.shared_keys import in_blocks, joined_blocks, look_up, read_answer, shared_keys, short
-from tallyflow.llm.texts import PieceHashes, arrow_schema, read_table
+from tallyflow.llm.texts import arrow_schema, combine, read_table, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -50,7 +50,12 @@ def shingles(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     first = np.repeat(np.cumsum(counts) - counts, counts)
     whole = (word + SHINGLE_WORDS - 1 <= last) | (word == first)
     word = word[whole]
-    keys = PieceHashes(data).between(starts[word], ends[np.minimum(word + SHINGLE_WORDS - 1, last[word])])
+    spelled = word_hashes(data, starts, ends)
+    keys = spelled[word]
+    for following in range(1, SHINGLE_WORDS):
+        there = word + following
+        inside = there <= last[word]
+        keys[inside] = combine(keys[inside], spelled[there[inside]])
     owner = np.repeat(np.array(filled), counts)[word]
     order = np.lexsort((keys, owner))
     keys, owner = keys[order], owner[order]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -64,6 +65,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+LONG_WORD = 128
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -76,6 +78,35 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def combine(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Hashes of pairs, in that order."""
+    return mix(hashes * np.uint64(_BASE) + others)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words that begin and end at these bytes.
+
+    Eight bytes at a time are mixed in, so that no two kinds of words are more
+    likely to collide than others.  The few very long words are hashed one by one.
+    """
+    lengths = ends - starts
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = mix(lengths.astype(np.uint64) + np.uint64(1))
+    rows = np.arange(len(starts))
+    for at in range(0, LONG_WORD, 8):
+        rows = rows[lengths[rows] > at]
+        if not len(rows):
+            break
+        left = np.minimum(lengths[rows] - at, 8).astype(np.uint64)
+        held = eights[starts[rows] + at] & (np.uint64(2**64 - 1) >> (np.uint64(64) - np.uint64(8) * left))
+        hashes[rows] = combine(hashes[rows], held)
+    for row in np.flatnonzero(lengths > LONG_WORD).tolist():
+        digest = hashlib.blake2b(data[starts[row] : ends[row]].tobytes(), digest_size=8).digest()
+        hashes[row] = int.from_bytes(digest, "little")
+    return hashes
+
+
 class PieceHashes:
     """64-bit hashes of any pieces of one byte string, each in constant time.
 

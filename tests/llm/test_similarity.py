@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.llm import contamination, repeats, shared_keys, similar_texts
+from tallyflow.llm import contamination, repeats, shared_keys, similar_texts, texts
 from tallyflow.llm.components import connected_components
 
 
@@ -176,3 +177,42 @@ def test_contaminated_documents_go_and_passages_are_cut(spark):
     assert sorted(r.doc_id for r in contamination.remove_contaminated(docs, items).collect()) == [2, 3, 4]
     cut = {r.doc_id: r.text for r in contamination.cut_passages(docs, items).collect()}
     assert cut == {1: "x , y", 2: "x y", 3: f"{filler}  {filler}", 4: None}
+
+
+def test_words_of_two_letters_in_intricate_orders_stay_apart(spark):
+    # Made up for the test: sequences that sums of powers cannot tell apart.
+    order = ["a"]
+    for _ in range(11):
+        order += ["b" if letter == "a" else "a" for letter in order]
+    word = "".join(order)
+    swapped = word.translate(str.maketrans("ab", "ba"))
+    pairs = [word, swapped, word[:100], swapped[:100], "x " * 4 + word, "x " * 4 + swapped]
+    assert [r.component_id for r in similar_texts.near_duplicates(documents(spark, list(enumerate(pairs)))).orderBy("doc_id").collect()] == list(range(6))
+
+
+def test_words_hash_by_their_letters_alone():
+    rng = random.Random(6)
+    spelled = [bytes(rng.choices(b"ab\x00", k=rng.choice([1, 2, 7, 8, 9, 16, 17, 127, 128, 129, 400]))) for _ in range(3000)]
+    data, ends = np.frombuffer(b" ".join(spelled), np.uint8), np.cumsum([len(w) + 1 for w in spelled]) - 1
+    hashes = texts.word_hashes(data, ends - [len(w) for w in spelled], ends).tolist()
+    assert len(set(zip(spelled, hashes))) == len(set(spelled)) == len(set(hashes))
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 3, 1000, 2**24, 2**30 + 5])
+def test_key_ranges_of_any_number_of_blocks(blocks):
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**shared_keys.KEY_BITS, 10_000, dtype=np.uint64))
+    ranges = shared_keys.range_of(keys, blocks)
+    assert ranges.max() < blocks and (np.diff(ranges.astype(np.int64)) >= 0).all()
+    assert blocks < 4 or ranges.max() > blocks / 4
+
+
+@pytest.mark.parametrize("block_bytes", [4_000_000, 20])
+def test_repeated_rows_stay_apart_with_any_number_of_blocks(spark, block_bytes):
+    docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (1, "x"), (None, None), (None, None)], "doc_id long, text string").withColumns(
+        {c: F.lit("x") for c in ("id", "body", "spans", "items", "rows", "copy", "item_id")}
+    )
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(["b c", "c d", "b c d", "q", None])], "item_id long, text string")
+    found = contamination.find_passages(docs, items, window=2, block_bytes=block_bytes)
+    got = sorted((str(r.doc_id), r.n_words, r.n_hit, len(r["items"])) for r in contamination.judge(found).collect())
+    assert got == [("1", 1, 0, 0), ("1", 4, 3, 3), ("1", 4, 3, 3), ("None", 0, 0, 0), ("None", 0, 0, 0)]
+    assert contamination.find_passages(docs.limit(0), items, block_bytes=block_bytes).count() == 0
