@@ -51,6 +51,44 @@ def test_quality_figures(spark):
     assert [(r.n_words, r.base_failed, r.kept) for r in rows] == [(0, True, False), (0, True, False), (19, True, False)]
 
 
+def plain_quality(text):
+    """The repetition figures by their definitions, word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    failed = len(words) < 20 or 100 * len(inside) > 30 * len(words)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside), failed
+
+
+def test_quality_figures_equal_their_definitions(spark, monkeypatch):
+    monkeypatch.setattr(fertility, "BYTES_AT_ONCE", 300)
+    monkeypatch.setattr(fertility, "CACHED_WORDS", 20)
+    rng = random.Random(12)
+    parts = ["a", "b", "é", "女", " ", "  ", "\n", "\t", "#", "<x>", "\xa0", "\x1c", "\x85", "a b a b a b a b ", "line one\n"]
+    texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randrange(120))) for _ in range(400)]
+    for row in fertility.measure_quality(documents(spark, texts)).collect():
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed) == plain_quality(texts[row.doc_id])
+
+
+# Plain sentences written for the test.
+PROSE = {
+    "Cyrillic": "Утром река была спокойна, и рыбаки вышли на лодках задолго до рассвета. Старик сидел у окна и смотрел, как дети бегут по дороге к школе. Вчера в городе открыли новую библиотеку, где можно бесплатно",
+    "Greek": "Το πρωί η θάλασσα ήταν ήρεμη και οι ψαράδες βγήκαν με τις βάρκες πριν από την ανατολή. Ο γέρος καθόταν δίπλα στο παράθυρο και κοίταζε τα παιδιά που έτρεχαν στον δρόμο για το σχολείο.",
+    "Han": "早上 河水 很 平静, 渔民 们 在 日出 之前 就 乘船 出发 了。 老人 坐在 窗边, 看着 孩子 们 沿着 马路 跑向 学校。 昨天 城里 开了 一家 新 图书馆, 大家 可以 免费 阅读 报纸 和 杂志。 冬天 这里 天黑 得 早, 所以 商店 六点 就 关门。 我的 妹妹 在 车站",
+    "Other": "في الصباح كان النهر هادئا وخرج الصيادون بالقوارب قبل شروق الشمس. جلس الرجل العجوز قرب النافذة ينظر إلى الأطفال وهم يركضون نحو المدرسة. بالأمس افتتحت في المدينة مكتبة جديدة يمكن",
+}
+
+
+def test_quality_bands_of_other_scripts(spark):
+    rng = random.Random(13)
+    # The same few letters in any order, so that no words repeat in a row.
+    junk = [" ".join("".join(rng.choices(own[:3].replace(" ", ""), k=rng.randrange(1, 6))) for _ in range(100)) for own in PROSE.values()]
+    rows = fertility.measure_quality(documents(spark, [*PROSE.values(), *junk])).orderBy("doc_id").collect()
+    assert [(r.script, r.kept) for r in rows] == [(script, True) for script in PROSE] + [(script, False) for script in PROSE]
+    assert not any(r.base_failed for r in rows)
+
+
 def test_quality_rules_keep_prose_and_drop_junk(spark):
     rng = random.Random(2)
     syllables = ["ta", "ri", "mon", "el", "su", "ver", "da", "ko", "pen", "il", "or", "ash", "ne", "th", "gu"]
@@ -156,6 +194,14 @@ def test_archives_hold_every_page_and_are_found_by_url(spark):
         assert (got[page_id].payload_bytes, got[page_id].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
 
 
+@pytest.mark.parametrize("start", ["", "file:", "file://"])
+def test_archive_folders_are_written_in_any_form(spark, tmp_path, start):
+    pages = spark.createDataFrame([(1, "http://a.example", "x")], "page_id long, url string, html string")
+    entries = captures.write_archives(pages, f"{start}{tmp_path}/warc")
+    index = captures.CaptureIndex(f"{start}{tmp_path}/warc", f"{start}{tmp_path}/index", captures.write_index(entries, f"{start}{tmp_path}/index"))
+    assert [index.read(line)[1] for line in index.find(captures.url_key("http://a.example"))] == [b"x"]
+
+
 def test_index_lookup_over_many_blocks_and_files(spark, tmp_path):
     pages = spark.range(500).select(
         F.col("id").alias("page_id"), F.concat(F.lit("http://h"), F.col("id") % 50, F.lit(".example/")).alias("url"), F.col("id").cast("string").alias("html")
@@ -250,3 +296,10 @@ def test_columns_with_clashing_names_and_repeated_rows(spark):
     pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.repeat("text", F.lit(9)).alias("html"), "key", "digest", "id")
     got = captures.archive_pages(pages).collect()
     assert sorted((str(r.page_id), r.record_type, r.refers_to) for r in got) == [("1", "response", None)] * 2 + [("None", "response", None)]
+
+
+def test_held_out_good_texts_are_recognised(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    scores = web_quality.document_scores(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("held_out").collect()
+    for quality in (0, 1):
+        assert np.mean([r.predicted == quality for r in scores if r.quality == quality]) >= 0.9
