@@ -5,8 +5,9 @@ spans, such as local phone numbers and addresses spelled out to avoid robots.
 Simple labelers vote on every span: its form, lists of known endings and
 prefixes, words before it, and what it is attached to.  How reliable each one
 is follows from how they agree over the whole corpus, by expectation
-maximisation over the counts of vote patterns.  The resulting chances train
-the span classifier that accepts or drops the proposed spans.
+maximisation over the counts of vote patterns.  The resulting chances are the
+labels from which the span classifier learns.  It also reads the words around a
+span and the shape of its characters, so it can overrule labelers that err.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,9 @@ from tallyflow.llm.texts import Shared, map_rows, read_table, text_rows
 
 KINDS = ("email", "ip", "card", "phone")
 ACCEPT_FROM = 0.9
+#: Spans whose surroundings are learned from, about this many at most, from texts chosen by a hash.
+SAMPLE_SPANS = 50_000
+CLUES = 4096
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -47,6 +52,7 @@ _CUES = {
     "card": re.compile(r"card|visa|credit|debit|payment|tarjeta|carte|karte", re.I),
     "phone": re.compile(r"phone|tel\b|tel[.:e]|call|mobile|cell|fax|ruf", re.I),
 }
+_WORDS = re.compile(r"[^\W\d_]+|#")
 _OTHER_NUMBERS = re.compile(r"version|order|isbn|page|invoice|ticket|serial|build|item", re.I)
 
 
@@ -122,18 +128,33 @@ def votes(text: str, span: Span, strict: bool) -> tuple[int, ...]:
     return (1 if strict else 0), known, context, attached, plain
 
 
+def clues(text: str, span: Span) -> list[int]:
+    """Numbers for the words next to a span and the shape of its characters."""
+    before = _WORDS.findall(text[max(0, span.start - 40) : span.start].lower())[-3:]
+    after = _WORDS.findall(text[span.end : span.end + 25].lower())[:1]
+    value = text[span.start : min(span.end, span.start + 40)]
+    shape = re.sub(r"[0-9]+", "0", re.sub(r"[^\W\d_]+", "a", value))
+    said = [*(f"before {w}" for w in before), *(f"after {w}" for w in after), f"shape {shape}"]
+    return sorted({crc32(f"{span.kind} {clue}".encode()) % CLUES for clue in said})
+
+
 Pattern = tuple[int, tuple[int, ...]]
+Example = tuple[int, tuple[int, ...], list[int]]
 
 
 class SpanClassifier:
-    """The chance that a span with given votes is personal data."""
+    """The chance that a span is personal data, from its labelers' votes and its clues.
 
-    def __init__(self, patterns: dict[Pattern, int], rounds: int = 50):
+    ``patterns`` counts the votes of all spans; ``examples`` are spans with their clues.
+    """
+
+    def __init__(self, patterns: dict[Pattern, int], examples: list[Example] = (), rounds: int = 50):
         keys = sorted(patterns)
         seen = np.array([v for _, v in keys]).reshape(len(keys), -1)
         counts = np.array([patterns[k] for k in keys], float)
         self.reliability, chances = self._agree(seen, counts, rounds)
         self.weights = self._fit(self._inputs(keys), chances, counts)
+        self.clue_weights = self._read(dict(zip(keys, chances.tolist())), examples)
 
     @staticmethod
     def _agree(seen: np.ndarray, counts: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,32 +187,69 @@ class SpanClassifier:
             w = w - np.linalg.solve(curve, x.T @ (weight * (p - chance)) + 0.1 * w)
         return w
 
-    def chance(self, kind: int, span_votes: tuple[int, ...]) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self._inputs([(kind, span_votes)])[0] @ self.weights, -30, 30))))
+    @staticmethod
+    def _read(chances: dict[Pattern, float], examples: list[Example], steps: int = 200, decay: float = 3.0) -> np.ndarray:
+        """What each clue says about a span, whatever the votes on it, by logistic regression on all spans' chances."""
+        weights = np.zeros(CLUES)
+        if not len(examples):
+            return weights
+        labels = np.array([chances[kind, tuple(cast)] for kind, cast, _ in examples])
+        kinds = np.array([kind for kind, _, _ in examples])
+        usual = (np.bincount(kinds, labels) + 0.5) / (np.bincount(kinds) + 1)
+        offset = np.log(usual / (1 - usual))[kinds]
+        of = np.repeat(np.arange(len(examples)), [len(own) for _, _, own in examples])
+        clue = np.array([c for _, _, own in examples for c in own], np.int64)
+        often = np.bincount(clue, minlength=CLUES)
+        for _ in range(steps):
+            p = 1 / (1 + np.exp(-np.clip(offset + np.bincount(of, weights[clue], len(examples)), -30, 30)))
+            weights -= (np.bincount(clue, (p - labels)[of], CLUES) + decay * weights) / (often + decay)
+        return weights
+
+    def chance(self, kind: int, span_votes: tuple[int, ...], span_clues: list[int] = ()) -> float:
+        margin = self._inputs([(kind, span_votes)])[0] @ self.weights + self.clue_weights[list(span_clues)].sum()
+        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
         """The strict spans, and all accepted ones."""
         strict = strict_spans(text)
-        more = [s for s in loose_spans(text, strict) if self.chance(s.kind, votes(text, s, False)) >= ACCEPT_FROM]
+        more = [s for s in loose_spans(text, strict) if self.chance(s.kind, votes(text, s, False), clues(text, s)) >= ACCEPT_FROM]
         return strict, sorted(strict + more)
 
 
-def learn(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
-    """Count the vote patterns of all spans of the corpus and train on them. There are at most 4 * 3**5 patterns."""
+def learn(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_SPANS) -> SpanClassifier:
+    """Count the vote patterns of all spans of the corpus and train on them.
 
-    def start():
+    There are at most 4 * 3**5 patterns.  Clues are learned from a sample of
+    about ``sample`` spans.
+    """
+
+    def spans_of(text: str) -> Iterator[tuple[Span, bool]]:
+        strict = strict_spans(text)
+        yield from ((s, True) for s in strict)
+        yield from ((s, False) for s in loose_spans(text, strict))
+
+    def count():
         def row(_, body):
             text = body.decode("utf-8", "replace")
-            strict = strict_spans(text)
-            found = Counter((s.kind, votes(text, s, True)) for s in strict)
-            found.update((s.kind, votes(text, s, False)) for s in loose_spans(text, strict))
+            found = Counter((s.kind, votes(text, s, strict)) for s, strict in spans_of(text))
             return ([{"kind": k, "votes": list(v), "n": n} for (k, v), n in found.items()],)
 
         return row
 
-    rows = map_rows(text_rows(docs.select(text_col), text_col, text_col), start, "found array<struct<kind:int,votes:array<int>,n:long>>")
-    counts = rows.select(F.inline("found")).groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect()
-    return SpanClassifier({(r.kind, tuple(r.votes)): r.n for r in counts} or {(0, (1, 1, 0, 1, 0)): 1})
+    def read():
+        def row(_, body):
+            text = body.decode("utf-8", "replace")
+            return ([{"kind": s.kind, "votes": list(votes(text, s, strict)), "clues": clues(text, s)} for s, strict in spans_of(text)],)
+
+        return row
+
+    texts = text_rows(docs.select(text_col), text_col, text_col)
+    counts = map_rows(texts, count, "found array<struct<kind:int,votes:array<int>,n:long>>").select(F.inline("found"))
+    patterns = {(r.kind, tuple(r.votes)): r.n for r in counts.groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect()}
+    share = int(1_000_000 * min(1, sample / max(sum(patterns.values()), 1)))
+    some = texts.where(F.pmod(F.xxhash64("body"), F.lit(1_000_000)) < share)
+    examples = map_rows(some, read, "found array<struct<kind:int,votes:array<int>,clues:array<int>>>").select(F.inline("found")).collect()
+    return SpanClassifier(patterns or {(0, (1, 1, 0, 1, 0)): 1}, [tuple(e) for e in examples])
 
 
 def written(spans: list[Span]) -> str:
