@@ -4,14 +4,16 @@ A scan proposes every long run of key-like characters, and every value assigned
 to a name such as ``password``, however short.  Most are no secrets: long words,
 numbers, digests, calls, placeholders.  A random forest trained on labelled findings
 tells them apart by length, how kinds of characters follow each other, how
-much of the run common words cover, and the path and words around it.  All of
-it runs as Spark SQL expressions and Spark's own forest.
+much of the run common words cover, and the path and words around it.  The forest
+sees none of the patterns that label findings where nobody has, only what stands
+there, so a label that doesn't fit what similar findings have is overruled.  All
+of it runs as Spark SQL expressions and Spark's own forest.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ CONTEXT_CHARS = 40
 #: Findings that are learned from, at most, chosen by a hash.
 SAMPLE_FINDINGS = 50_000
 DICTIONARY_WORDS = 300
+#: Neighbouring words and signs are told apart by this many hashes.
+NEIGHBOURS = 64
 
 #: Forms of keys that services issue.
 ISSUED_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24}|xox[abp]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35})$"
@@ -45,9 +49,6 @@ FEATURES = {
     "different": "size(array_distinct(split(candidate, ''))) / least(length(candidate), 66)",
     "hexadecimal": "CAST(candidate RLIKE '^[0-9a-f]+$' AS INT)",
     "symbols": "regexp_count(candidate, '[^A-Za-z0-9_+/-]') / length(candidate)",
-    "reference": "CAST(candidate RLIKE '^[$<{%]|^[A-Za-z_][A-Za-z0-9_.]*[(\\\\[]|^[A-Za-z_.]+$' AS INT)",
-    "assigned": "CAST(before RLIKE '[=:]>?\\\\s*[\"\\']?$' AS INT)",
-    "announced": "CAST(lower(before) RLIKE 'pass|pwd|secret|token|key|credential|auth' AS INT)",
     "example_path": "CAST(coalesce(path, '') RLIKE '(?i)test|example|sample|mock|fixture|doc' AS INT)",
 }
 
@@ -96,8 +97,11 @@ def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     values = findings.select("*", *(F.expr(rule).cast("double").alias(f"_{name}") for name, rule in FEATURES.items()))
     left_over = F.length(F.regexp_replace(F.lower("candidate"), "|".join(dictionary) or "$.", ""))
     values = values.withColumn("_word_share", 1 - left_over / F.length("candidate"))
-    names = [f"_{name}" for name in (*FEATURES, "word_share")]
-    return VectorAssembler(inputCols=names, outputCol="features").transform(values).drop(*names)
+    near = F.regexp_extract_all(F.lower("before"), F.lit(r"[a-z]+|[^a-z0-9\s]"), F.lit(0))
+    values = values.withColumn("_near", F.slice(F.reverse(near), 1, 4))
+    values = HashingTF(numFeatures=NEIGHBOURS, binary=True, inputCol="_near", outputCol="_neighbours").transform(values)
+    names = [f"_{name}" for name in (*FEATURES, "word_share", "neighbours")]
+    return VectorAssembler(inputCols=names, outputCol="features").transform(values).drop(*names, "_near")
 
 
 def judge(findings: DataFrame, labelled: DataFrame, dictionary: list[str], sample: int = SAMPLE_FINDINGS) -> DataFrame:

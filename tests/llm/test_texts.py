@@ -126,6 +126,19 @@ def test_agreeing_labelers_outweigh_a_random_one():
     assert model.chance(3, (0, 1, 1, 1, -1)) > 0.9 > 0.1 > model.chance(3, (0, -1, -1, -1, 1))
 
 
+def test_surroundings_overrule_labelers_that_err(spark):
+    # Numbers made up for the test.  No list knows "buzz" or "parcel"; what mostly stands next to numbers of either kind shows in the others.
+    rng = random.Random(14)
+    number = lambda first: f"{first}{rng.randrange(10, 100)} {rng.randrange(100, 1000)} {rng.randrange(1000, 10000)}"
+    texts = [f"buzz me {number(rng.choice('2345'))} soon" for _ in range(400)] + [f"parcel lot {number('0')}/x" for _ in range(400)]
+    model = personal_data.learn(documents(spark, texts))
+    # The labelers take both for the same: no cue, a possible first digit, nothing attached.
+    accepted = [bool(model.spans(text)[1]) for text in ("buzz me 255 010 2345 soon", "parcel lot 255 010 2345 now")]
+    assert accepted == [True, False]
+    span = personal_data.loose_spans("buzz me 255 010 2345 soon", [])[0]
+    assert personal_data.votes("buzz me 255 010 2345 soon", span, False) == personal_data.votes("parcel lot 255 010 2345 now", span._replace(start=11, end=23), False)
+
+
 def test_secrets_are_told_from_long_words(spark):
     rng = random.Random(5)
     key = lambda letters, n: "".join(rng.choices(letters, k=n))
@@ -182,6 +195,18 @@ def test_short_secrets_are_told_from_code(spark):
     assert len(judged) == 200 and all((r.chance >= 0.5) == bool(r.id % 2) for r in judged)
 
 
+def test_forest_overrules_wrong_labels(spark):
+    # Made up for the test: these credentials open nothing, and every tenth label is wrong.
+    rng = random.Random(15)
+    key = lambda letters: "".join(rng.choices(letters, k=20))
+    texts = [f"password = {key('0123456789abcdef')}" if i % 2 else f"chapter {key('aeiou')} ends" for i in range(400)]
+    findings = secret_findings.propose(documents(spark, texts).withColumn("source", F.lit("a/b")))
+    right = F.col("id") % 2
+    labelled = findings.withColumn("label", F.when(F.col("id") % 20 < 2, 1 - right).otherwise(right).cast("double"))
+    judged = secret_findings.judge(findings, labelled, []).collect()
+    assert len(judged) == 400 and all((r.chance >= 0.5) == bool(r.id % 2) for r in judged)
+
+
 def test_archives_hold_every_page_and_are_found_by_url(spark):
     page = "<p>" + "same " * 40
     rows = [(5, "http://www.a.example/x?q=1", page), (2, "http://b.example", page), (9, None, page), (3, "http://a.example/x?q=1", "short"), (4, "http://[bad", "short"), (6, "u", None)]
