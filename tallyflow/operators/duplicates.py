@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINE = ("path", "line_no", "value")
+FILE_PARTS = 64
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
@@ -36,7 +37,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     kept = marked.groupBy("fingerprint").agg(F.min("path").alias("kept_path"), F.count(F.lit(1)).alias("files")).where("files > 1")
     alike = marked.join(kept, "fingerprint").where(F.col("path") != F.col("kept_path")).select("path", "kept_path")
     # Equal numbers of lines and none missing from the kept file: the contents are equal.
-    theirs = lines.select(*LINE).join(alike, "path").distinct()
+    # A file's lines are dealt out in parts, so that a large one isn't read by one task.
+    parts = alike.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))))
+    dealt = lines.select(*LINE, F.pmod(F.xxhash64("line_no"), F.lit(FILE_PARTS)).cast("int").alias("part"))
+    theirs = dealt.join(parts, ["path", "part"]).drop("part").distinct()
     own = lines.select(*(F.col(c).alias(f"kept_{c}") for c in LINE))
     same = (theirs["kept_path"] == own["kept_path"]) & theirs["line_no"].eqNullSafe(own["kept_line_no"]) & theirs["value"].eqNullSafe(own["kept_value"])
     differing = theirs.join(own, same, "left_anti").select("path").distinct()
