@@ -15,13 +15,15 @@ only those that can tie for 100 bytes at all:
    Neighbouring starts share a bucket and travel as one stretch of text.
    Pieces that a great many documents hold come last in that order, or a
    common line would draw all its surroundings into one bucket.  A start with
-   no other pieces is dealt by the hash of its 100 bytes, and only that travels.
+   no other pieces is dealt by a 128-bit digest of its 100 bytes, and only that
+   travels.
 3. Each bucket is sorted on its own; all but the first of equal starts are
-   repeated.
+   repeated.  Hashes put the starts in order, but the bytes decide which are equal.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +45,7 @@ COUNTED_ONE_IN = 256
 COMMON_FROM = 16
 #: Common pieces are told by so many first bits of their hash. Others with the same bits only count as common too.
 MARK_BITS = 24
+DIGEST_BYTES = 16
 
 
 class Block:
@@ -80,6 +83,36 @@ def _later_of_equal(keys: np.ndarray) -> np.ndarray:
     return later
 
 
+def _later_of_equal_text(data: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Marks all but the first of equal 100-byte strings at these ascending places, given their hashes."""
+    index = np.arange(len(keys))
+    order = np.argsort(keys, kind="stable")
+    leads = np.ones(len(keys), bool)
+    leads[1:] = keys[order[1:]] != keys[order[:-1]]
+    first = np.empty_like(index)
+    first[order] = order[np.maximum.accumulate(np.where(leads, index, 0))]
+    later = first != index
+    if not later.any():
+        return later
+    own, other = places[later], places[first[later]]
+    # Where the places before both were compared as well, only the last byte is new.
+    begins = (np.diff(own, prepend=-2) != 1) | (np.diff(other, prepend=-2) != 1)
+    same = data[own + REPEAT_BYTES - 1] == data[other + REPEAT_BYTES - 1]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    whole = np.flatnonzero(begins)
+    for at in (*range(0, REPEAT_BYTES - 8, 8), REPEAT_BYTES - 8):
+        same[whole] &= eights[own[whole] + at] == eights[other[whole] + at]
+    if not same.all():
+        run = np.cumsum(begins)
+        colliding = keys[later][np.isin(run, run[~same])]
+        seen = set()
+        for i in np.flatnonzero(np.isin(keys, colliding)).tolist():
+            text = data[places[i] : places[i] + REPEAT_BYTES].tobytes()
+            later[i] = text in seen
+            seen.add(text)
+    return later
+
+
 def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of each run of consecutive places over which ``same`` stays the same."""
     if not len(at):
@@ -127,7 +160,7 @@ def _least_piece(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.minimum(ranked[: len(ranked) - rest], ranked[rest:]) & np.uint64(0xFFFFFFFF)
 
 
-#: A start that is dealt by its hash has the hash's 8 bytes as its text.
+#: A start that is dealt by its digest has that as its text.
 _STRETCH = "bucket int, block int, id {id}, at long, starts long, text binary"
 
 
@@ -148,7 +181,7 @@ def _stretches(buckets: int, marked: Shared, schema: str):
         marks = np.cumsum(marks, axis=1, dtype=np.int32)
         open_ended, may_tie = (marks[:, COVER_PERIOD : COVER_PERIOD + len(data)] - marks[:, : len(data)]) > 0
         starts = np.flatnonzero(may_tie & block.inside(REPEAT_BYTES))
-        later = _later_of_equal(hashes.between(starts, starts + REPEAT_BYTES))
+        later = _later_of_equal_text(data, starts, hashes.between(starts, starts + REPEAT_BYTES))
         repeated = starts[later]
         asked = starts[~later & open_ended[starts]]
         rows, texts = [], []
@@ -156,14 +189,14 @@ def _stretches(buckets: int, marked: Shared, schema: str):
             pieces = hashes.every(PIECE_BYTES)
             common = marked.value[_marks(pieces)]
             least = _least_piece(pieces, common)[asked]
-            by_hash = asked[common[least]]
+            by_digest = asked[common[least]].tolist()
             asked, least = asked[~common[least]], least[~common[least]]
             first, counts = _runs(asked, least)
             rows = list(zip((pieces[least[first]] % np.uint64(buckets)).tolist(), asked[first].tolist(), counts.tolist()))
             texts = [data[a : a + n + REPEAT_BYTES - 1].tobytes() for _, a, n in rows]
-            keys = hashes.between(by_hash, by_hash + REPEAT_BYTES)
-            rows += [(b, a, 1) for b, a in zip((keys % np.uint64(buckets)).tolist(), by_hash.tolist())]
-            texts += [key.tobytes() for key in keys]
+            digests = [hashlib.blake2b(data[a : a + REPEAT_BYTES], digest_size=DIGEST_BYTES).digest() for a in by_digest]
+            rows += [(int.from_bytes(d[:8], "little") % buckets, a, 1) for d, a in zip(digests, by_digest)]
+            texts += digests
         first, counts = _runs(repeated)
         rows += [(a % buckets, a, n) for a, n in zip(repeated[first].tolist(), counts.tolist())]
         texts += [None] * len(first)
@@ -187,16 +220,16 @@ def _resolve(table: pa.Table) -> pa.Table:
     asked = table.filter(table["text"].is_valid()).sort_by([("id", "ascending"), ("at", "ascending")])
     known = table.filter(table["text"].is_null()).select(["block", "at", "starts"])
     # Equal starts are all dealt in the same way, so each kind is compared on its own.
-    is_hash = pc.equal(pc.binary_length(asked["text"]), 8)
-    by_hash, asked = asked.filter(is_hash), asked.filter(pc.invert(is_hash))
-    again = _later_of_equal(np.frombuffer(b"".join(by_hash["text"].to_pylist()), np.uint64))
-    known = pa.concat_tables([known, by_hash.filter(pa.array(again)).select(["block", "at", "starts"])])
+    is_digest = pc.equal(pc.binary_length(asked["text"]), DIGEST_BYTES)
+    by_digest, asked = asked.filter(is_digest), asked.filter(pc.invert(is_digest))
+    again = _later_of_equal(np.frombuffer(b"".join(by_digest["text"].to_pylist()), f"S{DIGEST_BYTES}"))
+    known = pa.concat_tables([known, by_digest.filter(pa.array(again)).select(["block", "at", "starts"])])
     counts = asked["starts"].to_numpy()
     data = np.frombuffer(b"".join(asked["text"].to_pylist()), np.uint8)
     sizes = counts + REPEAT_BYTES - 1
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     places = np.repeat(np.cumsum(sizes) - sizes, counts) + within
-    later = _later_of_equal(PieceHashes(data).between(places, places + REPEAT_BYTES))
+    later = _later_of_equal_text(data, places, PieceHashes(data).between(places, places + REPEAT_BYTES))
     row = np.repeat(np.arange(len(counts)), counts)[later]
     first, lengths = _runs(places[later], row)
     found = pa.table(

@@ -128,6 +128,18 @@ def test_a_common_line_is_spread_over_buckets(spark, monkeypatch):
     assert most < total / 8
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 50, 2**60])
+def test_the_bytes_decide_which_starts_are_equal(kinds):
+    rng = random.Random(kinds)
+    passages = ["".join(rng.choices("ab", k=rng.randrange(90, 300))) for _ in range(5)]
+    text = "".join(rng.choices(passages, k=30)).encode()
+    places = [i for i in range(len(text) - 99) if rng.random() < 0.95]
+    strings = [text[i : i + 100] for i in places]
+    keys = np.array([hash(s) % kinds for s in strings], np.uint64)
+    later = repeats._later_of_equal_text(np.frombuffer(text, np.uint8), np.array(places), keys)
+    assert later.tolist() == [s in strings[:i] for i, s in enumerate(strings)]
+
+
 def test_repeated_text_of_odd_rows(spark):
     long = "0123456789" * 12 + "end"
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, long)]
