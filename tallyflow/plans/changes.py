@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators import changes, shops
 from tallyflow.session import new_work_dir
 from tallyflow.sinks.files import land_table
-from tallyflow.sinks.versioned import read_all, write_next
+from tallyflow.sinks.versioned import read_all, versions, write_next
 from tallyflow.sources.tables import read_table
 
 BROKER_TABLE = "broker_records"
@@ -96,6 +96,19 @@ def merge_changes_into(spark: SparkSession, records: DataFrame, table_path: str)
     return changes.current_rows(changes.latest_changes(read_all(spark, table_path)))
 
 
+def compact_changes(spark: SparkSession, table_path: str, compacted_path: str) -> None:
+    """Copy a change table into one part of the new table ``compacted_path``, without repeated changes.
+
+    Every batch adds a part, and changes delivered again are only dropped when
+    the state is read; a compacted table spares that.  Both tables give the same
+    state, and further batches can be merged into the new one.  The old table is
+    left as it is, so jobs that read it go on undisturbed.
+    """
+    if versions(spark, compacted_path):
+        raise ValueError(f"{compacted_path} already holds a table")
+    write_next(spark, read_all(spark, table_path).distinct(), compacted_path)
+
+
 def change_current_state(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """``id, msg_type, image_time, shop_id, equno, changes``: live row per visit id.
 

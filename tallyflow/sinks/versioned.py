@@ -1,7 +1,7 @@
 """Tables that grow by numbered parts: ``<path>/v=0000000001``, ``v=0000000002``...
 
 A job adds its rows as the next part and never overwrites what others read; a
-failed run leaves the table as it was.  Two runs racing for the same number
+failed run leaves an uncommitted part, which readers and later runs pass over.  Two runs racing for the same number
 cannot both succeed: a part's folder is only ever created, never replaced.
 """
 
@@ -20,20 +20,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the committed parts, oldest first."""
+def _parts(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The number of every part that was begun, and whether it was committed."""
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(hpath):
         m = VERSION_PATTERN.fullmatch(status.getPath().getName())
         if m and status.isDirectory():
             success = f"{status.getPath().toString()}/_SUCCESS"
             marker, mfs = _fs(spark, success)
-            if mfs.exists(marker):
-                found.append(int(m.group(1)))
-    return sorted(found)
+            found[int(m.group(1))] = mfs.exists(marker)
+    return found
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed parts, oldest first."""
+    return sorted(number for number, committed in _parts(spark, path).items() if committed)
 
 
 def version_path(path: str, version: int) -> str:
@@ -48,7 +52,6 @@ def read_all(spark: SparkSession, path: str) -> DataFrame:
 
 def write_next(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the next part and return that part as written."""
-    found = versions(spark, path)
-    target = version_path(path, (found[-1] + 1) if found else 1)
+    target = version_path(path, max(_parts(spark, path), default=0) + 1)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

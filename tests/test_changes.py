@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.changes import CHANGE_FIELDS
 from tallyflow.operators import changes
 from tallyflow.plans import changes as plans
+from tallyflow.sinks.versioned import read_all
 
 DAY = dt.date(2024, 1, 15)
 BASE = {"databaseName": "ads", "tableName": "visits", "msgType": "I", "imageTime": "2024-01-15 09:47:03"}
@@ -339,6 +340,20 @@ def test_state_table_merges_batches_into_versions(spark, sf001, tmp_path):
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in one_pass.collect()}
 
 
+def test_compacted_changes_give_the_same_state(spark, odd, tmp_path):
+    records = spark.read.parquet(f"{odd}/broker_records.parquet")
+    table, compacted = str(tmp_path / "changes"), str(tmp_path / "compacted")
+    plans.merge_changes_into(spark, records.where(F.col("offset") % 2 == 0), table)
+    plans.merge_changes_into(spark, records.where(F.col("offset") % 3 != 1), table)
+    plans.compact_changes(spark, table, compacted)
+    assert read_all(spark, compacted).count() < read_all(spark, table).count()
+    rest = records.where(F.col("offset") % 3 == 1)
+    both = [{tuple(r) for r in plans.merge_changes_into(spark, rest, path).collect()} for path in (table, compacted)]
+    assert both[0] == both[1] == {tuple(r) for r in plans.change_current_state(spark, odd).collect()}
+    with pytest.raises(ValueError):
+        plans.compact_changes(spark, table, compacted)
+
+
 def test_raw_values_keep_fractions_and_key_order(spark):
     # Messages made up for the test.
     messages = ['{"age": 2.0, "star": "3", "type": 1e2, "id": null}', '{"age": 4, "star": {"b": 1, "a": 2}}']

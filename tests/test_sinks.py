@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.sinks.files import write_batch
-from tallyflow.sinks.versioned import versions, write_next
+from tallyflow.sinks.versioned import read_all, versions, write_next
 
 
 def test_retried_batch_keeps_its_committed_output(spark, tmp_path):
@@ -38,3 +39,12 @@ def test_versions_are_only_added(spark, tmp_path):
     assert [r.id for r in spark.read.parquet(f"{table}/v=0000000001").collect()] == [1]
     with pytest.raises(Exception):
         spark.createDataFrame([(3,)], "id long").write.mode("errorifexists").parquet(f"{table}/v=0000000002")
+
+
+def test_a_failed_run_does_not_block_later_ones(spark, tmp_path):
+    table = str(tmp_path / "state")
+    write_next(spark, spark.createDataFrame([(1,)], "id long"), table)
+    with pytest.raises(Exception):
+        write_next(spark, spark.range(3).select(F.raise_error(F.lit("lost")).cast("long").alias("id")), table)
+    write_next(spark, spark.createDataFrame([(2,)], "id long"), table)
+    assert sorted(r.id for r in read_all(spark, table).collect()) == [1, 2]
