@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +44,22 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., tuple]], schema: s
     ``start`` runs once per task and gives the function from a row's values to
     the output row's values.
     """
+
+    def start_batches():
+        row = start()
+        return lambda *columns: map(row, *columns)
+
+    return map_batches(df, start_batches, schema)
+
+
+def map_batches(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]], schema: str) -> DataFrame:
+    """As ``map_rows``, for a function from the columns of many rows to their output rows."""
     types = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = start()
+        convert = start()
         for batch in batches:
-            rows = [row(*values) for values in zip(*(c.to_pylist() for c in batch.columns))]
+            rows = list(convert(*(c.to_pylist() for c in batch.columns)))
             if rows:
                 yield pa.RecordBatch.from_pydict(dict(zip(types.names, map(list, zip(*rows)))), schema=types)
 

@@ -6,7 +6,8 @@ joined bytes.  So the last token of every prefix follows from the last tokens
 of shorter ones, and a finite-state machine over the vocabulary can read bytes
 and emit tokens.  A token is emitted once every way to read on agrees on it.
 States, transitions and the rule for neighbours are made when first needed and
-kept for all texts a worker reads.
+kept for all texts a worker reads.  The new pieces of many texts are read side by
+side, the same byte of all of them at a time.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ import codecs
 import hashlib
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.llm.texts import Shared, map_rows, read_table, text_rows
+from tallyflow.llm.texts import Shared, map_batches, map_rows, read_table, text_rows
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -32,6 +33,34 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 
 PART_BYTES = 4096
 MAX_CACHED = 200_000
+BLOCK_CHARS = 1 << 20  # of the texts whose new pieces are read side by side
+SIDE_BY_SIDE = 64  # fewer pieces are faster one by one
+MAX_TOGETHER = 50_000  # pieces read at once, which bounds the arrays of a very long text
+
+
+class Lookup:
+    """A function of integers, for arrays of them.
+
+    Results are kept in a table of fixed size, where new ones take the place of older.
+    """
+
+    def __init__(self, function: Callable[[int], int], bits: int):
+        self._function = function
+        self._shift = np.uint64(64 - bits)
+        self._keys = np.full(1 << bits, -1, np.int64)
+        self._values = np.zeros(1 << bits, np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift
+        values = self._values[slots]
+        unknown = np.flatnonzero(self._keys[slots] != keys)
+        if len(unknown):
+            new, places = np.unique(keys[unknown], return_inverse=True)
+            values[unknown] = np.array([self._function(key) for key in new.tolist()], np.int64)[places]
+            slots, one = np.unique(slots[unknown], return_index=True)
+            self._keys[slots] = keys[unknown[one]]
+            self._values[slots] = values[unknown[one]]
+        return values
 
 
 class MergeTransducer:
@@ -46,6 +75,8 @@ class MergeTransducer:
         self._spelled = [b""]
         self._steps: list[dict[int, int]] = [{}]
         self._ending: list[list[tuple[int, int, dict[int, bool]]]] = [[]]
+        self._reached = Lookup(self._reach, 18)
+        self._apart = Lookup(lambda pair: self._stand_apart((pair >> 32) - 1, pair & 0xFFFFFFFF), 20)
 
     @cached_property
     def spelling(self) -> dict[int, bytes]:
@@ -55,6 +86,29 @@ class MergeTransducer:
     def _prefixes(self) -> set[bytes]:
         return {token[:i] for token in self.ranks for i in range(1, len(token) + 1)}
 
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        """The bytes of each token."""
+        sizes = np.zeros(max(self.spelling) + 1, np.int64)
+        sizes[list(self.spelling)] = list(map(len, self.spelling.values()))
+        return sizes
+
+    @cached_property
+    def _shorter(self) -> np.ndarray:
+        """The longest other token that each token ends with, or -1."""
+        shorter = np.full(len(self._sizes), -1, np.int64)
+        for token, rank in self.ranks.items():
+            shorter[rank] = next((self.ranks[token[i:]] for i in range(1, len(token)) if token[i:] in self.ranks), -1)
+        return shorter
+
+    def _reach(self, step: int) -> int:
+        """The next state and the longest token that ends there, from a state and a byte."""
+        state, byte = step >> 8, step & 255
+        number = self._steps[state].get(byte)
+        if number is None:
+            number = self._step(state, byte)
+        return number << 32 | self._ending[number][0][1]
+
     def _step(self, state: int, byte: int) -> int:
         """Make the transition, and the state it leads to if that is new."""
         read = self._spelled[state] + bytes((byte,))
@@ -91,17 +145,61 @@ class MergeTransducer:
         self._edges[side][token] = edge
         return edge
 
-    def _follows(self, before: int, token: int) -> bool:
+    def _stand_apart(self, before: int, token: int) -> bool:
         """Whether the merges leave these neighbours apart: nothing joins across while both edges stand."""
-        ranks = self.ranks
-        apart = before < 0 or not any(
-            (joined := ranks.get(left + right)) is not None and joined < left_ended and joined <= right_ended
-            for left, left_ended in self._edge(before, 1)
-            for right, right_ended in self._edge(token, 0)
-        )
-        self._follow.setdefault(token, {})[before] = apart
+        if before < 0:
+            return True
+        ranks, right_edge = self.ranks, self._edge(token, 0)
+        for left, left_ended in self._edge(before, 1):
+            for right, right_ended in right_edge:
+                joined = ranks.get(left + right)
+                if joined is not None and joined < left_ended and joined <= right_ended:
+                    return False
+        return True
+
+    def _follows(self, before: int, token: int) -> bool:
+        apart = self._follow.setdefault(token, {})[before] = self._stand_apart(before, token)
         return apart
 
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The tokens of each piece, as 32-bit integers."""
+        # Whole tokens need no reading: their length counts as 0.
+        lengths = np.fromiter((0 if piece in self.ranks else len(piece) for piece in pieces), np.int64, len(pieces))
+        # Few pieces, or the few longest, are not worth an array step for each byte.
+        longest = np.partition(lengths, -SIDE_BY_SIDE)[-SIDE_BY_SIDE] if len(pieces) >= SIDE_BY_SIDE else 0
+        order = np.argsort(-lengths, kind="stable")
+        together = order[(lengths[order] > 0) & (lengths[order] <= longest)]
+        tokens = dict(zip(together.tolist(), self._side_by_side([pieces[i] for i in together.tolist()], lengths[together])))
+        return [tokens[i] if i in tokens else array("i", self.encode(piece)).tobytes() for i, piece in enumerate(pieces)]
+
+    def _side_by_side(self, pieces: list[bytes], lengths: np.ndarray) -> Iterator[bytes]:
+        """As ``encode`` for pieces in order of length, longest first."""
+        sizes, shorter = self._sizes, self._shorter
+        read = np.frombuffer(b"".join(b"\0" + piece for piece in pieces), np.uint8)  # a place before each piece
+        ends = np.cumsum(lengths + 1) - 1
+        begins = ends - lengths
+        last = np.full(len(read), -1, np.int64)  # by place: the last token of what is read up to there
+        states = np.zeros(len(pieces), np.int64)
+        for i in range(1, lengths.max(initial=0) + 1):
+            going = np.searchsorted(-lengths, -i, "right")
+            at = begins[:going] + i
+            reached = self._reached(states[:going] << 8 | read[at])
+            states, token = reached >> 32, reached & 0xFFFFFFFF
+            while len(at):
+                last[at] = token
+                joined = self._apart(last[at - sizes[token]] + 1 << 32 | token) == 0
+                at, token = at[joined], shorter[token[joined]]
+                at, token = at[token >= 0], token[token >= 0]
+        chosen = np.zeros(len(read), bool)
+        at = ends
+        while len(at):
+            chosen[at] = True
+            at = at - sizes[last[at]]
+            at = at[last[at] >= 0]
+        packed = last[chosen].astype(np.int32).tobytes()
+        bounds = 4 * np.cumsum(chosen)[ends]
+        return (packed[begin:end] for begin, end in pairwise([0, *bounds.tolist()]))
+
     def encode(self, piece: bytes) -> Iterator[int]:
         """The tokens; those of a long piece are given on as soon as no further byte can change them."""
         whole = self.ranks.get(piece)
@@ -145,7 +243,7 @@ class MergeTransducer:
 
 
 class Tokenizer:
-    """Texts to ids and back.  Space-separated chunks that repeat are encoded once."""
+    """Texts to ids and back.  Pieces that repeat are encoded once."""
 
     def __init__(self, ranks: bytes):
         self._ranks = ranks
@@ -156,31 +254,42 @@ class Tokenizer:
         return MergeTransducer({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._ranks.splitlines())})
 
     @cached_property
-    def _pieces(self):
-        import regex
+    def _split(self) -> Callable[[str], list[str]]:
+        """The pieces of a text.
 
-        return regex.compile(SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]")).findall
-
-    @cached_property
-    def _chunks(self):
+        ``re`` is much faster than ``regex``, but knows no letters and numbers by
+        category.  It gets those up to U+FFFF as ranges; texts beyond are left to ``regex``.
+        """
         import re
 
-        # No piece of the split pattern spans the end of a chunk.
-        return re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
+        import regex
 
-    def encode(self, text: str) -> np.ndarray:
+        pattern = SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]")
+        low = "".join(map(chr, range(0x10000)))
+        letters, numbers = ("".join(f"{run[0]}-{run[-1]}" for run in regex.findall(category, low)) for category in (r"\p{L}+", r"\p{N}+"))
+        ranges = pattern.replace(r"\p{L}\p{N}", letters + numbers).replace(r"\p{L}", f"[{letters}]").replace(r"\p{N}", f"[{numbers}]")
+        find_low, find_any, high = re.compile(ranges).findall, regex.compile(pattern).findall, re.compile("[\U00010000-\U0010ffff]").search
+        return lambda text: find_low(text) if text.isascii() or not high(text) else find_any(text)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        block, chars = [], 0
+        for text in texts:
+            block.append(self._split(text))
+            chars += len(text)
+            if chars >= BLOCK_CHARS:
+                yield from self._encode_block(block)
+                block, chars = [], 0
+        yield from self._encode_block(block)
+
+    def _encode_block(self, block: list[list[str]]) -> Iterator[np.ndarray]:
         known = self._known
         if len(known) > MAX_CACHED:
             known.clear()
-        chunks = self._chunks(text)
-        for chunk in set(chunks).difference(known):
-            pieces = self._pieces(chunk)
-            for piece in pieces:
-                if piece not in known:
-                    known[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
-            if len(pieces) > 1:
-                known[chunk] = b"".join(map(known.__getitem__, pieces))
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
+        for new in batched(set().union(*block).difference(known), MAX_TOGETHER):
+            known.update(zip(new, self.transducer.encode_all([piece.encode() for piece in new])))
+        for pieces in block:
+            yield np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: Iterable[int], block: int = 4096) -> Iterator[str]:
         """The text in parts, while ids arrive.
@@ -207,9 +316,9 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def start():
         encode = coder.value.encode
-        return lambda doc_id, body: (doc_id, encode(body.decode("utf-8", "replace")))
+        return lambda doc_ids, bodies: zip(doc_ids, encode(body.decode("utf-8", "replace") for body in bodies))
 
-    return map_rows(rows, start, f"{id_col} {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    return map_batches(rows, start, f"{id_col} {rows.schema['id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(tokens: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", ranks_path: str | None = None) -> DataFrame:
@@ -237,16 +346,16 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def start():
         coding = coder.value
 
-        def row(doc_id, body):
-            ids = coding.encode(body.decode("utf-8", "replace"))
-            decoded = hashlib.sha256()
-            for part in coding.decode(ids.tolist()):
-                decoded.update(part.encode())
-            return doc_id, ids, len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), decoded.hexdigest()
+        def coded(doc_ids, bodies):
+            for doc_id, ids in zip(doc_ids, coding.encode(body.decode("utf-8", "replace") for body in bodies)):
+                decoded = hashlib.sha256()
+                for part in coding.decode(ids.tolist()):
+                    decoded.update(part.encode())
+                yield doc_id, ids, len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), decoded.hexdigest()
 
-        return row
+        return coded
 
-    return map_rows(rows, start, f"{id_col} {rows.schema['id'].dataType.simpleString()}, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_batches(rows, start, f"{id_col} {rows.schema['id'].dataType.simpleString()}, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,33 @@ def test_tokens_equal_tiktoken_and_decode_back(spark):
     assert all(r.text == texts[r.doc_id] for r in back) and len(back) == len(texts)
 
 
+def test_new_pieces_of_many_texts_are_read_side_by_side(spark, monkeypatch):
+    coder = tokens.tokenizer(spark).value
+    transducer = coder.transducer
+    encoder = tiktoken.Encoding("own", pat_str=tokens.SPLIT, mergeable_ranks=transducer.ranks, special_tokens={})
+    rng = random.Random(2)
+    # Made-up words, some of them very long.
+    words = ["".join(rng.choices("aeinrstéñ中", k=rng.choice([3, 9, 20, 200 if i % 99 else 5000]))) for i in range(4000)]
+    texts = [" ".join(words[i : i + 20]) for i in range(0, len(words), 20)]
+    read_alone, encode = [], transducer.encode
+    monkeypatch.setattr(transducer, "encode", lambda piece: read_alone.append(piece) or encode(piece))
+    assert [ids.tolist() for ids in coder.encode(texts)] == [encoder.encode_ordinary(text) for text in texts]
+    assert len([piece for piece in read_alone if piece not in transducer.ranks]) < tokens.SIDE_BY_SIDE
+
+
+def test_tokens_stay_right_when_caches_and_tables_overflow(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_CACHED", 50)
+    monkeypatch.setattr(tokens, "BLOCK_CHARS", 2000)
+    coder = tokens.tokenizer(spark).value
+    transducer = coder.transducer
+    transducer._reached = tokens.Lookup(transducer._reach, 3)
+    transducer._apart = tokens.Lookup(transducer._apart._function, 3)
+    encoder = tiktoken.Encoding("own", pat_str=tokens.SPLIT, mergeable_ranks=transducer.ranks, special_tokens={})
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(["th", "er", "on", "e", " ", " ", "!", "7", "é", "😀"], k=rng.randrange(90))) for _ in range(400)]
+    assert [ids.tolist() for ids in coder.encode(texts)] == [encoder.encode_ordinary(text) for text in texts]
+
+
 def test_tokens_of_null_texts(spark):
     row = tokens.round_trip(documents(spark, [None])).first()
     assert (row.ids, row.n_tokens, row.decoded_sha256) == ([], 0, hashlib.sha256(b"").hexdigest())
