shop_takings_windows: a key's partial amounts are read as plain lists

Symptom: nearly all CPU time of the takings job is Python time in the stage that combines amounts per shop and window.
Evidence: that stage took 88 task seconds for 50,209 rows, 1 of them JVM CPU. It calls Python once per key, mostly with one row, and each call selected columns into a new frame and ran itertuples, which makes a class, to read that row.
Fix: the columns are read with tolist and zipped; rules, state and output are unchanged, and so are existing checkpoints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1452 -> 936 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 36 -> 34 MB; at 6 GB of input CPU 6922 -> 4149 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1306 -> 839 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 36 -> 34 MB.

@@ -166,8 +166,9 @@ def combine_by_key(rows: DataFrame, keys: Sequence[str], value: str, rules: Mapp
     def update(key: tuple, partials: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         combined = state.get if state.exists else None
         for pdf in partials:
-            for part in pdf[names].itertuples(index=False):
-                combined = tuple(part) if combined is None else tuple(rule(a, b) for rule, a, b in zip(rules.values(), combined, part))
+            # Not itertuples: it makes a class per frame, which costs more than combining a key's few rows.
+            for part in zip(*(pdf[n].tolist() for n in names)):
+                combined = part if combined is None else tuple(rule(a, b) for rule, a, b in zip(rules.values(), combined, part))
         state.update(tuple(map(float, combined)))
         yield pd.DataFrame([(*key, *combined)], columns=[*keys, *names])
 
