file_keywords: words are counted per file once, not twice

Symptom: finding each file's telling words shuffled 96 MB over a table of about 0.01 GB.
Evidence: the plan read the text, split it and dealt out its counts per file and word twice, 29 and 26 MB: once for the counts, once for the number of files of each word. The second use needed no count, so its shuffle lacked that column and could not be shared.
Fix: the number of files is counted from the counts themselves, and Spark now reuses the first shuffle for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 315 s, shuffle 1.10 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 605 -> 605 MB; at 6 GB of input CPU 1841 -> 1246 s, shuffle 6.98 -> 5.27 GB, spill 3.07 -> 1.38 GB, read 1.44 -> 0.74 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 364 -> 289 s, shuffle 1.10 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 605 -> 605 MB.

@@ -72,7 +72,8 @@ def file_keywords(lines: DataFrame, k: int = 10, value: str = "value") -> DataFr
     out by file, so no file's words meet in one task.
     """
     counts = word_count_per_file(lines, value)
-    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # Every count is above 0; reading it here lets both uses of the counts share one scan and shuffle.
+    files = counts.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("files"))
     all_files = lines.select(F.countDistinct("path")).scalar()
     rare = files.withColumn("__all", all_files).where(F.col("files") < F.col("__all"))
     scored = counts.join(rare, "word").withColumn("score", F.round(F.col("cnt") * F.ln(F.col("__all") / F.col("files")), 6))

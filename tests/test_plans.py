@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tallyflow.operators.words import file_keywords
 from tallyflow.plans import catalog, streams
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -34,6 +35,14 @@ def test_input_is_read_once(spark, sf001, name):
     assert final.count("FileScan parquet") == 1
 
 
+def test_words_per_file_are_counted_once_for_keywords(spark):
+    rows = [("a", "x x y "), ("a", "x x y "), ("b", "y  z"), ("b", None), ("c", ""), ("c", "   ")]
+    df = file_keywords(spark.createDataFrame(rows, "path string, value string"))
+    got = {(r.path, r.word): (r.rank, r.cnt, r.files) for r in df.collect()}
+    assert got == {("a", "x"): (1, 4, 1), ("a", "y"): (2, 2, 2), ("b", "z"): (1, 1, 1), ("b", ""): (2, 1, 2), ("b", "y"): (2, 1, 2), ("c", ""): (1, 1, 2)}
+    assert re.search(r"ReusedExchange \[path", plan_of(df))
+
+
 def test_restart_time_is_pushed_into_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: [^\n]*GreaterThanOrEqual\(timestamp", plan_of(catalog.jobs()["offsets_for_time"](spark, sf001)))
 
